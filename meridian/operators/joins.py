@@ -1,0 +1,18 @@
+"""Joins whose strategy depends on a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables at or under this many rows are broadcast; larger ones are shuffled.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark `df` for broadcast only when it holds at most `max_rows` rows.
+
+    The check reads at most `max_rows + 1` rows. Beyond the limit the plan falls back to a
+    shuffle join (and adaptive execution may still broadcast it from runtime statistics).
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
