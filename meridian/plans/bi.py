@@ -361,3 +361,32 @@ def promotion_lift_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_skew_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_skew(Star.from_tables(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): the monthly trend
+# computed straight from the staged tables with the same guards and lookups.
+MONTHLY_SALES_TREND_SQL = """
+WITH s AS (
+  SELECT *,
+         regexp_full_match(quantity, '[0-9]+') AS q_ok,
+         regexp_full_match(unit_price, '[0-9]+\\.?[0-9]*') AS p_ok,
+         regexp_full_match(discount, '[0-9]+\\.?[0-9]*') AS d_ok,
+         CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(transaction_date, '%Y-%m-%d') AS DATE) END AS d
+  FROM stg_sales WHERE transaction_id IS NOT NULL),
+m AS (
+  SELECT transaction_id,
+         CASE WHEN customer_id IN (SELECT customer_id FROM stg_customers WHERE customer_id IS NOT NULL)
+              THEN customer_id END AS customer_id,
+         d,
+         CASE WHEN q_ok AND p_ok AND d_ok
+              THEN CAST(CAST(quantity AS INTEGER) * TRY_CAST(unit_price AS DECIMAL(10,2)) AS DECIMAL(12,2))
+                   - TRY_CAST(discount AS DECIMAL(10,2))
+              ELSE 0 END AS net
+  FROM s)
+SELECT CAST(year(d) AS INTEGER) AS year_number, CAST(month(d) AS INTEGER) AS month_number,
+       CAST(SUM(net) AS DECIMAL(22,2)) AS total_net, COUNT(DISTINCT customer_id) AS customers,
+       COUNT(DISTINCT transaction_id) AS transactions, AVG(CAST(net AS DOUBLE)) AS avg_line_net
+FROM m WHERE d BETWEEN DATE '2020-01-01' AND DATE '2025-12-31'
+GROUP BY 1, 2
+"""

@@ -241,3 +241,17 @@ def marketing_profile_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return marketing_profile_run(spark, read_table(spark, data_dir, "marketing"),
                                  new_workspace(spark, "marketing"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+INCOME_SEGMENTS_SQL = """
+WITH p AS (
+  SELECT ID, CASE WHEN isnan(Income) THEN NULL ELSE Income END AS Income,
+         COALESCE(MntWines, 0) + COALESCE(MntFruits, 0) + COALESCE(MntMeatProducts, 0)
+         + COALESCE(MntFishProducts, 0) + COALESCE(MntSweetProducts, 0) + COALESCE(MntGoldProds, 0) AS spend
+  FROM marketing)
+SELECT ID, Income, CAST(spend AS BIGINT) AS spend,
+       CASE WHEN Income > 75000 AND spend > 1000 THEN 'Premium' WHEN Income > 75000 THEN 'High-Income'
+            WHEN Income > 40000 THEN 'Middle-Income' ELSE 'Budget' END AS income_segment
+FROM p
+"""

@@ -448,3 +448,19 @@ def title_quality_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return title_quality_monitor(spark, _titles(spark, data_dir), new_workspace(spark, "titles"))
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), current year 2025.
+VALIDITY_ISSUES_SQL = """
+WITH c AS (
+  SELECT COUNT(*) FILTER (WHERE release_year < 1900 OR release_year > 2025) AS invalid_release_years,
+         COUNT(*) FILTER (WHERE type IS NULL OR type NOT IN ('Movie', 'TV Show')) AS invalid_types,
+         COUNT(*) FILTER (WHERE (type = 'Movie' AND duration IS NOT NULL AND NOT contains(duration, 'min'))
+                             OR (type = 'TV Show' AND duration IS NOT NULL AND NOT contains(duration, 'Season')))
+           AS duration_format_issues
+  FROM titles)
+SELECT *, invalid_release_years + invalid_types + duration_format_issues AS total_issues,
+       CASE WHEN invalid_release_years + invalid_types + duration_format_issues < 100 THEN 'Good'
+            ELSE 'Needs Attention' END AS usability
+FROM c
+"""

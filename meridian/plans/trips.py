@@ -309,3 +309,41 @@ def trip_analytics_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from meridian.session import new_workspace
 
     return trip_analytics_run(spark, _raw(spark, data_dir), new_workspace(spark, "trips"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+CLEAN_TRIPS_SQL = """
+WITH f AS (
+  SELECT COALESCE(trip_distance > 0 AND trip_distance < 50, false) AS distance,
+         COALESCE(fare_amount > 0 AND fare_amount < 200, false) AS fare,
+         COALESCE(total_amount > 0 AND total_amount < 300, false) AS total,
+         COALESCE(passenger_count > 0 AND passenger_count <= 6, false) AS passengers
+  FROM trips)
+SELECT 'distance' AS rule, COUNT(*) FILTER (WHERE NOT distance) AS rows_failing FROM f
+UNION ALL SELECT 'fare', COUNT(*) FILTER (WHERE NOT fare) FROM f
+UNION ALL SELECT 'total', COUNT(*) FILTER (WHERE NOT total) FROM f
+UNION ALL SELECT 'passengers', COUNT(*) FILTER (WHERE NOT passengers) FROM f
+UNION ALL SELECT 'kept', COUNT(*) FILTER (WHERE distance AND fare AND total AND passengers) FROM f
+"""
+
+TIPS_BY_PAYMENT_SQL = """
+WITH t AS (
+  SELECT payment_type, total_amount,
+         CASE WHEN fare_amount > 0 THEN tip_amount / fare_amount ELSE 0 END AS tip_ratio
+  FROM trips)
+SELECT payment_type,
+       CASE payment_type WHEN 1 THEN 'Credit Card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No Charge'
+                         WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided Trip' END
+         AS payment_method,
+       AVG(tip_ratio) AS avg_tip_ratio, COUNT(*) AS trips, AVG(total_amount) AS avg_total
+FROM t WHERE tip_ratio BETWEEN 0 AND 1
+GROUP BY payment_type
+"""
+
+GRID_REVENUE_SQL = """
+SELECT CASE WHEN pickup_latitude IS NOT NULL AND pickup_longitude IS NOT NULL
+            THEN CAST(CAST(floor(pickup_latitude * 100) AS BIGINT) AS VARCHAR) || '_' ||
+                 CAST(CAST(floor(pickup_longitude * 100) AS BIGINT) AS VARCHAR) END AS location_grid,
+       COUNT(*) AS trip_count, SUM(total_amount) AS total_revenue, AVG(trip_distance) AS avg_distance
+FROM trips GROUP BY 1 HAVING COUNT(*) >= 100
+"""

@@ -2,8 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from meridian.plans.warehouse import (Star, Warehouse, build_dim_customer, build_fact_sales,
-                                      customer_rows, build_dim_product, build_dim_store,
+from meridian.plans.warehouse import (Star, Warehouse, build_dim_customer, customer_rows, build_dim_product, build_dim_store,
                                       incremental_customer_load, load_star, star_row_counts)
 from meridian.session import new_workspace
 
@@ -103,6 +102,6 @@ def test_rerun_after_stop_equals_clean_run(spark):
     clean = load_star(star, Warehouse(spark, new_workspace(spark, "test-clean")))
     counts = lambda loaded: sorted(tuple(r) for r in star_row_counts(star, loaded).collect())
     assert counts(again) == counts(clean)
-    keys = lambda loaded: sorted(tuple(r) for r in loaded["dim_customer"].select("customer_id", "customer_key").collect())
+    keys = lambda loaded: sorted((tuple(r) for r in loaded["dim_customer"].select("customer_id", "customer_key").collect()),
+                                 key=str)
     assert keys(again) == keys(clean)
-    assert build_fact_sales is not None
