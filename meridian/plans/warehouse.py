@@ -534,3 +534,48 @@ def partitioned_fact_layout_job(spark: SparkSession, data_dir: str) -> DataFrame
 
     star = Star.from_tables(spark, data_dir)
     return fact_layout(Warehouse(spark, new_workspace(spark, "layout")), star.fact)
+
+
+def platform_run_scores(star: Star) -> DataFrame:
+    """Score each daily load run (the load date of the staged sales lines) from five rates:
+
+    health = share of the day's files with at least one line carrying a transaction id;
+    ingest = lines with a transaction id / lines; quality = lines whose quantity, price, discount
+    and date all pass their guards / lines; processing = lines whose customer is known / lines;
+    loading = lines whose product and store are known / lines.
+    overall = mean of the five; below 0.8 the run is DEGRADED with a HIGH alert; otherwise a
+    MEDIUM alert when quality < 0.9 or ingest < 1.
+    """
+    s = star.stg_sales.withColumn("run_date", F.to_date("load_timestamp"))
+    ok_date = guarded_iso_date("transaction_date").isNotNull()
+    valid = (F.col("quantity").rlike(INT_TEXT) & F.col("unit_price").rlike(DECIMAL_TEXT)
+             & F.col("discount").rlike(DECIMAL_TEXT) & ok_date)
+    cust = star.customers.select(F.col("customer_id").alias("_c"), F.lit(True).alias("_cust"))
+    prod = broadcast_if_small(star.dim_product.select(F.col("product_id").alias("_p"), F.lit(True).alias("_prod")))
+    store = broadcast_if_small(star.dim_store.select(F.col("store_id").alias("_s"), F.lit(True).alias("_store")))
+    j = (s.join(cust, s["customer_id"] == cust["_c"], "left")
+         .join(prod, s["product_id"] == prod["_p"], "left")
+         .join(store, s["store_id"] == store["_s"], "left"))
+    per_file = j.groupBy("run_date", "file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("transaction_id").alias("ingested"),
+        F.count_if(F.coalesce(valid, F.lit(False))).alias("valid"),
+        F.count_if(F.coalesce(F.col("_cust"), F.lit(False))).alias("known_customer"),
+        F.count_if(F.coalesce(F.col("_prod") & F.col("_store"), F.lit(False))).alias("known_refs"))
+    per_run = per_file.groupBy("run_date").agg(
+        (F.count_if(F.col("ingested") > 0) / F.count(F.lit(1))).alias("health_score"),
+        (F.sum("ingested") / F.sum("lines")).alias("ingest_rate"),
+        (F.sum("valid") / F.sum("lines")).alias("quality_rate"),
+        (F.sum("known_customer") / F.sum("lines")).alias("processing_rate"),
+        (F.sum("known_refs") / F.sum("lines")).alias("loading_rate"))
+    parts = ["health_score", "ingest_rate", "quality_rate", "processing_rate", "loading_rate"]
+    overall = sum((F.col(c) for c in parts), F.lit(0.0)) / len(parts)
+    out = per_run.withColumn("overall_score", overall)
+    degraded = F.col("overall_score") < 0.8
+    return out.withColumn("status", F.when(degraded, "DEGRADED").otherwise("HEALTHY")).withColumn(
+        "alert_level", F.when(degraded, "HIGH").when((F.col("quality_rate") < 0.9) | (F.col("ingest_rate") < 1),
+                                                     "MEDIUM"))
+
+
+def platform_run_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return platform_run_scores(Star.from_tables(spark, data_dir))
