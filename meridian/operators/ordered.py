@@ -21,6 +21,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
+
+from meridian.session import checkpoint_root
+
 DEFAULT_BLOCK_ROWS = 1 << 20
 
 _PART = "_ord_part"
@@ -29,20 +33,15 @@ _BLK = "_ord_blk"
 _CTX = "_ord_ctx"
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def with_row_number(df: DataFrame, order: Sequence[Column], keys: Sequence[str] = (),
                     name: str = "_rn") -> DataFrame:
     """Add `name`: the 1-based row number within `keys` in `order` (ties in `order` are open).
 
     Range partitioning spreads one key's rows over several partitions, so a key holding a third
-    of the data still splits across tasks.
+    of the data still splits across tasks. The partition id and in-partition position are
+    materialised once (a reliable checkpoint in the shared checkpoint folder) before the
+    per-partition counts are taken, so the counts and the rows always describe the same layout,
+    and a lost executor does not replay the ranking.
     """
     key_cols = [F.col(k) for k in keys]
     ranged = (df.repartitionByRange(*key_cols, *order)
@@ -50,6 +49,7 @@ def with_row_number(df: DataFrame, order: Sequence[Column], keys: Sequence[str]
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()
                           - F.shiftleft(F.col(_PART).cast("long"), 33)))
+    ranged = checkpointed(ranged)
     runs = ranged.groupBy(_PART, *keys).agg(F.count(F.lit(1)).alias("_run_n"),
                                             F.min(_POS).alias("_run_first"))
     before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -65,6 +65,17 @@ def with_row_number(df: DataFrame, order: Sequence[Column], keys: Sequence[str]
     return out.drop(_PART, _POS, "_r_part", "_run_first", "_run_offset", *[f"_r_{k}" for k in keys])
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint in the session's shared checkpoint folder, computing `df` once: it is
+    persisted only while the checkpoint files are written."""
+    checkpoint_root(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
+
+
 def ordered_frame(df: DataFrame, rn: str, keys: Sequence[str], preceding: int,
                   columns: dict[str, Callable[[WindowSpec], Column]],
                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:

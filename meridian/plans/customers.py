@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.exprs import SIGNED_NUMBER_TEXT, safe_div
 from meridian.operators.joins import broadcast_if_small
-from meridian.operators.ordered import exact_quantiles, with_row_number
+from meridian.operators.ordered import checkpointed, exact_quantiles, with_row_number
 from meridian.operators.upsert import upsert
 from meridian.plans.warehouse import UNKNOWN_DATE_KEY, Star, build_dim_product
 from meridian.sources.tables import read_table
@@ -59,6 +59,8 @@ def rfm_quintiles(c360: DataFrame) -> DataFrame:
     order_count (ties by customer id); monetary scores total_spent (1 + edges strictly below).
     A repeated edge leaves a bin empty, as value-based quantile binning does.
     """
+    # One row per customer, read by four passes below: checkpoint it once in the shared folder.
+    c360 = checkpointed(c360)
     rec_edges = exact_quantiles(c360, "days_since_last", QUINTILES)
     mon_edges = exact_quantiles(c360, "total_spent", QUINTILES)
     ranked = with_row_number(c360.select("customer_id", "order_count", "days_since_last", "total_spent"),
