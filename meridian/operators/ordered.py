@@ -42,14 +42,22 @@ def with_row_number(df: DataFrame, order: Sequence[Column], keys: Sequence[str]
     materialised once (a reliable checkpoint in the shared checkpoint folder) before the
     per-partition counts are taken, so the counts and the rows always describe the same layout,
     and a lost executor does not replay the ranking.
+
+    Range partitioning first runs a sampling job over its whole input and then the shuffle over it
+    again. The input is persisted (memory, spilling to disk) for the span of the two, so scans and
+    joins upstream of the ranking run once.
     """
     key_cols = [F.col(k) for k in keys]
-    ranged = (df.repartitionByRange(*key_cols, *order)
-              .sortWithinPartitions(*key_cols, *order)
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_POS, F.monotonically_increasing_id()
-                          - F.shiftleft(F.col(_PART).cast("long"), 33)))
-    ranged = checkpointed(ranged)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (source.repartitionByRange(*key_cols, *order)
+                  .sortWithinPartitions(*key_cols, *order)
+                  .withColumn(_PART, F.spark_partition_id())
+                  .withColumn(_POS, F.monotonically_increasing_id()
+                              - F.shiftleft(F.col(_PART).cast("long"), 33)))
+        ranged = checkpointed(ranged)
+    finally:
+        source.unpersist()
     runs = ranged.groupBy(_PART, *keys).agg(F.count(F.lit(1)).alias("_run_n"),
                                             F.min(_POS).alias("_run_first"))
     before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -144,7 +152,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> list[f
     driver; the ranking itself runs distributed.
     """
     vals = df.select(F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    n = vals.count()
+    ranked = with_row_number(vals, [F.col("_v").asc()], name="_q_rn")
+    n = ranked.count()  # reads the ranking's checkpoint, not `df` again
     if n == 0:
         return [None for _ in probs]
     wanted = set()
@@ -155,7 +164,6 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> list[f
         hi = min(lo + 1, n - 1)
         plan.append((lo, hi, h - lo))
         wanted.update({lo + 1, hi + 1})
-    ranked = with_row_number(vals, [F.col("_v").asc()], name="_q_rn")
     got = {r["_q_rn"]: r["_v"] for r in ranked.filter(F.col("_q_rn").isin(sorted(wanted))).collect()}
     out = []
     for lo, hi, t in plan:

@@ -101,7 +101,8 @@ def customer_deciles(sales: DataFrame) -> DataFrame:
         .agg(_sum("sales", "total_sales"))
     ranked = with_row_number(per, [F.col("total_sales").desc(), F.col("customer_name").asc()],
                              name="sales_rank")
-    n = per.agg(F.count(F.lit(1))).scalar()
+    # Counted from the ranked rows, which read the ranking's checkpoint rather than the sales.
+    n = ranked.agg(F.count(F.lit(1))).scalar()
     position = n + 1 - F.col("sales_rank")
     return ranked.select("customer_name", "total_sales",
                          F.col("sales_rank").cast("int").alias("sales_rank"),

@@ -23,8 +23,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meridian.functions.exprs import (DECIMAL_TEXT, INT_TEXT, guarded_decimal, guarded_int,
-                                      guarded_iso_date)
+from meridian.functions.exprs import (DECIMAL_TEXT, INT_TEXT, ISO_DATE_TEXT, guarded_decimal,
+                                      guarded_int, guarded_iso_date)
 from meridian.operators.joins import broadcast_if_small
 from meridian.operators.upsert import next_keys
 from meridian.sources.tables import read_table
@@ -159,12 +159,17 @@ def sales_measures(stg_sales: DataFrame) -> DataFrame:
     qty = F.col("quantity").try_cast("int")
     price = F.col("unit_price").try_cast("decimal(10,2)")
     disc = F.col("discount").try_cast("decimal(10,2)")
-    day = guarded_iso_date("transaction_date")
-    in_calendar = day.between(F.lit(CALENDAR_START).cast("date"), F.lit(CALENDAR_END).cast("date"))
+    # Text already shaped yyyy-MM-dd orders like the date it names, so the calendar range is a
+    # text comparison and the key is the text without dashes. The date is parsed once, only to
+    # reject days that do not exist (2023-02-30). Filters on date_key inline this expression,
+    # so it is kept to one regex and one parse per row.
+    text = F.col("transaction_date")
+    in_calendar = (text.rlike(ISO_DATE_TEXT) & text.between(CALENDAR_START, CALENDAR_END)
+                   & F.try_to_date(text, "yyyy-MM-dd").isNotNull())
     gross = (qty.cast("decimal(12,2)") * price).cast("decimal(12,2)")
     return stg_sales.filter(F.col("transaction_id").isNotNull()).select(
         "*",
-        F.when(in_calendar, (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)))
+        F.when(in_calendar, F.translate(text, "-", "").cast("int"))
         .otherwise(F.lit(UNKNOWN_DATE_KEY)).cast("int").alias("date_key"),
         F.coalesce(F.when(q_ok, qty), F.lit(1)).alias("quantity_sold"),
         F.coalesce(F.when(p_ok, price), F.lit(0)).cast("decimal(10,2)").alias("unit_price_d"),
