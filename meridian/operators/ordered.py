@@ -25,7 +25,12 @@ from pyspark import StorageLevel
 
 from meridian.session import checkpoint_root
 
+# Rows per block for running totals (`running`): the per-block totals are combined in one ordered
+# pass per key, so blocks are large.
 DEFAULT_BLOCK_ROWS = 1 << 20
+# Rows per block for bounded frames (`ordered_frame`): blocks only copy the `preceding` rows of the
+# block before, so small blocks cost little and spread one key's order over more tasks.
+FRAME_BLOCK_ROWS = 1 << 16
 
 _PART = "_ord_part"
 _POS = "_ord_pos"
@@ -86,7 +91,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def ordered_frame(df: DataFrame, rn: str, keys: Sequence[str], preceding: int,
                   columns: dict[str, Callable[[WindowSpec], Column]],
-                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                  block_rows: int = FRAME_BLOCK_ROWS) -> DataFrame:
     """Evaluate window expressions whose frames reach at most `preceding` rows back.
 
     `columns` maps an output name to a function of the window spec (partitioned by keys and block,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.exprs import nan_to_null, row_mean, row_sum, safe_div
-from meridian.operators.ordered import DEFAULT_BLOCK_ROWS, ordered_frame, with_row_number
+from meridian.operators.ordered import FRAME_BLOCK_ROWS, ordered_frame, with_row_number
 from meridian.sources.tables import read_table
 
 SPEND_COLUMNS = ["MntWines", "MntFruits", "MntMeatProducts", "MntFishProducts", "MntSweetProducts",
@@ -70,7 +70,7 @@ def marketing_features(p: DataFrame) -> DataFrame:
     return p.select("ID", *feature_columns())
 
 
-def rolling_income(p: DataFrame, n: int = 100, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def rolling_income(p: DataFrame, n: int = 100, block_rows: int = FRAME_BLOCK_ROWS) -> DataFrame:
     """Mean of non-NULL income over each row and the n−1 before it, in income order (NULLs last,
     then ID), over all rows without a partition key."""
     base = p.select("ID", "Income")

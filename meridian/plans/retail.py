@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meridian.operators.ordered import DEFAULT_BLOCK_ROWS, ntile_of, ordered_frame, with_row_number
+from meridian.operators.ordered import FRAME_BLOCK_ROWS, ntile_of, ordered_frame, with_row_number
 
 
 def enrich_sales(raw: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def customer_deciles(sales: DataFrame) -> DataFrame:
 SALES_ORDER = ["order_date", "transaction_id", "product_id", "sales"]
 
 
-def sales_lag(sales: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def sales_lag(sales: DataFrame, block_rows: int = FRAME_BLOCK_ROWS) -> DataFrame:
     """Each row with the previous **row's** sales in (date, transaction, product, sales) order."""
     base = sales.select(*SALES_ORDER)
     ranked = with_row_number(base, [F.col(c).asc() for c in SALES_ORDER], name="_rn")
@@ -121,7 +121,7 @@ def sales_lag(sales: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFra
     return out.select(*SALES_ORDER, "previous_sales")
 
 
-def sales_moving_average(sales: DataFrame, n: int = 7, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def sales_moving_average(sales: DataFrame, n: int = 7, block_rows: int = FRAME_BLOCK_ROWS) -> DataFrame:
     """Mean sales of the current and n−1 preceding **rows** in the same order as `sales_lag`."""
     base = sales.select(*SALES_ORDER)
     ranked = with_row_number(base, [F.col(c).asc() for c in SALES_ORDER], name="_rn")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meridian.operators.ordered import DEFAULT_BLOCK_ROWS, ordered_frame, with_row_number
+from meridian.operators.ordered import FRAME_BLOCK_ROWS, ordered_frame, with_row_number
 from meridian.sources.tables import read_table
 
 # Payment type codes and their labels.
@@ -192,7 +192,7 @@ ORDER_A = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "total_amount", "tri
            "fare_amount", "tip_amount"]
 
 
-def hourly_fare_windows(feats: DataFrame, n: int = 101, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def hourly_fare_windows(feats: DataFrame, n: int = 101, block_rows: int = FRAME_BLOCK_ROWS) -> DataFrame:
     """Per pickup hour: the mean total over each trip and the n−1 before it in pickup order, and
     the trip's row number by total descending (then pickup order)."""
     base = feats.select("pickup_hour", *ORDER_A)

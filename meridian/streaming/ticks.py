@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from meridian.operators.ordered import DEFAULT_BLOCK_ROWS, ordered_frame, running, with_row_number
+from meridian.operators.ordered import (DEFAULT_BLOCK_ROWS, FRAME_BLOCK_ROWS, ordered_frame, running,
+                                       with_row_number)
 from meridian.sources.tables import read_table
 
 MESSAGE_SCHEMA = StructType([
@@ -44,24 +45,33 @@ def _numeric(v: Column, path: str) -> Column:
 
 
 def parse_messages(raw: DataFrame) -> DataFrame:
-    """Decode each message; `reason` is NULL for a good tick, else why it is rejected."""
-    v = F.try_parse_json(F.col("value"))
-    ts_text = F.try_variant_get(v, "$.timestamp", "string")
-    ts_ok = (_kind(v, "$.timestamp") == "STRING") & ts_text.rlike(ISO_LOCAL)
-    ts = F.when(ts_ok, ts_text.try_cast("timestamp_ntz"))
-    reason = (F.when(v.isNull(), "unparseable")
-              .when(~F.schema_of_variant(v).startswith("OBJECT"), "not_an_object")
-              .when(F.coalesce(_kind(v, "$.symbol") != "STRING", F.lit(True)), "bad_symbol")
-              .when(ts.isNull(), "bad_timestamp")
-              .when(~F.coalesce(_is_number(_kind(v, "$.price.current")), F.lit(False)), "bad_price"))
-    return raw.select(
-        "seq", "key", "value", "arrival_ts", reason.alias("reason"),
-        F.try_variant_get(v, "$.symbol", "string").alias("symbol"),
-        ts.cast("timestamp").alias("ts"),
-        _numeric(v, "$.price.current").alias("price"),
+    """Decode each message; `reason` is NULL for a good tick, else why it is rejected.
+
+    Three projections: parse once, read each field and its type once, then decide. Conditional
+    branches are not shared between uses, so one expression would parse a message many times.
+    """
+    parsed = raw.select("seq", "key", "value", "arrival_ts", F.try_parse_json(F.col("value")).alias("_v"))
+    v = F.col("_v")
+    fields = parsed.select(
+        "seq", "key", "value", "arrival_ts", v.isNull().alias("_null"),
+        F.schema_of_variant(v).alias("_top"),
+        _kind(v, "$.symbol").alias("_k_symbol"), F.try_variant_get(v, "$.symbol", "string").alias("symbol"),
+        _kind(v, "$.timestamp").alias("_k_ts"), F.try_variant_get(v, "$.timestamp", "string").alias("_ts_text"),
+        _kind(v, "$.price.current").alias("_k_price"), _numeric(v, "$.price.current").alias("price"),
         _numeric(v, "$.price.change").alias("change"),
         _numeric(v, "$.price.changePercent").alias("change_pct"),
         F.try_variant_get(v, "$.market.session", "string").alias("session"))
+    ts_text = F.col("_ts_text")
+    ts = F.when((F.col("_k_ts") == "STRING") & ts_text.rlike(ISO_LOCAL), ts_text.try_cast("timestamp_ntz"))
+    timed = fields.withColumn("_ts", ts)
+    reason = (F.when(F.col("_null"), "unparseable")
+              .when(~F.col("_top").startswith("OBJECT"), "not_an_object")
+              .when(F.coalesce(F.col("_k_symbol") != "STRING", F.lit(True)), "bad_symbol")
+              .when(F.col("_ts").isNull(), "bad_timestamp")
+              .when(~F.coalesce(_is_number(F.col("_k_price")), F.lit(False)), "bad_price"))
+    return timed.select(
+        "seq", "key", "value", "arrival_ts", reason.alias("reason"), "symbol",
+        F.col("_ts").cast("timestamp").alias("ts"), "price", "change", "change_pct", "session")
 
 
 def decode_ticks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -125,7 +135,7 @@ def _per_symbol_frames(ticks: DataFrame, n: int, block_rows: int) -> DataFrame:
 
 
 def tick_sliding(ticks: DataFrame, n: int = 10, min_n: int = 5,
-                 block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 block_rows: int = FRAME_BLOCK_ROWS) -> DataFrame:
     """From each symbol's min_n-th tick: mean of this and up to n−1 earlier prices; UP when the
     price is above the previous tick's, else DOWN (ties are DOWN)."""
     f = _per_symbol_frames(ticks, n, block_rows).filter(F.col("_rn") >= min_n)
@@ -134,7 +144,7 @@ def tick_sliding(ticks: DataFrame, n: int = 10, min_n: int = 5,
 
 
 def tick_volatility_alerts(ticks: DataFrame, pct: float = 3.0, n: int = 10, min_n: int = 5,
-                           bucket_s: int = 300, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                           bucket_s: int = 300, block_rows: int = FRAME_BLOCK_ROWS) -> DataFrame:
     """(max − min)/mean·100 of the last ≤ n prices once a symbol has min_n ticks; the first
     qualifying tick per symbol and epoch-aligned bucket."""
     f = _per_symbol_frames(ticks, n, block_rows).filter(F.col("_rn") >= min_n)
@@ -192,16 +202,20 @@ def portfolio_value(ticks: DataFrame, holdings: list[tuple[str, int]] = HOLDINGS
     return out.withColumn("portfolio_total", F.sum("value").over(Window.partitionBy()))
 
 
-def stream_throughput(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def stream_throughput(raw: DataFrame, block_rows: int = FRAME_BLOCK_ROWS) -> DataFrame:
     """Messages and UTF-8 bytes per arrival second (every second from first to last, empty ones 0),
     60-second mean and peak, and instability (max − min over 10 seconds above 10)."""
     sec = F.floor(F.unix_micros(F.col("arrival_ts").cast("timestamp")) / 1_000_000).cast("long")
     per = raw.groupBy(sec.alias("_s")).agg(F.count(F.lit(1)).alias("messages"),
                                            F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).alias("bytes"))
-    lo = per.agg(F.min("_s")).scalar()
-    hi = per.agg(F.max("_s")).scalar()
-    spark = raw.sparkSession
-    seconds = spark.range(1).select(F.explode(F.sequence(lo, hi)).alias("_s"))
+    lo, hi = per.agg(F.min("_s"), F.max("_s")).first()
+    if lo is None:
+        return per.select(F.timestamp_seconds("_s").alias("second"), "messages", "bytes",
+                          F.lit(None).cast("double").alias("mean_60"),
+                          F.lit(None).cast("long").alias("peak_60"),
+                          F.lit(None).cast("boolean").alias("unstable"))
+    # Every second of the span, generated in parallel (one row per second, not one exploded row).
+    seconds = raw.sparkSession.range(lo, hi + 1).withColumnRenamed("id", "_s")
     filled = seconds.join(per, "_s", "left").select(
         "_s", F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
         F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"), (F.col("_s") - lo + 1).alias("_rn"))
