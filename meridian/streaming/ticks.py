@@ -76,8 +76,12 @@ def parse_messages(raw: DataFrame) -> DataFrame:
 
 def decode_ticks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good ticks, one per sequence number; rejected messages with seq, raw value and reason).
-    Redelivered copies share their sequence number and content."""
-    parsed = parse_messages(raw.dropDuplicates(["seq"]))
+    Redelivered copies share their sequence number and content.
+
+    Messages are parsed before the per-sequence dedup: the filters on `reason` below cannot pass
+    through that aggregate, so the parse is not inlined into them and runs once per message.
+    """
+    parsed = parse_messages(raw).dropDuplicates(["seq"])
     good = parsed.filter(F.col("reason").isNull()).select(
         "seq", "key", "symbol", "ts", "price", "change", "change_pct", "session",
         F.col("arrival_ts").cast("timestamp").alias("arrival_ts"))
