@@ -464,3 +464,65 @@ SELECT *, invalid_release_years + invalid_types + duration_format_issues AS tota
             ELSE 'Needs Attention' END AS usability
 FROM c
 """
+
+
+COMPLETENESS_SCORE_SQL = """
+WITH c AS (
+  SELECT COUNT(*) AS n, COUNT(show_id) AS a, COUNT(title) AS b, COUNT(type) AS c, COUNT(director) AS d,
+         COUNT("cast") AS e, COUNT(release_year) AS f, COUNT(rating) AS g, COUNT(country) AS h,
+         COUNT(date_added) AS i, COUNT(duration) AS j, COUNT(listed_in) AS k, COUNT(description) AS l
+  FROM titles)
+SELECT (3 * (a + b + c) + 2 * (d + e + f + g) + (h + i + j + k + l)) * 100.0 / n / 22 AS score,
+       (a + b + c + d + e + f + g + h + i + j + k + l) * 100.0 / n / 12 AS unweighted,
+       (3 * (a + b + c) + 2 * (d + e + f + g) + (h + i + j + k + l)) * 100.0 / n / 22 >= 80 AS passed
+FROM c
+"""
+
+VALIDITY_SCORE_SQL = """
+WITH v AS (
+  SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE type IN ('Movie', 'TV Show')) AS t,
+         COUNT(*) FILTER (WHERE release_year BETWEEN 1900 AND 2025) AS y,
+         COUNT(*) FILTER (WHERE regexp_full_match(show_id, 's\\d+.*', 's')) AS i,
+         COUNT(*) FILTER (WHERE title IS NOT NULL AND trim(title, ' \t\n\r\x0b\x0c') <> '') AS ti
+  FROM titles)
+SELECT t * 100.0 / n AS type_pct, y * 100.0 / n AS year_pct, i * 100.0 / n AS id_pct, ti * 100.0 / n AS title_pct,
+       (t + y + i + ti) * 100.0 / n / 4 AS score, (t + y + i + ti) * 100.0 / n / 4 >= 95 AS passed
+FROM v
+"""
+
+UNIQUENESS_SCORE_SQL = """
+WITH u AS (
+  SELECT COUNT(*) AS n, COUNT(DISTINCT show_id) AS i,
+         (SELECT COUNT(*) FROM (SELECT DISTINCT title, release_year, type FROM titles)) AS c,
+         COUNT(DISTINCT title) AS t
+  FROM titles)
+SELECT i * 100.0 / n AS id_pct, c * 100.0 / n AS combo_pct, t * 100.0 / n AS title_pct,
+       0.5 * i * 100.0 / n + 0.3 * c * 100.0 / n + 0.2 * t * 100.0 / n AS score,
+       0.5 * i * 100.0 / n + 0.3 * c * 100.0 / n + 0.2 * t * 100.0 / n >= 99 AS passed
+FROM u
+"""
+
+DUPLICATE_REPORT_SQL = """
+SELECT (SELECT SUM(k - 1) FROM (SELECT COUNT(*) AS k FROM titles GROUP BY show_id)) AS duplicate_ids,
+       (SELECT COALESCE(SUM(k), 0) FROM (SELECT COUNT(*) AS k FROM titles GROUP BY title, release_year, type
+                                          HAVING COUNT(*) > 1)) AS duplicate_content_rows
+"""
+
+FORMAT_PATTERNS_SQL = """
+SELECT 'country' AS kind, CASE WHEN country LIKE '%,%' THEN 'Multiple' ELSE 'Single' END AS label, COUNT(*) AS count
+FROM titles WHERE country IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'date_tokens', CAST(len(regexp_split_to_array(trim(date_added, ' \t\n\r\x0b\x0c'), '\\s+')) AS VARCHAR), COUNT(*)
+FROM titles WHERE date_added IS NOT NULL GROUP BY 2
+"""
+
+RELEASE_YEAR_HISTOGRAM_SQL = """
+WITH s AS (SELECT MIN(release_year)::DOUBLE AS lo, MAX(release_year)::DOUBLE AS hi FROM titles),
+     b AS (SELECT unnest(range(1, 31)) AS bin),
+     v AS (SELECT CASE WHEN hi = lo THEN 1
+                       ELSE LEAST(30, CAST(floor((release_year - lo) / ((hi - lo) / 30)) AS INT) + 1) END AS bin
+           FROM titles, s WHERE release_year IS NOT NULL)
+SELECT bin, lo + (bin - 1) * (hi - lo) / 30 AS lower, lo + bin * (hi - lo) / 30 AS upper,
+       (SELECT COUNT(*) FROM v WHERE v.bin = b.bin) AS count
+FROM b, s
+"""

@@ -265,3 +265,54 @@ def api_latency_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def log_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_summary(read_table(spark, data_dir, "log_lines"))
+
+
+CLASSIFY_RESPONSES_SQL = """
+SELECT api_name, called_at, status_code,
+       CASE WHEN status_code BETWEEN 200 AND 299 THEN 'success'
+            WHEN status_code = 429 OR lower(coalesce(error_message, '')) LIKE '%rate limit%' THEN 'rate_limited'
+            WHEN status_code IN (401, 403) THEN 'auth_error'
+            WHEN status_code BETWEEN 500 AND 599 THEN 'server_error'
+            WHEN status_code BETWEEN 400 AND 499 THEN 'client_error'
+            ELSE 'unknown' END AS category
+FROM api_calls
+"""
+
+API_HEALTH_SQL = """
+WITH w AS (SELECT * FROM api_calls
+           WHERE called_at > TIMESTAMP '2024-06-03 14:00:00' AND called_at <= TIMESTAMP '2024-06-03 15:00:00'),
+     a AS (SELECT DISTINCT api_name FROM api_calls),
+     g AS (SELECT api_name, COUNT(*) AS calls, COUNT(*) FILTER (WHERE success) AS ok,
+                  AVG(response_time) AS avg_response_time, MAX(called_at) FILTER (WHERE success) AS last_success
+           FROM w GROUP BY 1)
+SELECT a.api_name, COALESCE(calls, 0) AS calls,
+       CASE WHEN COALESCE(calls, 0) > 0 THEN ok / calls ELSE 0 END AS success_rate, avg_response_time,
+       COALESCE(calls, 0) - COALESCE(ok, 0) AS error_count, last_success
+FROM a LEFT JOIN g USING (api_name)
+"""
+
+FAILURE_STREAKS_SQL = """
+WITH o AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY api_name
+                                        ORDER BY called_at, status_code, response_time NULLS FIRST) AS rn
+           FROM api_calls),
+     g AS (SELECT *, rn - ROW_NUMBER() OVER (PARTITION BY api_name ORDER BY rn) AS grp FROM o WHERE success = false),
+     r AS (SELECT api_name, grp, MIN(called_at) AS started_at, MAX(called_at) AS ended_at, COUNT(*) AS run_length,
+                  MIN(rn) AS r0
+           FROM g GROUP BY 1, 2)
+SELECT r.api_name, started_at,
+       (SELECT called_at FROM o WHERE o.api_name = r.api_name AND o.rn = r.r0 + 4) AS opened_at,
+       ended_at, run_length
+FROM r WHERE run_length >= 5
+"""
+
+API_ALERTS_SQL = """
+WITH c AS (SELECT *, ROW_NUMBER() OVER () AS id FROM api_calls),
+     w AS (SELECT a.id, a.api_name, a.called_at, COUNT(*) AS n, COUNT(*) FILTER (WHERE b.success = false) AS f,
+                  AVG(b.response_time) AS rt, AVG(b.data_quality_score) AS dq
+           FROM c a JOIN c b ON a.api_name = b.api_name
+                            AND b.called_at > a.called_at - INTERVAL 10 MINUTE AND b.called_at <= a.called_at
+           GROUP BY 1, 2, 3 HAVING COUNT(*) >= 5)
+SELECT api_name, called_at, 'HIGH_ERROR_RATE' AS alert, f / n AS value FROM w WHERE f / n > 0.1
+UNION ALL SELECT api_name, called_at, 'SLOW_RESPONSE', rt FROM w WHERE rt > 5
+UNION ALL SELECT api_name, called_at, 'LOW_DATA_QUALITY', dq FROM w WHERE dq < 0.8
+"""

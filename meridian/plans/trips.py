@@ -347,3 +347,56 @@ SELECT CASE WHEN pickup_latitude IS NOT NULL AND pickup_longitude IS NOT NULL
        COUNT(*) AS trip_count, SUM(total_amount) AS total_revenue, AVG(trip_distance) AS avg_distance
 FROM trips GROUP BY 1 HAVING COUNT(*) >= 100
 """
+
+
+# The feature trips as SQL: the cleaning rules, then the duration and fare-per-mile rules.
+FEATURE_TRIPS_SQL = """
+SELECT * FROM (
+  SELECT *, hour(tpep_pickup_datetime) AS pickup_hour, dayofweek(tpep_pickup_datetime) + 1 AS pickup_weekday,
+         (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 1e6 / 60 AS trip_minutes,
+         tip_amount / fare_amount * 100 AS tip_pct, fare_amount / trip_distance AS fare_per_mile
+  FROM trips
+  WHERE trip_distance > 0 AND trip_distance < 50 AND fare_amount > 0 AND fare_amount < 200
+    AND total_amount > 0 AND total_amount < 300 AND passenger_count > 0 AND passenger_count <= 6)
+WHERE trip_minutes > 1 AND trip_minutes < 120 AND fare_per_mile > 0 AND fare_per_mile < 50
+"""
+
+PEAK_HOURS_SQL = f"""
+SELECT pickup_hour, COUNT(*) AS trip_count, ROUND(AVG(trip_distance), 2) AS avg_distance,
+       ROUND(AVG(total_amount), 2) AS avg_total, ROUND(AVG(tip_pct), 2) AS avg_tip_pct,
+       SUM(total_amount) AS total_revenue
+FROM ({FEATURE_TRIPS_SQL}) GROUP BY pickup_hour
+"""
+
+WEEKDAY_PATTERNS_SQL = f"""
+SELECT ['Sunday', 'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday'][pickup_weekday] AS day_name,
+       COUNT(*) AS trip_count, ROUND(AVG(trip_distance), 2) AS avg_distance, ROUND(AVG(total_amount), 2) AS avg_total
+FROM ({FEATURE_TRIPS_SQL}) GROUP BY 1
+"""
+
+DISTANCE_BANDS_SQL = f"""
+SELECT CASE WHEN trip_distance <= 1 THEN 'Short (≤1 mi)' WHEN trip_distance <= 5 THEN 'Medium (1-5 mi)'
+            WHEN trip_distance <= 10 THEN 'Long (5-10 mi)' ELSE 'Very Long (>10 mi)' END AS distance_category,
+       COUNT(*) AS trip_count, ROUND(AVG(trip_minutes), 1) AS avg_duration_min, ROUND(AVG(total_amount), 2) AS avg_total
+FROM ({FEATURE_TRIPS_SQL}) GROUP BY 1
+"""
+
+PICKUP_HOTSPOTS_SQL = f"""
+WITH g AS (
+  SELECT ROUND(pickup_longitude, 3) AS lon, ROUND(pickup_latitude, 3) AS lat, COUNT(*) AS pickup_count,
+         AVG(trip_distance) AS avg_trip_distance, AVG(total_amount) AS avg_total
+  FROM ({FEATURE_TRIPS_SQL})
+  WHERE pickup_longitude BETWEEN -74.05 AND -73.75 AND pickup_latitude BETWEEN 40.65 AND 40.85
+  GROUP BY 1, 2 HAVING COUNT(*) >= 100)
+SELECT * FROM (
+  SELECT ROW_NUMBER() OVER (ORDER BY pickup_count DESC, lon, lat) AS rank, lon, lat, pickup_count,
+         avg_trip_distance, avg_total FROM g)
+WHERE rank <= 20
+"""
+
+TRIP_DISTRIBUTIONS_SQL = """
+SELECT 'all' AS kind, NULL::INT AS value, COUNT(*) AS trips, MIN(tpep_pickup_datetime) AS earliest_pickup,
+       MAX(tpep_pickup_datetime) AS latest_pickup FROM trips
+UNION ALL SELECT 'payment_type', payment_type, COUNT(*), NULL, NULL FROM trips GROUP BY 2
+UNION ALL SELECT 'passenger_count', passenger_count, COUNT(*), NULL, NULL FROM trips GROUP BY 2
+"""

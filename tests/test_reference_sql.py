@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from meridian.plans import bi, marketing, quality, trips
+from meridian.plans import bi, marketing, quality, telemetry, trips
 
 CASES = [
     ("monthly_sales_trend", bi.monthly_sales_trend_job, bi.MONTHLY_SALES_TREND_SQL),
@@ -16,6 +16,21 @@ CASES = [
     ("grid_revenue", trips.grid_revenue_job, trips.GRID_REVENUE_SQL),
     ("income_segments", marketing.income_segments_job, marketing.INCOME_SEGMENTS_SQL),
     ("validity_issues", quality.validity_issues_job, quality.VALIDITY_ISSUES_SQL),
+    ("peak_hours", trips.peak_hours_job, trips.PEAK_HOURS_SQL),
+    ("weekday_patterns", trips.weekday_patterns_job, trips.WEEKDAY_PATTERNS_SQL),
+    ("distance_bands", trips.distance_bands_job, trips.DISTANCE_BANDS_SQL),
+    ("pickup_hotspots", trips.pickup_hotspots_job, trips.PICKUP_HOTSPOTS_SQL),
+    ("trip_distributions", trips.trip_distributions_job, trips.TRIP_DISTRIBUTIONS_SQL),
+    ("completeness_score", quality.completeness_score_job, quality.COMPLETENESS_SCORE_SQL),
+    ("validity_score", quality.validity_score_job, quality.VALIDITY_SCORE_SQL),
+    ("uniqueness_score", quality.uniqueness_score_job, quality.UNIQUENESS_SCORE_SQL),
+    ("duplicate_report", quality.duplicate_report_job, quality.DUPLICATE_REPORT_SQL),
+    ("format_patterns", quality.format_patterns_job, quality.FORMAT_PATTERNS_SQL),
+    ("histogram", quality.histogram_job, quality.RELEASE_YEAR_HISTOGRAM_SQL),
+    ("classify_responses", telemetry.classify_responses_job, telemetry.CLASSIFY_RESPONSES_SQL),
+    ("api_health", telemetry.api_health_job, telemetry.API_HEALTH_SQL),
+    ("failure_streaks", telemetry.failure_streaks_job, telemetry.FAILURE_STREAKS_SQL),
+    ("api_alerts", telemetry.api_alerts_job, telemetry.API_ALERTS_SQL),
 ]
 
 
