@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.exprs import safe_div
 from meridian.operators.joins import broadcast_if_small
-from meridian.plans.warehouse import Star
+from meridian.plans.warehouse import STAR_CTES, Star
 
 AS_OF = dt.date(2025, 1, 1)
 
@@ -390,3 +390,171 @@ SELECT CAST(year(d) AS INTEGER) AS year_number, CAST(month(d) AS INTEGER) AS mon
 FROM m WHERE d BETWEEN DATE '2020-01-01' AND DATE '2025-12-31'
 GROUP BY 1, 2
 """
+
+
+PAYMENT_ANALYSIS_SQL = STAR_CTES + """
+SELECT payment_method, COUNT(DISTINCT transaction_id) AS transactions, SUM(net_amount) AS total_net,
+       AVG(CAST(net_amount AS DOUBLE)) AS avg_line_net, SUM(discount_amount) AS total_discount
+FROM fact WHERE payment_method IS NOT NULL GROUP BY 1
+"""
+
+PROMOTION_SUMMARY_SQL = STAR_CTES + """
+SELECT promotion_code, COUNT(DISTINCT transaction_id) AS transactions, SUM(discount_amount) AS total_discount,
+       AVG(CAST(discount_amount AS DOUBLE)) AS avg_discount, SUM(net_amount) AS total_net
+FROM fact WHERE promotion_code IS NOT NULL AND promotion_code <> '' GROUP BY 1
+"""
+
+SEGMENT_ANALYSIS_SQL = STAR_CTES + """
+SELECT c.segment, COUNT(DISTINCT f.customer_id) AS customers, SUM(net_amount) AS total_net,
+       AVG(CAST(net_amount AS DOUBLE)) AS avg_line_net, SUM(quantity_sold) AS total_quantity
+FROM fact f JOIN dim_customer c USING (customer_id) GROUP BY 1
+"""
+
+STORE_PERFORMANCE_SQL = STAR_CTES + """
+SELECT s.store_name, s.city, s.state, s.size_int AS size_sqft, SUM(net_amount) AS total_net,
+       COUNT(DISTINCT transaction_id) AS transactions, COUNT(DISTINCT customer_id) AS customers,
+       AVG(CAST(net_amount AS DOUBLE)) AS avg_line_net,
+       CASE WHEN s.size_int IS NULL OR s.size_int = 0 THEN NULL
+            ELSE CAST(SUM(net_amount) AS DOUBLE) / s.size_int END AS net_per_sqft
+FROM fact f JOIN dim_store s USING (store_id) GROUP BY 1, 2, 3, 4
+"""
+
+CATEGORY_SALES_SQL = STAR_CTES + """
+SELECT p.category_l1, COUNT(DISTINCT f.product_id) AS products, SUM(net_amount) AS total_net,
+       SUM(quantity_sold) AS total_quantity, AVG(CAST(f.unit_price AS DOUBLE)) AS avg_unit_price
+FROM fact f JOIN dim_product p USING (product_id) GROUP BY 1
+"""
+
+KEY_SKEW_SQL = STAR_CTES + """
+SELECT store_id, COUNT(*) AS rows, SUM(net_amount) AS total_net,
+       COUNT(*) * 100.0 / (SELECT COUNT(*) FROM fact) AS share_pct
+FROM fact GROUP BY 1
+"""
+
+PRODUCT_RANKING_SQL = STAR_CTES + """
+SELECT p.product_name, p.category_l1, p.brand, SUM(quantity_sold) AS total_quantity, SUM(net_amount) AS total_net,
+       COUNT(DISTINCT customer_id) AS customers
+FROM fact f JOIN dim_product p USING (product_id) GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_GEOGRAPHY_SQL = STAR_CTES + """
+SELECT c.state, c.city, COUNT(DISTINCT customer_id) AS customers, SUM(net_amount) AS total_net,
+       AVG(CAST(net_amount AS DOUBLE)) AS avg_line_net
+FROM fact f JOIN dim_customer c USING (customer_id) GROUP BY 1, 2
+"""
+
+WEEKEND_VS_WEEKDAY_SQL = STAR_CTES + """
+SELECT CASE WHEN is_weekend THEN 'Weekend' ELSE 'Weekday' END AS day_type,
+       COUNT(DISTINCT transaction_id) AS transactions, SUM(net_amount) AS total_net,
+       AVG(CAST(net_amount AS DOUBLE)) AS avg_line_net, COUNT(DISTINCT customer_id) AS customers
+FROM fact_dated GROUP BY 1
+"""
+
+DAILY_SALES_SQL = STAR_CTES + """,
+per_store AS (
+  SELECT date_key, store_id, COUNT(DISTINCT transaction_id) AS t, COUNT(*) AS li,
+         COUNT(DISTINCT customer_id) AS c, SUM(net_amount) AS n, AVG(CAST(net_amount AS DOUBLE)) AS a
+  FROM fact GROUP BY 1, 2)
+SELECT date_actual, SUM(t) AS transactions, SUM(li) AS line_items, SUM(c) AS customers, SUM(n) AS total_net,
+       AVG(a) AS avg_line_net
+FROM per_store JOIN dim_date USING (date_key) GROUP BY 1
+"""
+
+RFM_THRESHOLDS_SQL = STAR_CTES + """,
+g AS (
+  SELECT customer_id, DATE '2025-01-01' - MAX(date_actual) AS recency_days,
+         COUNT(DISTINCT date_actual) AS frequency, SUM(net_amount) AS monetary
+  FROM fact_dated JOIN dim_customer USING (customer_id) GROUP BY 1),
+sc AS (
+  SELECT *,
+         CASE WHEN recency_days <= 7 THEN 5 WHEN recency_days <= 14 THEN 4 WHEN recency_days <= 30 THEN 3
+              WHEN recency_days <= 60 THEN 2 ELSE 1 END AS r,
+         CASE WHEN frequency >= 5 THEN 5 WHEN frequency >= 4 THEN 4 WHEN frequency >= 3 THEN 3
+              WHEN frequency >= 2 THEN 2 ELSE 1 END AS fq,
+         CASE WHEN monetary >= 5000 THEN 5 WHEN monetary >= 2000 THEN 4 WHEN monetary >= 1000 THEN 3
+              WHEN monetary >= 500 THEN 2 ELSE 1 END AS m
+  FROM g)
+SELECT customer_id, recency_days, frequency, monetary, r AS recency_score, fq AS frequency_score,
+       m AS monetary_score,
+       CASE WHEN r >= 4 AND fq >= 4 AND m >= 4 THEN 'Champions'
+            WHEN r >= 3 AND fq >= 3 AND m >= 3 THEN 'Loyal Customers'
+            WHEN r >= 4 AND fq <= 2 THEN 'New Customers'
+            WHEN r <= 2 AND fq >= 3 THEN 'At Risk'
+            WHEN r <= 2 AND fq <= 2 THEN 'Lost Customers'
+            ELSE 'Standard' END AS segment
+FROM sc
+"""
+
+PRODUCT_GROWTH_SQL = STAR_CTES + """,
+monthly AS (
+  SELECT p.product_name, date_trunc('month', date_actual)::DATE AS "month", SUM(net_amount) AS revenue,
+         SUM(quantity_sold) AS quantity
+  FROM fact_dated JOIN dim_product p USING (product_id) GROUP BY 1, 2),
+l AS (
+  SELECT *, LAG(revenue) OVER w AS pr, LAG(quantity) OVER w AS pq, ROW_NUMBER() OVER w AS rn
+  FROM monthly WINDOW w AS (PARTITION BY product_name ORDER BY "month"))
+SELECT product_name, "month", revenue, quantity,
+       CASE WHEN pr > 0 THEN CAST(revenue - pr AS DOUBLE) / CAST(pr AS DOUBLE) * 100 END AS revenue_growth_pct,
+       CASE WHEN pq > 0 THEN (quantity - pq) / pq * 100 END AS quantity_growth_pct
+FROM l WHERE rn > 1
+"""
+
+STORE_EFFICIENCY_SQL = STAR_CTES + """,
+g AS (
+  SELECT store_id, SUM(net_amount) AS revenue, COUNT(DISTINCT date_actual) AS trading_days, MAX(s.size_int) AS sz,
+         COUNT(DISTINCT customer_id) AS cu, AVG(CAST(net_amount AS DOUBLE)) AS avg_line_net
+  FROM fact_dated JOIN dim_store s USING (store_id) GROUP BY 1),
+h AS (
+  SELECT *, CASE WHEN sz IS NULL OR sz = 0 THEN NULL ELSE CAST(revenue AS DOUBLE) / sz END AS revenue_per_sqft,
+         CAST(revenue AS DOUBLE) / trading_days AS revenue_per_day, cu / trading_days AS customers_per_day,
+         RANK() OVER (ORDER BY revenue DESC) AS revenue_rank
+  FROM g)
+SELECT store_id, revenue, trading_days, revenue_per_sqft, revenue_per_day, customers_per_day, avg_line_net,
+       revenue_rank, RANK() OVER (ORDER BY revenue_per_sqft DESC NULLS LAST) AS efficiency_rank,
+       RANK() OVER (ORDER BY avg_line_net DESC) AS avg_line_rank,
+       CASE WHEN revenue_rank <= 3 THEN 'Top Performer' WHEN revenue_rank <= 7 THEN 'Above Average'
+            ELSE 'Needs Improvement' END AS tier
+FROM h
+"""
+
+SALES_SEASONALITY_SQL = STAR_CTES + """,
+daily AS (
+  SELECT date_actual, SUM(net_amount) AS total_net, COUNT(DISTINCT transaction_id) AS transactions,
+         COUNT(DISTINCT customer_id) AS customers
+  FROM fact_dated GROUP BY 1),
+w AS (
+  SELECT *, AVG(CAST(total_net AS DOUBLE)) OVER (ORDER BY date_actual ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+              AS moving_avg_7,
+         LAG(total_net, 7) OVER (ORDER BY date_actual) AS net_lag_7
+  FROM daily)
+SELECT *, CASE WHEN net_lag_7 IS NULL OR net_lag_7 = 0 THEN NULL
+               ELSE CAST(total_net - net_lag_7 AS DOUBLE) / CAST(net_lag_7 AS DOUBLE) * 100 END AS growth_pct_7
+FROM w
+"""
+
+COHORT_RETENTION_SQL = STAR_CTES + """,
+p AS (SELECT customer_id, date_actual FROM fact_dated WHERE customer_id IS NOT NULL),
+firsts AS (SELECT customer_id, MIN(date_actual) AS fp FROM p GROUP BY 1),
+o AS (
+  SELECT p.customer_id, date_trunc('month', fp)::DATE AS cohort,
+         (year(date_actual) - year(fp)) * 12 + month(date_actual) - month(fp)
+           - CASE WHEN day(date_actual) < day(fp) THEN 1 ELSE 0 END AS off
+  FROM p JOIN firsts USING (customer_id)),
+sizes AS (SELECT date_trunc('month', fp)::DATE AS cohort, COUNT(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT cohort, off AS month_offset, cohort_size, COUNT(DISTINCT customer_id) AS active_customers,
+       COUNT(DISTINCT customer_id) / cohort_size * 100 AS retention_pct
+FROM o JOIN sizes USING (cohort) WHERE off BETWEEN 0 AND 12 GROUP BY 1, 2, 3
+"""
+
+PROMOTION_LIFT_SQL = STAR_CTES + """,
+b AS (SELECT AVG(CAST(net_amount AS DOUBLE)) AS base FROM fact WHERE promotion_code IS NULL OR promotion_code = ''),
+g AS (
+  SELECT promotion_code, SUM(discount_amount) AS sd, SUM(gross_amount) AS sg, AVG(CAST(net_amount AS DOUBLE)) AS mn,
+         SUM(net_amount) AS sn, COUNT(DISTINCT customer_id) AS customers
+  FROM fact WHERE promotion_code IS NOT NULL AND promotion_code <> '' GROUP BY 1)
+SELECT promotion_code,
+       CASE WHEN sg <> 0 THEN CAST(sd AS DOUBLE) / CAST(sg AS DOUBLE) * 100 END AS discount_rate_pct,
+       CASE WHEN base <> 0 THEN (mn - base) / base * 100 END AS lift_pct,
+       CASE WHEN sd <> 0 THEN CAST(sn AS DOUBLE) / CAST(sd AS DOUBLE) END AS net_per_discount, customers
+FROM g, b
+"""

@@ -584,3 +584,83 @@ def platform_run_scores(star: Star) -> DataFrame:
 
 def platform_run_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return platform_run_scores(Star.from_tables(spark, data_dir))
+
+
+# The star as DuckDB common table expressions, for reference checks of the queries built on it:
+# `fact` (the line-level fact), `dim_customer`, `dim_product` and `dim_store` (first load per id,
+# ties by the smallest row, NULL first), `dim_date` (the calendar) and `fact_dated` (fact lines
+# joined to the calendar). A query continues the WITH list or starts its SELECT after it.
+STAR_CTES = """
+WITH s AS (
+  SELECT *, regexp_full_match(quantity, '[0-9]+') AS q_ok,
+         regexp_full_match(unit_price, '[0-9]+\\.?[0-9]*') AS p_ok,
+         regexp_full_match(discount, '[0-9]+\\.?[0-9]*') AS d_ok,
+         CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(transaction_date, '%Y-%m-%d') AS DATE) END AS d
+  FROM stg_sales WHERE transaction_id IS NOT NULL),
+fact AS (
+  SELECT transaction_id,
+         CASE WHEN d BETWEEN DATE '2020-01-01' AND DATE '2025-12-31'
+              THEN CAST(strftime(d, '%Y%m%d') AS INTEGER) ELSE 19000101 END AS date_key,
+         CASE WHEN customer_id IN (SELECT customer_id FROM stg_customers WHERE customer_id IS NOT NULL)
+              THEN customer_id END AS customer_id,
+         CASE WHEN product_id IN (SELECT product_id FROM stg_products WHERE product_id IS NOT NULL)
+              THEN product_id END AS product_id,
+         CASE WHEN store_id IN (SELECT store_id FROM stg_stores WHERE store_id IS NOT NULL)
+              THEN store_id END AS store_id,
+         CASE WHEN q_ok THEN CAST(quantity AS INTEGER) ELSE 1 END AS quantity_sold,
+         CASE WHEN p_ok THEN TRY_CAST(unit_price AS DECIMAL(10,2)) ELSE 0 END AS unit_price,
+         CASE WHEN d_ok THEN TRY_CAST(discount AS DECIMAL(10,2)) ELSE 0 END AS discount_amount,
+         CASE WHEN q_ok AND p_ok
+              THEN CAST(CAST(quantity AS INTEGER) * TRY_CAST(unit_price AS DECIMAL(10,2)) AS DECIMAL(12,2))
+              ELSE 0 END AS gross_amount,
+         CASE WHEN q_ok AND p_ok AND d_ok
+              THEN CAST(CAST(quantity AS INTEGER) * TRY_CAST(unit_price AS DECIMAL(10,2)) AS DECIMAL(12,2))
+                   - TRY_CAST(discount AS DECIMAL(10,2))
+              ELSE 0 END AS net_amount,
+         payment_method, promotion_code
+  FROM s),
+dim_customer AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY load_timestamp NULLS FIRST,
+             first_name NULLS FIRST, last_name NULLS FIRST, email NULLS FIRST, phone NULLS FIRST,
+             gender NULLS FIRST, birth_date NULLS FIRST, address NULLS FIRST, city NULLS FIRST,
+             state NULLS FIRST, postal_code NULLS FIRST, country NULLS FIRST, segment NULLS FIRST,
+             registration_date NULLS FIRST, file_name NULLS FIRST) AS rn
+    FROM stg_customers WHERE customer_id IS NOT NULL)
+  WHERE rn = 1),
+dim_product AS (
+  SELECT *, split_part(category, '>', 1) AS category_l1 FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY load_timestamp NULLS FIRST,
+             product_name NULLS FIRST, category NULLS FIRST, brand NULLS FIRST, price NULLS FIRST,
+             cost NULLS FIRST, description NULLS FIRST, launch_date NULLS FIRST, file_name NULLS FIRST) AS rn
+    FROM stg_products WHERE product_id IS NOT NULL)
+  WHERE rn = 1),
+dim_store AS (
+  SELECT *, CASE WHEN regexp_full_match(size_sqft, '[0-9]+') THEN TRY_CAST(size_sqft AS INTEGER) END AS size_int
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY load_timestamp NULLS FIRST,
+             store_name NULLS FIRST, store_type NULLS FIRST, address NULLS FIRST, city NULLS FIRST,
+             state NULLS FIRST, postal_code NULLS FIRST, size_sqft NULLS FIRST, manager NULLS FIRST,
+             opening_date NULLS FIRST, file_name NULLS FIRST) AS rn
+    FROM stg_stores WHERE store_id IS NOT NULL)
+  WHERE rn = 1),
+dim_date AS (
+  SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d::DATE AS date_actual,
+         dayofweek(d) IN (0, 6) AS is_weekend
+  FROM (SELECT unnest(generate_series(DATE '2020-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS d)),
+fact_dated AS (
+  SELECT f.*, dd.date_actual, dd.is_weekend FROM fact f JOIN dim_date dd USING (date_key))
+"""
+
+BUILD_DAILY_SUMMARY_SQL = STAR_CTES + """
+SELECT date_key, store_id, COUNT(DISTINCT transaction_id) AS total_transactions, COUNT(*) AS total_line_items,
+       COUNT(DISTINCT customer_id) AS total_customers, SUM(quantity_sold) AS total_quantity,
+       SUM(gross_amount) AS total_gross, SUM(discount_amount) AS total_discount, SUM(net_amount) AS total_net,
+       AVG(CAST(net_amount AS DOUBLE)) AS avg_line_net, AVG(CAST(quantity_sold AS DOUBLE)) AS avg_line_quantity
+FROM fact GROUP BY 1, 2
+"""
+
+CUSTOMERS_BY_CITY_SQL = STAR_CTES + """
+SELECT city, COUNT(*) AS customers FROM dim_customer GROUP BY 1
+"""

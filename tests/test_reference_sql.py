@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from meridian.plans import bi, marketing, quality, telemetry, trips
+from meridian.plans import bi, marketing, quality, telemetry, trips, warehouse
 
 CASES = [
     ("monthly_sales_trend", bi.monthly_sales_trend_job, bi.MONTHLY_SALES_TREND_SQL),
@@ -31,6 +31,24 @@ CASES = [
     ("api_health", telemetry.api_health_job, telemetry.API_HEALTH_SQL),
     ("failure_streaks", telemetry.failure_streaks_job, telemetry.FAILURE_STREAKS_SQL),
     ("api_alerts", telemetry.api_alerts_job, telemetry.API_ALERTS_SQL),
+    ("payment_analysis", bi.payment_analysis_job, bi.PAYMENT_ANALYSIS_SQL),
+    ("promotion_summary", bi.promotion_summary_job, bi.PROMOTION_SUMMARY_SQL),
+    ("segment_analysis", bi.segment_analysis_job, bi.SEGMENT_ANALYSIS_SQL),
+    ("store_performance", bi.store_performance_job, bi.STORE_PERFORMANCE_SQL),
+    ("category_sales", bi.category_sales_job, bi.CATEGORY_SALES_SQL),
+    ("key_skew", bi.key_skew_job, bi.KEY_SKEW_SQL),
+    ("product_ranking", bi.product_ranking_job, bi.PRODUCT_RANKING_SQL),
+    ("customer_geography", bi.customer_geography_job, bi.CUSTOMER_GEOGRAPHY_SQL),
+    ("weekend_vs_weekday", bi.weekend_vs_weekday_job, bi.WEEKEND_VS_WEEKDAY_SQL),
+    ("daily_sales", bi.daily_sales_job, bi.DAILY_SALES_SQL),
+    ("rfm_thresholds", bi.rfm_thresholds_job, bi.RFM_THRESHOLDS_SQL),
+    ("product_growth", bi.product_growth_job, bi.PRODUCT_GROWTH_SQL),
+    ("store_efficiency", bi.store_efficiency_job, bi.STORE_EFFICIENCY_SQL),
+    ("sales_seasonality", bi.sales_seasonality_job, bi.SALES_SEASONALITY_SQL),
+    ("cohort_retention", bi.cohort_retention_job, bi.COHORT_RETENTION_SQL),
+    ("promotion_lift", bi.promotion_lift_job, bi.PROMOTION_LIFT_SQL),
+    ("build_daily_summary", warehouse.build_daily_summary_job, warehouse.BUILD_DAILY_SUMMARY_SQL),
+    ("customers_by_city", warehouse.customers_by_city_job, warehouse.CUSTOMERS_BY_CITY_SQL),
 ]
 
 
