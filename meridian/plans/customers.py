@@ -17,7 +17,7 @@ from meridian.functions.exprs import SIGNED_NUMBER_TEXT, safe_div
 from meridian.operators.joins import broadcast_if_small
 from meridian.operators.ordered import checkpointed, exact_quantiles, with_row_number
 from meridian.operators.upsert import upsert
-from meridian.plans.warehouse import UNKNOWN_DATE_KEY, Star, build_dim_product
+from meridian.plans.warehouse import STAR_CTES, UNKNOWN_DATE_KEY, Star, build_dim_product
 from meridian.sources.tables import read_table
 
 AS_OF = dt.date(2025, 1, 1)
@@ -361,3 +361,23 @@ def daily_platform_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return processed.select("customer_id", "total_spent", "avg_order_value", "order_count",
                             "first_purchase", "last_purchase", "days_since_last", "recency_score",
                             "frequency_score", "monetary_score", "segment")
+
+
+# The mean is rounded half-even on exact integer cents (sum of cents over the line count), so the
+# reference does not depend on a floating-point mean at .xx5 ties.
+CUSTOMER_360_SQL = STAR_CTES + """,
+p AS (
+  SELECT customer_id, strptime(CAST(date_key AS VARCHAR), '%Y%m%d')::DATE AS d, net_amount
+  FROM fact WHERE date_key <> 19000101 AND customer_id IS NOT NULL),
+g AS (
+  SELECT customer_id, SUM(net_amount) AS total_spent, SUM(CAST(net_amount * 100 AS HUGEINT)) AS cents,
+         COUNT(net_amount) AS order_count, MIN(d) AS first_purchase, MAX(d) AS last_purchase
+  FROM p GROUP BY 1),
+q AS (SELECT *, CAST(floor(cents::DOUBLE / order_count) AS HUGEINT) AS fl FROM g)
+SELECT customer_id, total_spent,
+       (fl + CASE WHEN 2 * (cents - fl * order_count) > order_count THEN 1
+                  WHEN 2 * (cents - fl * order_count) = order_count AND fl % 2 <> 0 THEN 1
+                  ELSE 0 END) / 100.0 AS avg_order_value,
+       order_count, first_purchase, last_purchase, DATE '2025-01-01' - last_purchase AS days_since_last
+FROM q
+"""

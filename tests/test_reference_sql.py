@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from meridian.plans import bi, marketing, quality, telemetry, trips, warehouse
+from meridian.plans import bi, customers, marketing, quality, telemetry, trips, warehouse
 
 CASES = [
     ("monthly_sales_trend", bi.monthly_sales_trend_job, bi.MONTHLY_SALES_TREND_SQL),
@@ -47,6 +47,7 @@ CASES = [
     ("sales_seasonality", bi.sales_seasonality_job, bi.SALES_SEASONALITY_SQL),
     ("cohort_retention", bi.cohort_retention_job, bi.COHORT_RETENTION_SQL),
     ("promotion_lift", bi.promotion_lift_job, bi.PROMOTION_LIFT_SQL),
+    ("customer_360", customers.customer_360_job, customers.CUSTOMER_360_SQL),
     ("build_daily_summary", warehouse.build_daily_summary_job, warehouse.BUILD_DAILY_SUMMARY_SQL),
     ("customers_by_city", warehouse.customers_by_city_job, warehouse.CUSTOMERS_BY_CITY_SQL),
 ]
