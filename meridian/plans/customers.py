@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,7 +67,9 @@ def rfm_quintiles(c360: DataFrame) -> DataFrame:
     ranked = with_row_number(c360.select("customer_id", "order_count", "days_since_last", "total_spent"),
                              [F.col("order_count").asc(), F.col("customer_id").asc()], name="_f_rank")
     n = c360.agg(F.count(F.lit(1))).first()[0]
-    freq_edges = [1 + (n - 1) * p for p in QUINTILES] if n else []
+    # Rank edges 1 + (n - 1)p computed in decimal: in binary, (n - 1)·0.6 can fall just below a whole
+    # rank and move that rank up a score.
+    freq_edges = [float(1 + (n - 1) * Decimal(str(p))) for p in QUINTILES] if n else []
     r = (5 - _edges_below(F.col("days_since_last").cast("double"), rec_edges)).cast("int")
     f = (1 + _edges_below(F.col("_f_rank").cast("double"), freq_edges)).cast("int")
     m = (1 + _edges_below(F.col("total_spent").cast("double"), mon_edges)).cast("int")
@@ -365,19 +368,58 @@ def daily_platform_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The mean is rounded half-even on exact integer cents (sum of cents over the line count), so the
 # reference does not depend on a floating-point mean at .xx5 ties.
-CUSTOMER_360_SQL = STAR_CTES + """,
-p AS (
+CUSTOMER_360_CTES = STAR_CTES + """,
+purchases AS (
   SELECT customer_id, strptime(CAST(date_key AS VARCHAR), '%Y%m%d')::DATE AS d, net_amount
   FROM fact WHERE date_key <> 19000101 AND customer_id IS NOT NULL),
-g AS (
+per_customer AS (
   SELECT customer_id, SUM(net_amount) AS total_spent, SUM(CAST(net_amount * 100 AS HUGEINT)) AS cents,
          COUNT(net_amount) AS order_count, MIN(d) AS first_purchase, MAX(d) AS last_purchase
-  FROM p GROUP BY 1),
-q AS (SELECT *, CAST(floor(cents::DOUBLE / order_count) AS HUGEINT) AS fl FROM g)
-SELECT customer_id, total_spent,
-       (fl + CASE WHEN 2 * (cents - fl * order_count) > order_count THEN 1
-                  WHEN 2 * (cents - fl * order_count) = order_count AND fl % 2 <> 0 THEN 1
-                  ELSE 0 END) / 100.0 AS avg_order_value,
-       order_count, first_purchase, last_purchase, DATE '2025-01-01' - last_purchase AS days_since_last
-FROM q
+  FROM purchases GROUP BY 1),
+floored AS (SELECT *, CAST(floor(cents::DOUBLE / order_count) AS HUGEINT) AS fl FROM per_customer),
+c360 AS (
+  SELECT customer_id, total_spent,
+         (fl + CASE WHEN 2 * (cents - fl * order_count) > order_count THEN 1
+                    WHEN 2 * (cents - fl * order_count) = order_count AND fl % 2 <> 0 THEN 1
+                    ELSE 0 END) / 100.0 AS avg_order_value,
+         order_count, first_purchase, last_purchase, DATE '2025-01-01' - last_purchase AS days_since_last
+  FROM floored)
+"""
+
+CUSTOMER_360_SQL = CUSTOMER_360_CTES + """
+SELECT * FROM c360
+"""
+
+RFM_QUINTILES_SQL = CUSTOMER_360_CTES + """,
+edges AS (
+  SELECT quantile_cont(days_since_last, [0.2, 0.4, 0.6, 0.8]) AS re,
+         quantile_cont(CAST(total_spent AS DOUBLE), [0.2, 0.4, 0.6, 0.8]) AS me, COUNT(*) AS n
+  FROM c360),
+ranked AS (SELECT *, ROW_NUMBER() OVER (ORDER BY order_count, customer_id) AS fr FROM c360),
+scored AS (
+  SELECT customer_id,
+         5 - ((days_since_last > re[1])::INT + (days_since_last > re[2])::INT
+              + (days_since_last > re[3])::INT + (days_since_last > re[4])::INT) AS recency_score,
+         1 + ((fr > 1 + (n - 1) * 0.2)::INT + (fr > 1 + (n - 1) * 0.4)::INT
+              + (fr > 1 + (n - 1) * 0.6)::INT + (fr > 1 + (n - 1) * 0.8)::INT) AS frequency_score,
+         1 + ((CAST(total_spent AS DOUBLE) > me[1])::INT + (CAST(total_spent AS DOUBLE) > me[2])::INT
+              + (CAST(total_spent AS DOUBLE) > me[3])::INT + (CAST(total_spent AS DOUBLE) > me[4])::INT)
+           AS monetary_score
+  FROM ranked, edges)
+SELECT *, 100 * recency_score + 10 * frequency_score + monetary_score AS rfm_score,
+       CASE WHEN 100 * recency_score + 10 * frequency_score + monetary_score >= 544 THEN 'Champions'
+            WHEN 100 * recency_score + 10 * frequency_score + monetary_score >= 334 THEN 'Loyal Customers'
+            WHEN 100 * recency_score + 10 * frequency_score + monetary_score >= 244 THEN 'Potential Loyalists'
+            WHEN 100 * recency_score + 10 * frequency_score + monetary_score >= 144 THEN 'At Risk'
+            ELSE 'Lost Customers' END AS segment
+FROM scored
+"""
+
+BEHAVIOUR_SEGMENTS_SQL = CUSTOMER_360_CTES + """
+SELECT customer_id,
+       CASE WHEN total_spent > 500 AND order_count > 10 THEN 'High Value'
+            WHEN total_spent > 200 AND order_count > 5 THEN 'Medium Value'
+            WHEN days_since_last < 30 THEN 'Recent'
+            ELSE 'Low Value' END AS behaviour_segment
+FROM c360
 """

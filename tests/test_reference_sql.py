@@ -48,6 +48,8 @@ CASES = [
     ("cohort_retention", bi.cohort_retention_job, bi.COHORT_RETENTION_SQL),
     ("promotion_lift", bi.promotion_lift_job, bi.PROMOTION_LIFT_SQL),
     ("customer_360", customers.customer_360_job, customers.CUSTOMER_360_SQL),
+    ("rfm_quintiles", customers.rfm_quintiles_job, customers.RFM_QUINTILES_SQL),
+    ("behaviour_segments", customers.behaviour_segments_job, customers.BEHAVIOUR_SEGMENTS_SQL),
     ("build_daily_summary", warehouse.build_daily_summary_job, warehouse.BUILD_DAILY_SUMMARY_SQL),
     ("customers_by_city", warehouse.customers_by_city_job, warehouse.CUSTOMERS_BY_CITY_SQL),
 ]
