@@ -390,7 +390,7 @@ CUSTOMER_360_SQL = CUSTOMER_360_CTES + """
 SELECT * FROM c360
 """
 
-RFM_QUINTILES_SQL = CUSTOMER_360_CTES + """,
+RFM_CTES = CUSTOMER_360_CTES + """,
 edges AS (
   SELECT quantile_cont(days_since_last, [0.2, 0.4, 0.6, 0.8]) AS re,
          quantile_cont(CAST(total_spent AS DOUBLE), [0.2, 0.4, 0.6, 0.8]) AS me, COUNT(*) AS n
@@ -405,14 +405,32 @@ scored AS (
          1 + ((CAST(total_spent AS DOUBLE) > me[1])::INT + (CAST(total_spent AS DOUBLE) > me[2])::INT
               + (CAST(total_spent AS DOUBLE) > me[3])::INT + (CAST(total_spent AS DOUBLE) > me[4])::INT)
            AS monetary_score
-  FROM ranked, edges)
-SELECT *, 100 * recency_score + 10 * frequency_score + monetary_score AS rfm_score,
-       CASE WHEN 100 * recency_score + 10 * frequency_score + monetary_score >= 544 THEN 'Champions'
-            WHEN 100 * recency_score + 10 * frequency_score + monetary_score >= 334 THEN 'Loyal Customers'
-            WHEN 100 * recency_score + 10 * frequency_score + monetary_score >= 244 THEN 'Potential Loyalists'
-            WHEN 100 * recency_score + 10 * frequency_score + monetary_score >= 144 THEN 'At Risk'
-            ELSE 'Lost Customers' END AS segment
-FROM scored
+  FROM ranked, edges),
+rfm AS (
+  SELECT *, 100 * recency_score + 10 * frequency_score + monetary_score AS rfm_score,
+         CASE WHEN 100 * recency_score + 10 * frequency_score + monetary_score >= 544 THEN 'Champions'
+              WHEN 100 * recency_score + 10 * frequency_score + monetary_score >= 334 THEN 'Loyal Customers'
+              WHEN 100 * recency_score + 10 * frequency_score + monetary_score >= 244 THEN 'Potential Loyalists'
+              WHEN 100 * recency_score + 10 * frequency_score + monetary_score >= 144 THEN 'At Risk'
+              ELSE 'Lost Customers' END AS segment
+  FROM scored)
+"""
+
+RFM_QUINTILES_SQL = RFM_CTES + """
+SELECT * FROM rfm
+"""
+
+SEGMENT_INSIGHTS_SQL = RFM_CTES + """,
+per AS (
+  SELECT segment, COUNT(*) AS customers, AVG(CAST(c.total_spent AS DOUBLE)) AS avg_spent,
+         SUM(c.total_spent) AS total_spent, AVG(CAST(c.order_count AS DOUBLE)) AS avg_orders
+  FROM rfm JOIN c360 c USING (customer_id) GROUP BY 1),
+shares AS (SELECT *, customers * 100.0 / SUM(customers) OVER () AS share_pct FROM per)
+SELECT segment, customers, share_pct, avg_spent, total_spent, avg_orders,
+       ROW_NUMBER() OVER (ORDER BY customers DESC, segment) = 1 AS is_top,
+       CASE WHEN segment = 'Champions' AND share_pct < 20 THEN 'LOW_CHAMPIONS'
+            WHEN segment = 'At Risk' AND share_pct > 25 THEN 'HIGH_AT_RISK' END AS flag
+FROM shares
 """
 
 BEHAVIOUR_SEGMENTS_SQL = CUSTOMER_360_CTES + """

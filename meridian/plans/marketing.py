@@ -255,3 +255,37 @@ SELECT ID, Income, CAST(spend AS BIGINT) AS spend,
             WHEN Income > 40000 THEN 'Middle-Income' ELSE 'Budget' END AS income_segment
 FROM p
 """
+
+
+AUDIENCE_FILTER_SQL = """
+WITH p AS (
+  SELECT ID, Education, Year_Birth, 2024 - Year_Birth AS age,
+         CASE WHEN isnan(Income) THEN NULL ELSE Income END AS Income
+  FROM marketing),
+r AS (
+  SELECT ID,
+         COALESCE(Income > 60000 AND age BETWEEN 25 AND 55, false) AS mid_age_high_income,
+         COALESCE(Income > 75000 AND Education = 'Graduation', false) AS graduate_high_income,
+         COALESCE(Education IN ('PhD', 'Master') AND Income > 50000, false) AS advanced_degree,
+         COALESCE(Year_Birth <= 1930, false) AS birth_year_outlier,
+         COALESCE(contains(Education, 'PhD'), false) AS phd_text
+  FROM p)
+SELECT * FROM r
+WHERE mid_age_high_income OR graduate_high_income OR advanced_degree OR birth_year_outlier OR phd_text
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = """
+WITH p AS (
+  SELECT ID,
+         (COALESCE(MntWines, 0) + COALESCE(MntFruits, 0) + COALESCE(MntMeatProducts, 0) + COALESCE(MntFishProducts, 0)
+          + COALESCE(MntSweetProducts, 0) + COALESCE(MntGoldProds, 0)) AS mnt_sum,
+         (MntWines IS NOT NULL)::INT + (MntFruits IS NOT NULL)::INT + (MntMeatProducts IS NOT NULL)::INT
+          + (MntFishProducts IS NOT NULL)::INT + (MntSweetProducts IS NOT NULL)::INT
+          + (MntGoldProds IS NOT NULL)::INT AS mnt_n,
+         CAST(COALESCE(NumWebPurchases, 0) + COALESCE(NumCatalogPurchases, 0) + COALESCE(NumStorePurchases, 0)
+              AS INTEGER) AS purchases
+  FROM marketing)
+SELECT ID, CASE WHEN mnt_n > 0 THEN mnt_sum / mnt_n END AS avg_spend, purchases,
+       CASE WHEN mnt_n > 0 THEN mnt_sum / mnt_n END * purchases * 2 AS customer_lifetime_value
+FROM p
+"""

@@ -50,6 +50,9 @@ CASES = [
     ("customer_360", customers.customer_360_job, customers.CUSTOMER_360_SQL),
     ("rfm_quintiles", customers.rfm_quintiles_job, customers.RFM_QUINTILES_SQL),
     ("behaviour_segments", customers.behaviour_segments_job, customers.BEHAVIOUR_SEGMENTS_SQL),
+    ("segment_insights", customers.segment_insights_job, customers.SEGMENT_INSIGHTS_SQL),
+    ("audience_filter", marketing.audience_filter_job, marketing.AUDIENCE_FILTER_SQL),
+    ("customer_lifetime_value", marketing.customer_lifetime_value_job, marketing.CUSTOMER_LIFETIME_VALUE_SQL),
     ("build_daily_summary", warehouse.build_daily_summary_job, warehouse.BUILD_DAILY_SUMMARY_SQL),
     ("customers_by_city", warehouse.customers_by_city_job, warehouse.CUSTOMERS_BY_CITY_SQL),
 ]
