@@ -289,3 +289,27 @@ SELECT ID, CASE WHEN mnt_n > 0 THEN mnt_sum / mnt_n END AS avg_spend, purchases,
        CASE WHEN mnt_n > 0 THEN mnt_sum / mnt_n END * purchases * 2 AS customer_lifetime_value
 FROM p
 """
+
+
+POPULATION_SUMMARY_SQL = """
+WITH m AS (
+  SELECT Education, CASE WHEN isnan(Income) THEN NULL ELSE Income END AS Income,
+         COALESCE(MntWines, 0) + COALESCE(MntFruits, 0) + COALESCE(MntMeatProducts, 0)
+         + COALESCE(MntFishProducts, 0) + COALESCE(MntSweetProducts, 0) + COALESCE(MntGoldProds, 0) AS spend
+  FROM marketing),
+p AS (
+  SELECT Education, Income,
+         CASE WHEN Income > 75000 AND spend > 1000 THEN 'Premium' WHEN Income > 75000 THEN 'High-Income'
+              WHEN Income > 40000 THEN 'Middle-Income' ELSE 'Budget' END AS income_segment
+  FROM m),
+n AS (SELECT COUNT(*) AS total FROM p)
+SELECT 'total' AS kind, NULL::VARCHAR AS label, COUNT(*) AS customers, 100.0 AS share_pct,
+       COALESCE(SUM(Income), 0) / COUNT(*) AS avg_income
+FROM p
+UNION ALL
+SELECT 'education', Education, COUNT(*), COUNT(*) * 100.0 / MAX(n.total), NULL
+FROM p, n WHERE Education IS NOT NULL GROUP BY Education
+UNION ALL
+SELECT 'segment', income_segment, COUNT(*), COUNT(*) * 100.0 / MAX(n.total), NULL
+FROM p, n GROUP BY income_segment
+"""

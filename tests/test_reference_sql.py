@@ -52,6 +52,7 @@ CASES = [
     ("behaviour_segments", customers.behaviour_segments_job, customers.BEHAVIOUR_SEGMENTS_SQL),
     ("segment_insights", customers.segment_insights_job, customers.SEGMENT_INSIGHTS_SQL),
     ("audience_filter", marketing.audience_filter_job, marketing.AUDIENCE_FILTER_SQL),
+    ("population_summary", marketing.population_summary_job, marketing.POPULATION_SUMMARY_SQL),
     ("customer_lifetime_value", marketing.customer_lifetime_value_job, marketing.CUSTOMER_LIFETIME_VALUE_SQL),
     ("build_daily_summary", warehouse.build_daily_summary_job, warehouse.BUILD_DAILY_SUMMARY_SQL),
     ("customers_by_city", warehouse.customers_by_city_job, warehouse.CUSTOMERS_BY_CITY_SQL),
