@@ -89,8 +89,8 @@ class Words:
         return inside, hashes[inside]
 
 
-def text_slices(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Words]]:
-    """(first row, end row, words) of consecutive slices of about SLICE_BYTES; a null text has no words."""
+def text_slices(column: pa.Array, lower: bool = False, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, Words]]:
+    """(first row, end row, words) of consecutive slices of about ``size`` bytes; a null text has no words."""
     column = column.cast(pa.large_string()) if not pa.types.is_large_string(column.type) else column
     if column.null_count:
         column = column.fill_null("")
@@ -101,7 +101,7 @@ def text_slices(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, in
     data = np.frombuffer(buffers[2], np.uint8) if buffers[2] is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         end = min(end, len(column))
         yield row, end, Words(data[offsets[row]: offsets[end]], offsets[row: end + 1] - offsets[row], lower)
         row = end
