@@ -24,14 +24,16 @@ from meridian.sources import read_table
 
 NONE = 1 << 30
 LONG_WORD = 64
-SLICE_CHARS = 3_000_000
+SLICE_CHARS = 1_000_000
 SLOT_BITS = 18
 OTHER, LETTER, NUMBER, WHITE = range(4)
 
 
 def _character_kinds() -> np.ndarray:
     """Kind of every code point: letter, number, white space or other."""
-    points = "".join(map(chr, [*range(0xD800), *[32] * 0x800, *range(0xE000, 0x110000)]))
+    codes = np.arange(0x110000, dtype="<u4")
+    codes[0xD800:0xE000] = 32  # surrogates never occur
+    points = codes.tobytes().decode("utf-32-le")
     kinds = np.zeros(0x110000, np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (WHITE, r"\p{White_Space}+")):
         for run in regex.finditer(pattern, points):
