@@ -16,8 +16,12 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+# Byte tables for the texts to hash: as they are; with A-Z in lower case; and with ASCII signs as spaces, too.
+PLAIN = np.arange(256, dtype=np.uint8)
+LOWER = PLAIN.copy()
+LOWER[65:91] += 32
+LETTERS = LOWER.copy()
+LETTERS[[b for b in range(128) if not chr(b).isalnum()]] = 32
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -53,8 +57,9 @@ class Spans:
 class Words:
     """The words of consecutive documents: byte spans, 64-bit hashes and the number of each word's document."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool):
-        self.data = _LOWER[data] if lower else data
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, table: np.ndarray):
+        self.raw = data
+        self.data = data if table is PLAIN else table[data]
         self.offsets = offsets
         space = _SPACE[self.data]
         edge = np.empty(len(data) + 1, bool)
@@ -67,7 +72,8 @@ class Words:
             self.start, self.end = edges[:-1][word], edges[1:][word]
         else:
             self.start = self.end = np.zeros(0, np.int64)
-        self.hash = Spans(self.data).hash(self.start, self.end)
+        self.spans = Spans(self.data)
+        self.hash = self.spans.hash(self.start, self.end)
         # the first word of each document, and the document of each word
         self.first = np.searchsorted(self.start, offsets)
         self.counts = np.diff(self.first)
@@ -89,7 +95,7 @@ class Words:
         return inside, hashes[inside]
 
 
-def text_slices(column: pa.Array, lower: bool = False, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, Words]]:
+def text_slices(column: pa.Array, table: np.ndarray = PLAIN, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, Words]]:
     """(first row, end row, words) of consecutive slices of about ``size`` bytes; a null text has no words."""
     column = column.cast(pa.large_string()) if not pa.types.is_large_string(column.type) else column
     if column.null_count:
@@ -103,7 +109,7 @@ def text_slices(column: pa.Array, lower: bool = False, size: int = SLICE_BYTES)
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         end = min(end, len(column))
-        yield row, end, Words(data[offsets[row]: offsets[end]], offsets[row: end + 1] - offsets[row], lower)
+        yield row, end, Words(data[offsets[row]: offsets[end]], offsets[row: end + 1] - offsets[row], table)
         row = end
 
 
