@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -254,38 +255,51 @@ def vocabulary(path: str) -> BytePairs:
     return _loaded[path]
 
 
-def encode(text: Column, path: str) -> Column:
-    """Token ids of a text column as binary (little-endian unsigned 32-bit integers); a null text has none.
+def encode(documents: DataFrame, path: str, decode: bool = False) -> DataFrame:
+    """Add ``ids``, the token ids of each whole text as little-endian unsigned 32-bit integers, and if asked ``decoded``.
 
+    A null text has no ids. Bytes that aren't UTF-8 decode to U+FFFD. The new columns replace others of their names.
     ``path`` is a vocabulary file that every executor can open.
     """
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    added = ["ids", "decoded"][: 1 + decode]
+    documents = documents.select(*(F.col(f"`{c}`") for c in documents.columns if c not in added))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = vocabulary(path)
         for batch in batches:
-            texts = [x or "" for x in batch]
-            yield pd.Series([ids for some in in_slices(texts) for ids in pairs.encode(some)], dtype=object)
-    return encoded(text)
+            texts, start = [x or "" for x in batch.column("text").to_pylist()], 0
+            for some in in_slices(texts):
+                ids = pairs.encode(some)
+                new = [pa.array(ids, pa.binary()), pa.array([pairs.decode(x) for x in ids] if decode else [], pa.string())]
+                yield pa.RecordBatch.from_arrays([*batch.slice(start, len(some)).columns, *new[: len(added)]],
+                                                 [*batch.schema.names, *added])
+                start += len(some)
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema]
+    return documents.mapInArrow(encoded, ", ".join([*fields, "ids binary", "decoded string"][: len(fields) + len(added)]))
 
 
-def decode(ids: Column, path: str) -> Column:
-    """The text of a column of token ids made by ``encode``; bytes that aren't UTF-8 become U+FFFD."""
+def decode(column: Column, path: str) -> Column:
+    """The text of a column of token ids made by ``encode``."""
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pairs = vocabulary(path)
         for batch in batches:
             yield pd.Series([pairs.decode(x or b"") for x in batch], dtype=object)
-    return decoded(ids)
+    return decoded(column)
 
 
 def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def digests(documents: DataFrame, path: str) -> DataFrame:
+    """doc_id, token count and digests of the ids and of the text decoded from them."""
+    return encode(documents.select("doc_id", "text"), path, decode=True).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again: token count and digests of both."""
-    path = vocabulary_path()
-    tokens = read_table(spark, data_dir, "documents").select("doc_id", encode(F.col("text"), path).alias("ids"))
-    return tokens.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-                         F.sha2("ids", 256).alias("ids_sha256"),
-                         F.sha2(decode(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"))
+    return digests(read_table(spark, data_dir, "documents"), vocabulary_path())

@@ -35,6 +35,7 @@ NO_ID = -(1 << 63)
 FILE_CHARS = 24_000_000
 SLICE_BYTES = 4 << 20
 JOINED_WORDS = 2000
+KNOWN_WORDS = 600_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -77,21 +78,28 @@ def unpack(payload: memoryview) -> tuple[int | None, np.ndarray]:
     return doc_id, np.frombuffer(planes, np.uint8).reshape(4, count).T.copy().view("<u4").ravel()
 
 
-def encode_slices(column: pa.Array, tokenizer) -> Iterator[np.ndarray]:
-    """Token ids of each text, for a tokenizer whose words never hold white space: each distinct word is encoded once."""
-    for first, end, words in text_slices(column, size=SLICE_BYTES):
-        _, example, which = np.unique(words.hash, return_index=True, return_inverse=True)
+def encode_slices(column: pa.Array, tokenizer, known: dict[int, bytes]) -> Iterator[np.ndarray]:
+    """Token ids of each text, for a tokenizer whose words never hold white space and end before signs.
+
+    Each distinct word is encoded once; ``known`` keeps the ids by the word's hash for the texts that follow.
+    """
+    for first, end, words in text_slices(column, size=SLICE_BYTES, signs_apart=True):
+        hashes, example, which = np.unique(words.hash, return_index=True, return_inverse=True)
+        keys = hashes.tolist()
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        new = np.array([n for n, key in enumerate(keys) if key not in known], np.int64)
         raw = words.data.tobytes()
-        distinct = [raw[a:b].decode() for a, b in zip(words.start[example].tolist(), words.end[example].tolist())]
-        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        distinct = [raw[a:b].decode() for a, b in zip(words.start[example[new]].tolist(), words.end[example[new]].tolist())]
         for at in range(0, len(distinct), JOINED_WORDS):
             some = distinct[at: at + JOINED_WORDS]
             encoded = tokenizer.encode("\n".join(some), add_special_tokens=False)
+            ids = np.array(encoded.ids, np.uint32).tobytes()
             starts = np.cumsum([0, *(len(w) + 1 for w in some)])
-            owner = np.searchsorted(starts, np.array([a for a, _ in encoded.offsets], np.int64), "right") - 1
-            ids.append(np.array(encoded.ids, np.uint32))
-            counts.append(np.bincount(owner, minlength=len(some)))
-        flat, size = np.concatenate(ids), np.concatenate(counts)
+            cuts = (np.searchsorted(np.array([a for a, _ in encoded.offsets], np.int64), starts) * 4).tolist()
+            known.update((keys[n], ids[a:b]) for n, a, b in zip(new[at: at + JOINED_WORDS].tolist(), cuts, cuts[1:]))
+        own = [known[key] for key in keys]
+        flat, size = np.frombuffer(b"".join(own), np.uint32), np.array([len(x) for x in own], np.int64) // 4
         start = np.cumsum(size) - size
         lengths = size[which]
         ends = np.cumsum(lengths)
@@ -111,9 +119,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer, known = Tokenizer.from_file(tokenizer_file), {}
         for batch in batches:
-            ids = encode_slices(batch.column("text"), tokenizer)
+            ids = encode_slices(batch.column("text"), tokenizer, known)
             records = [frame(doc_id, np.append(own, np.uint32(end_id)))
                        for doc_id, own in zip(batch.column("doc_id").to_pylist(), ids)]
             yield pa.RecordBatch.from_arrays([pa.array([r[:-1] for r in records], pa.binary())], ["record"])

@@ -42,7 +42,7 @@ def _training_rows(documents: DataFrame, labels: DataFrame, most: int) -> DataFr
     """Text and label of at most ``most`` documents, picked by a hash of their ids."""
     picked = (labels.filter(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    return documents.select("doc_id", "text").join(picked, "doc_id").select("text", F.col("toxic").cast("int"))
+    return documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", F.col("toxic").cast("int"))
 
 
 def _select_features(rows: DataFrame) -> np.ndarray:

@@ -22,6 +22,9 @@ LOWER = PLAIN.copy()
 LOWER[65:91] += 32
 LETTERS = LOWER.copy()
 LETTERS[[b for b in range(128) if not chr(b).isalnum()]] = 32
+_ALNUM = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+# ASCII signs that no contraction or control token starts with
+_SIGN = np.array([chr(b) in "!\"#$%&()*+,-./:;=?@\\^`{}~" for b in range(256)])
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -57,7 +60,7 @@ class Spans:
 class Words:
     """The words of consecutive documents: byte spans, 64-bit hashes and the number of each word's document."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, table: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, table: np.ndarray, signs_apart: bool = False):
         self.raw = data
         self.data = data if table is PLAIN else table[data]
         self.offsets = offsets
@@ -65,6 +68,8 @@ class Words:
         edge = np.empty(len(data) + 1, bool)
         edge[0] = edge[-1] = True
         edge[1:-1] = space[1:] != space[:-1]
+        if signs_apart:
+            edge[1:-1] |= _ALNUM[self.data[:-1]] & _SIGN[self.data[1:]]
         edge[offsets] = True
         edges = np.flatnonzero(edge)
         if len(data):
@@ -95,8 +100,12 @@ class Words:
         return inside, hashes[inside]
 
 
-def text_slices(column: pa.Array, table: np.ndarray = PLAIN, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, Words]]:
-    """(first row, end row, words) of consecutive slices of about ``size`` bytes; a null text has no words."""
+def text_slices(column: pa.Array, table: np.ndarray = PLAIN, size: int = SLICE_BYTES,
+                signs_apart: bool = False) -> Iterator[tuple[int, int, Words]]:
+    """(first row, end row, words) of consecutive slices of about ``size`` bytes; a null text has no words.
+
+    With ``signs_apart`` a sign after an ASCII letter or digit starts another word.
+    """
     column = column.cast(pa.large_string()) if not pa.types.is_large_string(column.type) else column
     if column.null_count:
         column = column.fill_null("")
@@ -109,7 +118,7 @@ def text_slices(column: pa.Array, table: np.ndarray = PLAIN, size: int = SLICE_B
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         end = min(end, len(column))
-        yield row, end, Words(data[offsets[row]: offsets[end]], offsets[row: end + 1] - offsets[row], table)
+        yield row, end, Words(data[offsets[row]: offsets[end]], offsets[row: end + 1] - offsets[row], table, signs_apart)
         row = end
 
 
