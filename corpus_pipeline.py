@@ -1,3 +1,59 @@
-"""The corpus pipeline: stages that turn raw documents into encoded training text."""
+"""The corpus pipeline: stages that turn raw documents into encoded training text.
 
-STAGES = []
+Each stage gets all documents that the one before it kept and returns those that it keeps, with the same columns. Its
+result is written to shared storage before the next stage reads it. The last stage returns token ids.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meridian.llm import bpe, decontamination, repeats, similar, toxicity
+from meridian.llm.graphs import saved
+from meridian.session import new_workspace
+from meridian.sources import read_table
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents scored below 0.3 by a model learnt from the labels, held-out documents aside."""
+    labels = read_table(spark, sf_dir, "labels").filter(~toxicity.held_out_rows())
+    scored = toxicity.score(docs, toxicity.fit(docs, labels))
+    return scored.filter("toxicity < 0.3").select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of each group of similar documents the one with the smallest id."""
+    groups = similar.similar_documents(docs)
+    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without passages that occurred earlier; those of which nothing stays are dropped."""
+    left = repeats.remove_spans(docs, repeats.repeated_spans(docs))
+    text = left.filter("n_removed = 0 or n_removed < n_words")
+    length = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
+    return text.withColumns(length).select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    leaks = decontamination.find_items(docs, read_table(spark, sf_dir, "benchmark"))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+
+
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of every text, with digests of the ids and of the text decoded from them."""
+    return bpe.digests(docs, bpe.vocabulary_path())
+
+
+STAGES = [("toxicity", drop_toxic), ("similar documents", keep_one_of_similar), ("repeated passages", cut_repeats),
+          ("benchmark leaks", drop_benchmark_leaks), ("token ids", encode)]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents table, each on the written result of the one before."""
+    docs, folder = read_table(spark, sf_dir, "documents"), new_workspace(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES):
+        docs = saved(stage(spark, docs, sf_dir), f"{folder}/{number}")
+    return docs
