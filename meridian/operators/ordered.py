@@ -153,13 +153,14 @@ def ntile_of(position: Column, total: Column, buckets: int) -> Column:
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> list[float | None]:
     """Quantiles with linear interpolation between order statistics (numpy's default method).
 
-    Only the order statistics the interpolation needs (at most two per probability) reach the
-    driver; the ranking itself runs distributed.
+    Rows are counted per distinct value before they are ordered, so a value that many rows share costs no
+    more than any other. Only the order statistics the interpolation needs (at most two per probability)
+    reach the driver.
     """
     vals = df.select(F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = with_row_number(vals, [F.col("_v").asc()], name="_q_rn")
-    n = ranked.count()  # reads the ranking's checkpoint, not `df` again
-    if n == 0:
+    ranked = with_row_number(vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_n")), [F.col("_v").asc()], name="_q_rn")
+    n = ranked.agg(F.sum("_n")).first()[0]  # reads the ranking's checkpoint, not `df` again
+    if not n:
         return [None for _ in probs]
     wanted = set()
     plan = []
@@ -169,7 +170,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> list[f
         hi = min(lo + 1, n - 1)
         plan.append((lo, hi, h - lo))
         wanted.update({lo + 1, hi + 1})
-    got = {r["_q_rn"]: r["_v"] for r in ranked.filter(F.col("_q_rn").isin(sorted(wanted))).collect()}
+    counted = running(ranked, "_q_rn", [], "_n", "sum", "_less", include_current=False)
+    before = F.coalesce("_less", F.lit(0))
+    places = F.filter(F.lit(sorted(wanted)), lambda k: (k > before) & (k <= before + F.col("_n")))
+    got = {k: r["_v"] for r in counted.select("_v", places.alias("_k")).filter(F.size("_k") > 0).collect() for k in r["_k"]}
     out = []
     for lo, hi, t in plan:
         a, b = got[lo + 1], got[hi + 1]

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.exprs import safe_div
-from meridian.operators.joins import broadcast_if_small
 from meridian.plans.warehouse import STAR_CTES, Star
 
 AS_OF = dt.date(2025, 1, 1)
@@ -31,7 +30,7 @@ def _net_mean(name: str = "avg_line_net"):
 
 def fact_with_dates(star: Star) -> DataFrame:
     """Fact rows inner-joined to the date dimension (unknown dates drop out)."""
-    dates = broadcast_if_small(star.dim_date)
+    dates = star.dim_date
     return star.fact.join(dates, "date_key", "inner")
 
 
@@ -46,8 +45,8 @@ def monthly_sales_trend(star: Star) -> DataFrame:
 
 def product_ranking(star: Star) -> DataFrame:
     """Per (product name, top category, brand): Σ quantity, Σ net, distinct customers; no limit."""
-    prods = broadcast_if_small(star.dim_product.select("product_id", "product_name", "category_l1",
-                                                       "brand"))
+    prods = star.dim_product.select("product_id", "product_name", "category_l1",
+                                                       "brand")
     return star.fact.join(prods, "product_id").groupBy("product_name", "category_l1", "brand").agg(
         F.sum(F.col("quantity_sold").cast("long")).alias("total_quantity"),
         _net_sum(),
@@ -56,8 +55,8 @@ def product_ranking(star: Star) -> DataFrame:
 
 def store_performance(star: Star) -> DataFrame:
     """Per store: Σ net, distinct transactions and customers, mean net, net per square foot."""
-    stores = broadcast_if_small(star.dim_store.select("store_id", "store_name", "city", "state",
-                                                      "size_sqft"))
+    stores = star.dim_store.select("store_id", "store_name", "city", "state",
+                                                      "size_sqft")
     agg = star.fact.join(stores, "store_id").groupBy("store_name", "city", "state", "size_sqft").agg(
         _net_sum(),
         F.count_distinct("transaction_id").alias("transactions"),
@@ -82,7 +81,7 @@ def segment_analysis(star: Star) -> DataFrame:
 def daily_sales(star: Star) -> DataFrame:
     """Per day: sums of the per-store summary rows (a customer in two stores counts twice) and
     the unweighted mean of their per-line means."""
-    dates = broadcast_if_small(star.dim_date.select("date_key", "date_actual"))
+    dates = star.dim_date.select("date_key", "date_actual")
     return star.daily_summary.join(dates, "date_key").groupBy("date_actual").agg(
         F.sum("total_transactions").alias("transactions"),
         F.sum("total_line_items").alias("line_items"),
@@ -93,7 +92,7 @@ def daily_sales(star: Star) -> DataFrame:
 
 def category_sales(star: Star) -> DataFrame:
     """Per top-level category: distinct products, Σ net, Σ quantity, mean fact unit price."""
-    prods = broadcast_if_small(star.dim_product.select("product_id", "category_l1"))
+    prods = star.dim_product.select("product_id", "category_l1")
     return star.fact.join(prods, "product_id").groupBy("category_l1").agg(
         F.count_distinct("product_id").alias("products"), _net_sum(),
         F.sum(F.col("quantity_sold").cast("long")).alias("total_quantity"),
@@ -172,7 +171,7 @@ def product_growth(star: Star) -> DataFrame:
     The window is partitioned by product name over a monthly aggregate, so each partition holds
     at most one row per month.
     """
-    prods = broadcast_if_small(star.dim_product.select("product_id", "product_name"))
+    prods = star.dim_product.select("product_id", "product_name")
     monthly = (fact_with_dates(star).join(prods, "product_id")
                .withColumn("month", F.trunc("date_actual", "month"))
                .groupBy("product_name", "month").agg(
@@ -197,7 +196,7 @@ def store_efficiency(star: Star) -> DataFrame:
     """Per store: revenue per square foot and per trading day, customers per day, three RANKs
     (ties share and leave gaps) and a tier from the revenue rank. The ranks run over one row per
     store."""
-    stores = broadcast_if_small(star.dim_store.select("store_id", "size_sqft"))
+    stores = star.dim_store.select("store_id", "size_sqft")
     per = fact_with_dates(star).join(stores, "store_id").groupBy("store_id", "size_sqft").agg(
         F.sum("net_amount").cast("decimal(22,2)").alias("revenue"),
         F.count_distinct("date_actual").alias("trading_days"),

@@ -29,8 +29,9 @@ def parse_number(c: str | Column) -> Column:
     return F.when(cleaned != "", cleaned.try_cast("double"))
 
 
-def product_documents(raw: DataFrame) -> DataFrame:
-    """Nested product documents, with `review_id` kept for ordering ties."""
+def describe_products(raw: DataFrame) -> DataFrame:
+    """Nested product documents without numbers, for reports that don't return `doc_id`; `review_id` is
+    kept for ordering ties."""
     actual = F.bround(F.coalesce(parse_number("actual_price"), F.lit(0.0)), 2)
     disc_text = F.col("discounted_price")
     discounted = F.bround(F.when(disc_text.isNull() | (disc_text == ""), actual)
@@ -49,7 +50,7 @@ def product_documents(raw: DataFrame) -> DataFrame:
     original = F.map_filter(
         F.create_map(*[x for c in RAW_COLUMNS for x in (F.lit(c), F.col(c))]),
         lambda k, v: v.isNotNull() & (strip_ws(v) != ""))
-    docs = raw.select(
+    return raw.select(
         "product_id", "product_name", category.alias("category"), description.alias("description"),
         F.struct(actual.alias("actual_price"), discounted.alias("discounted_price"),
                  amount.alias("discount_amount"), pct.alias("discount_percentage"),
@@ -59,6 +60,11 @@ def product_documents(raw: DataFrame) -> DataFrame:
         F.struct((actual >= 100).alias("premium"), (rating >= 4).alias("highly_rated"),
                  (total >= 50).alias("popular"), (amount > 0).alias("on_sale")).alias("analytics"),
         original.alias("original_data"), "review_id")
+
+
+def product_documents(raw: DataFrame) -> DataFrame:
+    """Nested product documents, numbered in product order."""
+    docs = describe_products(raw)
     numbered = with_row_number(docs, [F.col("product_id").asc(), F.col("review_id").asc_nulls_first(),
                                       F.col("product_name").asc()], name="_doc_rn")
     return numbered.select(F.format_string("PROD_%06d", F.col("_doc_rn")).alias("doc_id"),
@@ -218,7 +224,7 @@ def catalogue_import(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_documents(read_table(spark, data_dir, "catalog_raw"))
+    return describe_products(read_table(spark, data_dir, "catalog_raw"))
 
 
 # Jobs over the catalog_raw table in `data_dir`.

@@ -8,6 +8,7 @@ order statistics each edge needs reaches the driver; the ranking itself is distr
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from decimal import Decimal
 
@@ -15,12 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.exprs import SIGNED_NUMBER_TEXT, safe_div
-from meridian.operators.joins import broadcast_if_small
 from meridian.operators.ordered import checkpointed, exact_quantiles, with_row_number
 from meridian.operators.upsert import upsert
-from meridian.plans.warehouse import STAR_CTES, UNKNOWN_DATE_KEY, Star, build_dim_product
+from meridian.plans.warehouse import STAR_CTES, UNKNOWN_DATE_KEY, Star, Warehouse, build_dim_product
 from meridian.sources.tables import read_table
 
+log = logging.getLogger(__name__)
 AS_OF = dt.date(2025, 1, 1)
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
 
@@ -224,7 +225,7 @@ def referential_integrity(relations: list[tuple[str, DataFrame, str, DataFrame,
 def product_performance(transactions: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Per (product, full category) with a known category: Σ quantity, Σ and mean amount,
     distinct customers, revenue per customer."""
-    cats = broadcast_if_small(dim_product.select("product_id", "category"))
+    cats = dim_product.select("product_id", "category")
     j = transactions.join(cats, "product_id", "left").filter(F.col("category").isNotNull())
     per = j.groupBy("product_id", "category").agg(
         F.sum("quantity").cast("long").alias("total_quantity"),
@@ -248,7 +249,8 @@ def daily_platform_run(spark: SparkSession, stg_sales: DataFrame, stg_products:
     """Standardise sources, gate on quality, build customer value and segments, upsert them into
     the warehouse table under `root` (only when the gate passes) and log the metrics.
 
-    Returns this run's processed customer rows and whether the gate passed.
+    Returns this run's processed customer rows and whether the gate passed. A run whose gate fails is logged as
+    an error and recorded as FAILED under `root`/reports/runs.
     """
     root = root.rstrip("/")
     run = uuid.uuid4().hex
@@ -269,21 +271,17 @@ def daily_platform_run(spark: SparkSession, stg_sales: DataFrame, stg_products:
 
     if passed:
         stamp = F.lit(dt.datetime.combine(as_of, dt.time()))
-        current = f"{root}/warehouse/customers"
-        try:
-            old = spark.read.parquet(current)
-        except Exception:  # first run: nothing to merge with
-            old = None
-        if old is None:
-            merged = processed.select("*", stamp.alias("created_at"), stamp.alias("updated_at"))
-        else:
-            merged = upsert(old, processed, ["customer_id"], stamp)
-        version = f"{root}/warehouse/customers_v/{run}"
-        merged.write.mode("errorifexists").parquet(version)
-        spark.read.parquet(version).write.mode("overwrite").parquet(current)
-        c360 = processed
-        insights = segment_insights(processed, c360)
+        warehouse = Warehouse(spark, f"{root}/warehouse")
+        old = warehouse.read("customers")
+        warehouse.publish("customers", upsert(old, processed, ["customer_id"], stamp) if old is not None else
+                          processed.select("*", stamp.alias("created_at"), stamp.alias("updated_at")))
+        insights = segment_insights(processed.select("customer_id", "segment"), processed.drop("segment"))
         insights.coalesce(1).write.mode("overwrite").json(f"{root}/reports/insights")
+    else:
+        failed = ", ".join(r["source"] for r in gate_rows if not r["passed"])
+        log.error("Quality gate failed for %s; the warehouse keeps its customers", failed)
+    outcome = spark.createDataFrame([(run, as_of, "SUCCESS" if passed else "FAILED")], "run_id string, run_date date, status string")
+    outcome.coalesce(1).write.mode("append").json(f"{root}/reports/runs")
     return processed, passed
 
 

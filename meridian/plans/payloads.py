@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meridian.operators.joins import broadcast_if_small
 from meridian.operators.upsert import replace_by_key
-from meridian.plans.telemetry import api_alerts, api_health
+from meridian.plans.telemetry import (api_alerts, api_health, apply_retention, failure_streaks, health_alerts,
+                                      resolve_old_alerts)
+from meridian.plans.warehouse import Warehouse
 from meridian.sources.tables import read_table
 
 # Alternative names tried in order when a country's demographics are missing.
@@ -132,7 +133,7 @@ def enrich_with_fallback(payloads: DataFrame) -> DataFrame:
     names = keys.select("request_key", F.lit(0).alias("_try"), F.col("request_key").alias("_name"),
                         F.lit(None).cast("string").alias("_alias"))
     aliases = spark.createDataFrame(alias_rows, "request_key string, _try int, _name string, _alias string")
-    names = names.unionByName(keys.join(broadcast_if_small(aliases), "request_key"))
+    names = names.unionByName(keys.join(aliases, "request_key"))
     demo_hits = names.join(demo_rows, "_name").select(
         "request_key", "_try", "_alias", "population", "fetched_at")
     demo = demo_hits.groupBy("request_key").agg(F.min_by(F.struct(
@@ -217,34 +218,34 @@ def ops_snapshot(snapshot: DataFrame, calls: DataFrame, as_of: dt.datetime = dt.
         alerts.agg(F.count(F.lit(1))).scalar().alias("alerts_24h"))
 
 
-def source_refresh_cycle(spark: SparkSession, payloads: DataFrame, calls: DataFrame, root: str,
-                         as_of: dt.datetime = dt.datetime(2024, 7, 1), retention_days: int = 30) -> DataFrame:
-    """Append call metrics, upsert the country snapshot by country (a country in this cycle
-    replaces its old row whole), append health alerts, apply retention, and write the operations
-    snapshot as JSON. Returns the snapshot after the cycle."""
-    import uuid
+def refresh_snapshot(warehouse: Warehouse, snapshot: DataFrame) -> DataFrame:
+    """Upsert into the stored snapshot by country: a country in `snapshot` replaces its old row whole."""
+    old = warehouse.read("country_snapshot")
+    return warehouse.publish("country_snapshot", snapshot if old is None else replace_by_key(old, snapshot, ["country"]))
+
 
-    from meridian.plans.telemetry import apply_retention, failure_streaks, health_alerts
+def write_ops_report(snapshot: DataFrame, folder: str) -> DataFrame:
+    """Write the one-row operations snapshot as JSON and return it as written."""
+    snapshot.coalesce(1).write.mode("overwrite").json(folder)
+    return snapshot.sparkSession.read.schema(snapshot.schema).json(folder)
 
+
+def source_refresh_cycle(spark: SparkSession, payloads: DataFrame, calls: DataFrame, root: str,
+                         as_of: dt.datetime = dt.datetime(2024, 7, 1), retention_days: int = 30) -> DataFrame:
+    """Add call metrics, upsert the country snapshot, add health alerts, drop metrics and resolve alerts older
+    than the retention period, and write the operations snapshot as JSON. Returns the snapshot after the cycle."""
     root = root.rstrip("/")
-    calls.write.mode("append").parquet(f"{root}/api_metrics")
-    snapshot = country_snapshot(enrich_with_fallback(payloads))
-    current = f"{root}/country_snapshot/current"
-    try:
-        old = spark.read.parquet(current)
-    except Exception:  # first cycle: nothing to merge with
-        old = None
-    merged = snapshot if old is None else replace_by_key(old, snapshot, ["country"])
-    version = f"{root}/country_snapshot/v={uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(version)
-    result = spark.read.parquet(version)
-    result.write.mode("overwrite").parquet(current)
-    metrics = spark.read.parquet(f"{root}/api_metrics")
-    health_alerts(api_health(metrics, as_of), failure_streaks(metrics), metrics, as_of) \
-        .withColumn("raised_at", F.lit(as_of)).write.mode("append").parquet(f"{root}/health_alerts")
-    apply_retention(metrics, as_of, retention_days).write.mode("errorifexists") \
-        .parquet(f"{root}/api_metrics_v/{uuid.uuid4().hex}")
-    ops_snapshot(result, metrics, as_of).coalesce(1).write.mode("overwrite").json(f"{root}/reports/ops_snapshot")
+    warehouse = Warehouse(spark, root)
+    result = refresh_snapshot(warehouse, country_snapshot(enrich_with_fallback(payloads)))
+    old_metrics, old_alerts = warehouse.read("api_metrics"), warehouse.read("health_alerts")
+    metrics = warehouse.publish("api_metrics", apply_retention(
+        calls if old_metrics is None else old_metrics.unionByName(calls), as_of, retention_days))
+    alerts = health_alerts(api_health(metrics, as_of), failure_streaks(metrics), metrics, as_of) \
+        .withColumn("raised_at", F.lit(as_of))
+    if old_alerts is not None:
+        alerts = old_alerts.drop("resolved").unionByName(alerts)
+    warehouse.publish("health_alerts", resolve_old_alerts(alerts, as_of, retention_days, "raised_at"))
+    write_ops_report(ops_snapshot(result, metrics, as_of), f"{root}/reports/ops_snapshot")
     return result
 
 
@@ -270,10 +271,8 @@ def enrich_with_fallback_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from meridian.session import new_workspace
 
-    snap = country_snapshot(enrich_with_fallback(_payloads(spark, data_dir)))
-    path = f"{new_workspace(spark, 'snapshot')}/country_snapshot"
-    snap.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return refresh_snapshot(Warehouse(spark, new_workspace(spark, "snapshot")),
+                            country_snapshot(enrich_with_fallback(_payloads(spark, data_dir))))
 
 
 def latest_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,8 +280,11 @@ def latest_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ops_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meridian.session import new_workspace
+
     snap = country_snapshot(enrich_with_fallback(_payloads(spark, data_dir)))
-    return ops_snapshot(snap, read_table(spark, data_dir, "api_calls"))
+    return write_ops_report(ops_snapshot(snap, read_table(spark, data_dir, "api_calls")),
+                            f"{new_workspace(spark, 'operations')}/ops_snapshot")
 
 
 def source_refresh_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,7 +174,7 @@ def format_patterns(titles: DataFrame) -> DataFrame:
 
 def _share(cond: Column, col: str) -> Column:
     """Share of non-NULL values of `col` meeting `cond` (value rules ignore NULLs)."""
-    return F.count_if(F.col(col).isNotNull() & F.coalesce(cond, F.lit(False))) / F.count(col)
+    return F.try_divide(F.count_if(F.col(col).isNotNull() & F.coalesce(cond, F.lit(False))), F.count(col))
 
 
 def validate_suite(titles: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -188,13 +188,13 @@ def validate_suite(titles: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
         ("expect_table_row_count_to_be_between", None, n.cast("double"), (1000, 50000)),
         ("expect_table_columns_to_match_ordered_list", None, F.lit(columns_ok), (1, 1)),
         ("expect_column_values_to_be_unique", "show_id", None, 1.0),
-        ("expect_column_values_to_not_be_null", "show_id", F.count("show_id") / n, 1.0),
-        ("expect_column_values_to_not_be_null", "title", F.count("title") / n, 1.0),
-        ("expect_column_values_to_not_be_null", "type", F.count("type") / n, 1.0),
-        ("expect_column_values_to_not_be_null", "director", F.count("director") / n, 0.7),
-        ("expect_column_values_to_not_be_null", "cast", F.count("cast") / n, 0.8),
-        ("expect_column_values_to_not_be_null", "release_year", F.count("release_year") / n, 0.99),
-        ("expect_column_values_to_not_be_null", "duration", F.count("duration") / n, 0.95),
+        ("expect_column_values_to_not_be_null", "show_id", F.try_divide(F.count("show_id"), n), 1.0),
+        ("expect_column_values_to_not_be_null", "title", F.try_divide(F.count("title"), n), 1.0),
+        ("expect_column_values_to_not_be_null", "type", F.try_divide(F.count("type"), n), 1.0),
+        ("expect_column_values_to_not_be_null", "director", F.try_divide(F.count("director"), n), 0.7),
+        ("expect_column_values_to_not_be_null", "cast", F.try_divide(F.count("cast"), n), 0.8),
+        ("expect_column_values_to_not_be_null", "release_year", F.try_divide(F.count("release_year"), n), 0.99),
+        ("expect_column_values_to_not_be_null", "duration", F.try_divide(F.count("duration"), n), 0.95),
         ("expect_column_values_to_be_in_set", "type", _share(F.col("type").isin(*VALID_TYPES), "type"), 1.0),
         ("expect_column_values_to_be_between", "release_year",
          _share(F.col("release_year").between(1900, y), "release_year"), 1.0),
@@ -213,7 +213,7 @@ def validate_suite(titles: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
             aggs.append(obs.cast("double").alias(f"o{i}"))
     wide = titles.agg(*aggs)
     uniq = titles.filter(F.col("show_id").isNotNull()).groupBy("show_id").count().agg(
-        (F.count_if(F.col("count") == 1) / F.sum("count")).alias("u"))
+        F.try_divide(F.count_if(F.col("count") == 1), F.sum("count")).alias("u"))
     wide = wide.withColumn("o2", uniq.select(F.col("u").cast("double")).scalar())
     rows = []
     for i, (rule, col, _, bound) in enumerate(rules):
@@ -230,7 +230,7 @@ def validate_suite(titles: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
 
 def completeness_score(titles: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
-    pct = {c: F.count(F.col(f"`{c}`")) / n * 100 for c in COMPLETENESS_WEIGHTS}
+    pct = {c: F.try_divide(F.count(F.col(f"`{c}`")), n) * 100 for c in COMPLETENESS_WEIGHTS}
     total_w = sum(COMPLETENESS_WEIGHTS.values())
     score = sum((pct[c] * w for c, w in COMPLETENESS_WEIGHTS.items()), F.lit(0.0)) / total_w
     unweighted = sum((pct[c] for c in COMPLETENESS_WEIGHTS), F.lit(0.0)) / len(COMPLETENESS_WEIGHTS)
@@ -242,7 +242,7 @@ def validity_score(titles: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     n = F.count(F.lit(1))
 
     def pct(cond):
-        return F.count_if(F.coalesce(cond, F.lit(False))) / n * 100
+        return F.try_divide(F.count_if(F.coalesce(cond, F.lit(False))), n) * 100
 
     out = titles.agg(
         pct(F.col("type").isin(*VALID_TYPES)).alias("type_pct"),
@@ -256,9 +256,9 @@ def validity_score(titles: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
 def uniqueness_score(titles: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     out = titles.agg(
-        (F.count_distinct("show_id") / n * 100).alias("id_pct"),
-        (F.count_distinct(F.struct("title", "release_year", "type")) / n * 100).alias("combo_pct"),
-        (F.count_distinct("title") / n * 100).alias("title_pct"))
+        (F.try_divide(F.count_distinct("show_id"), n) * 100).alias("id_pct"),
+        (F.try_divide(F.count_distinct(F.struct("title", "release_year", "type")), n) * 100).alias("combo_pct"),
+        (F.try_divide(F.count_distinct("title"), n) * 100).alias("title_pct"))
     score = 0.5 * F.col("id_pct") + 0.3 * F.col("combo_pct") + 0.2 * F.col("title_pct")
     return out.withColumn("score", score).withColumn("passed", F.col("score") >= PASS_MARKS["uniqueness"])
 
@@ -325,7 +325,7 @@ def clean_titles(titles: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     return titles.select(
         "show_id", "type", title_case(strip_ws("title")).alias("title_cleaned"),
         country_clean.alias("country_cleaned"), year.cast("int").alias("release_year_validated"),
-        F.greatest(F.lit(0), F.lit(y) - year).cast("int").alias("content_age"),
+        F.when(year.isNotNull(), F.greatest(F.lit(0), F.lit(y) - year)).cast("int").alias("content_age"),
         duration.cast("int").alias("duration_minutes"))
 
 
@@ -335,9 +335,9 @@ def business_rule_rates(clean: DataFrame) -> DataFrame:
     movie_rate = F.when(movies == 0, F.lit(0.0)).otherwise(
         F.count_if((F.col("type") == "Movie") & F.col("duration_minutes").isNotNull()) / movies * 100)
     wide = clean.agg(movie_rate.alias("m"),
-                     (F.count("release_year_validated") / n * 100).alias("y"),
-                     (F.count("title_cleaned") / n * 100).alias("t"),
-                     (F.count_distinct("show_id") / n * 100).alias("u"),
+                     (F.try_divide(F.count("release_year_validated"), n) * 100).alias("y"),
+                     (F.try_divide(F.count("title_cleaned"), n) * 100).alias("t"),
+                     (F.try_divide(F.count_distinct("show_id"), n) * 100).alias("u"),
                      movies.alias("_movies"))
     rows = [
         {"rule": F.lit("movies_duration"), "pass_rate": F.col("m").cast("double"), "threshold": F.lit(80.0),
@@ -356,9 +356,9 @@ def cleaned_titles_score(clean: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     out = clean.agg(
         ((F.count("show_id") + F.count("title_cleaned") + F.count("type")) / (3 * n)).alias("completeness"),
-        ((F.count("release_year_validated") / n + F.count_if(F.col("show_id").rlike(r"^s\d+\z")) / n) / 2)
+        (F.try_divide(F.count("release_year_validated") + F.count_if(F.col("show_id").rlike(r"^s\d+\z")), n) / 2)
         .alias("validity"),
-        (F.count_distinct("show_id") / n).alias("uniqueness"))
+        F.try_divide(F.count_distinct("show_id"), n).alias("uniqueness"))
     return out.withColumn("score", (F.col("completeness") + F.col("validity") + F.col("uniqueness")) / 3 * 100)
 
 

@@ -163,10 +163,10 @@ def health_alerts(health: DataFrame, streaks: DataFrame, calls: DataFrame,
         "api_name", F.when(F.col("status") == "unhealthy", "error").otherwise("warning").alias("level"),
         F.col("status").alias("reason"))
     opened = streaks.filter(F.col("opened_at") <= F.lit(as_of)).select("api_name", "opened_at")
-    ok = calls.filter(F.col("success") & (F.col("called_at") < F.lit(as_of))) \
-        .select(F.col("api_name").alias("_api"), F.col("called_at").alias("_ok_at"))
-    closed = opened.join(ok, (opened.api_name == ok._api) & (ok._ok_at > opened.opened_at), "left_semi")
-    still = opened.join(closed, ["api_name", "opened_at"], "left_anti")
+    latest = calls.filter(F.col("success") & (F.col("called_at") < F.lit(as_of))) \
+        .groupBy("api_name").agg(F.max("called_at").alias("_ok_at"))
+    still = opened.join(latest, "api_name", "left").filter(
+        F.col("_ok_at").isNull() | (F.col("_ok_at") <= F.col("opened_at")))
     breaker = still.select("api_name").distinct().select(
         "api_name", F.lit("error").alias("level"), F.lit("breaker_open").alias("reason"))
     return by_status.unionByName(breaker)
@@ -177,9 +177,10 @@ def apply_retention(calls: DataFrame, as_of: dt.datetime, days: int = 30) -> Dat
     return calls.filter(F.col("called_at") >= F.lit(cutoff))
 
 
-def resolve_old_alerts(alerts: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:
+def resolve_old_alerts(alerts: DataFrame, as_of: dt.datetime, days: int = 30, at: str = "called_at") -> DataFrame:
+    """Mark alerts from before the retention period as resolved; `at` names their time."""
     cutoff = as_of - dt.timedelta(days=days)
-    return alerts.withColumn("resolved", F.col("called_at") < F.lit(cutoff))
+    return alerts.withColumn("resolved", F.col(at) < F.lit(cutoff))
 
 
 def api_latency_percentiles(calls: DataFrame, accuracy: int = 10000) -> DataFrame:

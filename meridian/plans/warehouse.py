@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 
 from meridian.functions.exprs import (DECIMAL_TEXT, INT_TEXT, ISO_DATE_TEXT, guarded_decimal,
                                       guarded_int, guarded_iso_date)
-from meridian.operators.joins import broadcast_if_small
 from meridian.operators.upsert import next_keys
-from meridian.sources.tables import read_table
+from meridian.sources.tables import read_if_there, read_table
 
 STAGING_COLUMNS = {
     "stg_sales": ["transaction_id", "transaction_date", "customer_id", "product_id", "store_id",
@@ -142,11 +141,9 @@ def build_dim_store(stg_stores: DataFrame) -> DataFrame:
     )
 
 
-def _lookup(fact: DataFrame, ids: DataFrame, col: str, small: bool) -> DataFrame:
+def _lookup(fact: DataFrame, ids: DataFrame, col: str) -> DataFrame:
     """Keep the staged id where the dimension has it, else NULL (the unknown member)."""
     hits = ids.select(F.col(col).alias(f"_{col}_hit")).distinct()
-    if small:
-        hits = broadcast_if_small(hits)
     joined = fact.join(hits, fact[col] == hits[f"_{col}_hit"], "left")
     return joined.withColumn(col, F.col(f"_{col}_hit")).drop(f"_{col}_hit")
 
@@ -166,7 +163,8 @@ def sales_measures(stg_sales: DataFrame) -> DataFrame:
     text = F.col("transaction_date")
     in_calendar = (text.rlike(ISO_DATE_TEXT) & text.between(CALENDAR_START, CALENDAR_END)
                    & F.try_to_date(text, "yyyy-MM-dd").isNotNull())
-    gross = (qty.cast("decimal(12,2)") * price).cast("decimal(12,2)")
+    # NULL beyond the column's range; such a line then counts as one without a usable price
+    gross = (qty.cast("decimal(12,2)") * price).try_cast("decimal(12,2)")
     return stg_sales.filter(F.col("transaction_id").isNotNull()).select(
         "*",
         F.when(in_calendar, F.translate(text, "-", "").cast("int"))
@@ -175,7 +173,7 @@ def sales_measures(stg_sales: DataFrame) -> DataFrame:
         F.coalesce(F.when(p_ok, price), F.lit(0)).cast("decimal(10,2)").alias("unit_price_d"),
         F.coalesce(F.when(d_ok, disc), F.lit(0)).cast("decimal(10,2)").alias("discount_amount"),
         F.coalesce(F.when(q_ok & p_ok, gross), F.lit(0)).cast("decimal(12,2)").alias("gross_amount"),
-        F.coalesce(F.when(q_ok & p_ok & d_ok, (gross - disc).cast("decimal(12,2)")), F.lit(0))
+        F.coalesce(F.when(q_ok & p_ok & d_ok, (gross - disc).try_cast("decimal(12,2)")), F.lit(0))
         .cast("decimal(12,2)").alias("net_amount"),
         (q_ok & p_ok).alias("_priced"),
     )
@@ -190,9 +188,9 @@ def build_fact_sales(stg_sales: DataFrame, dim_customer: DataFrame, dim_product:
                      dim_store: DataFrame, keep_load_time: bool = False) -> DataFrame:
     """Line-level sales fact at (transaction, line) grain; repeated staging rows stay."""
     m = sales_measures(stg_sales)
-    m = _lookup(m, dim_customer.filter(F.col("customer_id").isNotNull()), "customer_id", small=False)
-    m = _lookup(m, dim_product, "product_id", small=True)
-    m = _lookup(m, dim_store, "store_id", small=True)
+    m = _lookup(m, dim_customer.filter(F.col("customer_id").isNotNull()), "customer_id")
+    m = _lookup(m, dim_product, "product_id")
+    m = _lookup(m, dim_store, "store_id")
     line = Window.partitionBy("transaction_id").orderBy(
         "load_timestamp", "file_name", "transaction_date", "customer_id", "product_id",
         "store_id", "quantity", "unit_price", "discount", "payment_method", "promotion_code")
@@ -303,10 +301,7 @@ class Warehouse:
         self.manifest_path = f"{self.root}/_manifest"
 
     def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.manifest_path)
-        except Exception:  # no table published yet
-            return None
+        return read_if_there(self.spark, self.manifest_path)
 
     def current_path(self, name: str) -> str | None:
         m = self._manifest()
@@ -326,7 +321,8 @@ class Warehouse:
         path = f"{self.root}/{name}/v={version}"
         writer_df = df
         if partition_by:
-            writer_df = writer_df.repartition(*partition_by)
+            # by range, so that one large partition is written by several tasks
+            writer_df = writer_df.repartitionByRange(*partition_by, *(sort_within or []))
         if sort_within:
             writer_df = writer_df.sortWithinPartitions(*(partition_by or []), *sort_within)
         w = writer_df.write.mode("errorifexists")
@@ -426,12 +422,11 @@ def constraint_violations(star: Star) -> DataFrame:
     """Rows of the loaded star breaking NOT NULL, UNIQUE and foreign-key rules, counted before
     unknown-member mapping."""
     m = sales_measures(star.stg_sales)
-    raw = star.stg_sales
     cust = star.stg_customers.filter(F.col("customer_id").isNotNull())
     prod = star.stg_products.filter(F.col("product_id").isNotNull())
     store = star.stg_stores.filter(F.col("store_id").isNotNull())
 
-    not_null = raw.agg(F.count_if(F.col("transaction_id").isNull()).alias("v")) \
+    not_null = m.agg(F.count_if(F.col("transaction_id").isNull()).alias("v")) \
         .select(F.lit("fact_sales").alias("table_name"), F.lit("transaction_id").alias("column_name"),
                 F.lit("not_null").alias("rule"), F.col("v").alias("violations"))
     # Dimensions hold one row per id after the first-load rule, so duplicates are zero by
@@ -448,13 +443,11 @@ def constraint_violations(star: Star) -> DataFrame:
     fks = []
     for c, parent in (("customer_id", cust), ("product_id", prod), ("store_id", store)):
         hits = parent.select(F.col(c).alias("_p")).distinct()
-        if c != "customer_id":
-            hits = broadcast_if_small(hits)
         j = m.filter(F.col(c).isNotNull()).join(hits, F.col(c) == F.col("_p"), "left_anti")
         fks.append(j.agg(F.count(F.lit(1)).alias("v")).select(
             F.lit("fact_sales").alias("table_name"), F.lit(c).alias("column_name"),
             F.lit("foreign_key").alias("rule"), F.col("v").alias("violations")))
-    dates = broadcast_if_small(star.dim_date.select("date_key"))
+    dates = star.dim_date.select("date_key")
     fk_date = (m.join(dates, "date_key", "left_anti").agg(F.count(F.lit(1)).alias("v"))
                .select(F.lit("fact_sales").alias("table_name"), F.lit("date_key").alias("column_name"),
                        F.lit("foreign_key").alias("rule"), F.col("v").alias("violations")))
@@ -486,7 +479,7 @@ def fact_layout(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     written table."""
     staged = fact.withColumn("year_month", F.floor(F.col("date_key") / 100).cast("int"))
     written = warehouse.publish("fact_sales_by_month", staged, partition_by=["year_month"],
-                                sort_within=["date_key", "store_id"])
+                                sort_within=["date_key", "store_id", "transaction_id"])
     return written.groupBy("year_month").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -556,8 +549,8 @@ def platform_run_scores(star: Star) -> DataFrame:
     valid = (F.col("quantity").rlike(INT_TEXT) & F.col("unit_price").rlike(DECIMAL_TEXT)
              & F.col("discount").rlike(DECIMAL_TEXT) & ok_date)
     cust = star.customers.select(F.col("customer_id").alias("_c"), F.lit(True).alias("_cust"))
-    prod = broadcast_if_small(star.dim_product.select(F.col("product_id").alias("_p"), F.lit(True).alias("_prod")))
-    store = broadcast_if_small(star.dim_store.select(F.col("store_id").alias("_s"), F.lit(True).alias("_store")))
+    prod = star.dim_product.select(F.col("product_id").alias("_p"), F.lit(True).alias("_prod"))
+    store = star.dim_store.select(F.col("store_id").alias("_s"), F.lit(True).alias("_store"))
     j = (s.join(cust, s["customer_id"] == cust["_c"], "left")
          .join(prod, s["product_id"] == prod["_p"], "left")
          .join(store, s["store_id"] == store["_s"], "left"))

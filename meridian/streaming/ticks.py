@@ -19,13 +19,14 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from meridian.operators.ordered import (DEFAULT_BLOCK_ROWS, FRAME_BLOCK_ROWS, ordered_frame, running,
                                        with_row_number)
-from meridian.sources.tables import read_table
+from meridian.sources.tables import read_table, table_path
 
 MESSAGE_SCHEMA = StructType([
     StructField("seq", LongType()), StructField("key", StringType()), StructField("value", StringType()),
     StructField("topic", StringType()), StructField("arrival_ts", TimestampNTZType()),
 ])
 ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LATENESS_US = 3600 * 1_000_000
 # Holdings: symbol and number of shares.
 HOLDINGS = [("QRTX", 100), ("ZELN", 50), ("MOVA", 75), ("PLIX", 20), ("NOPE", 10)]
@@ -251,22 +252,20 @@ def stream_latency(ticks: DataFrame, last: int = 100, recent: int = 10) -> DataF
     return agg.select("n", "mean_ms", "max_ms", p95.alias("p95_ms"), status.alias("status"))
 
 
-def run_tick_monitor(spark: SparkSession, source_dir: str, root: str, pattern: str = "*.parquet",
-                     files_per_trigger: int = 1, pct: float = 1.5,
-                     dedupe_window: str = "1 hour") -> DataFrame:
-    """Consume price messages from Parquet files in `source_dir` as a stream until none are left.
+def run_tick_monitor(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1,
+                     pct: float = 1.5) -> DataFrame:
+    """Consume the price messages in `source`, a Parquet file or a folder of them, as a stream until none are left.
 
-    Undecodable messages go to a reject sink; copies of a sequence number count once (copies
-    arrive together, so the de-duplication state expires with the arrival-time watermark);
-    per-symbol statistics are kept in checkpointed state and written in full each micro-batch;
-    large moves are appended to an alert sink. Rerunning with the same `root` resumes from the
-    checkpoints. Returns the latest statistics table.
+    Undecodable messages go to a reject sink; copies of a sequence number count once, however late they or their
+    file arrive, so the numbers seen stay in state, which RocksDB keeps on disk; per-symbol statistics are kept in
+    checkpointed state and written in full each micro-batch; large moves are appended to an alert sink. Rerunning
+    with the same `root` resumes from the checkpoints. Returns the latest statistics table.
     """
     root = root.rstrip("/")
-    stream = (spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", pattern)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
     stream = stream.withColumn("arrival_ts", F.col("arrival_ts").cast("timestamp"))
-    unique = stream.withWatermark("arrival_ts", dedupe_window).dropDuplicates(["seq", "arrival_ts"])
+    unique = stream.dropDuplicates(["seq"])
     parsed = parse_messages(unique)
     good = parsed.filter(F.col("reason").isNull())
     rejects = (parsed.filter(F.col("reason").isNotNull()).select("seq", "value", "reason", "arrival_ts")
@@ -304,7 +303,7 @@ def decode_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_stream_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from meridian.session import new_workspace
 
-    return run_tick_monitor(spark, data_dir, new_workspace(spark, "ticks"), pattern="ticks.parquet")
+    return run_tick_monitor(spark, table_path(data_dir, "ticks"), new_workspace(spark, "ticks"))
 
 
 def tick_large_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:

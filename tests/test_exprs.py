@@ -5,15 +5,15 @@ from meridian.functions.exprs import (guarded_decimal, guarded_int, guarded_iso_
 
 
 def test_title_case_known_answers(spark):
-    rows = [("  AVATAR  ",), ("marvel's iron man",), ("",), (None,), ("état civil",)]
+    rows = [("  RIVER TOWN  ",), ("anna's old clock",), ("",), (None,), ("état civil",)]
     df = spark.createDataFrame(rows, "t string")
     got = [r[0] for r in df.select(title_case(strip_ws("t"))).collect()]
-    assert got == ["Avatar", "Marvel'S Iron Man", "", None, "État Civil"]
+    assert got == ["River Town", "Anna'S Old Clock", "", None, "État Civil"]
 
 
 def test_strip_removes_tabs_and_newlines(spark):
-    df = spark.createDataFrame([("\t india \n",)], "t string")
-    assert df.select(strip_ws("t")).first()[0] == "india"
+    df = spark.createDataFrame([("\t peru \n",)], "t string")
+    assert df.select(strip_ws("t")).first()[0] == "peru"
 
 
 def test_guarded_casts(spark):

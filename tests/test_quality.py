@@ -1,7 +1,8 @@
 import datetime as dt
 
 from meridian.plans.quality import (clean_titles, completeness_score, consistency_score,
-                                    duplicate_report, histogram, uniqueness_score, validity_score)
+                                    duplicate_report, histogram, uniqueness_score, validate_suite,
+                                    validity_score)
 
 TITLES = ", ".join(f"{c} string" for c in ["show_id", "type", "title", "director", "cast", "country",
                                            "date_added"]) + ", release_year int, " + \
@@ -11,10 +12,10 @@ TITLES = ", ".join(f"{c} string" for c in ["show_id", "type", "title", "director
 def _titles(spark):
     # Made-up catalogue rows for the test, with blank, padded and repeated entries.
     rows = [
-        ("s1", "Movie", "  AVATAR  ", None, None, "United States, Canada", "March 1, 2020", 2010, "PG", "120 min", None, None),
-        ("s2", "Movie", "marvel's iron man", None, None, "  india  ", "2020-03-01", 1800, "R", "0 min", None, None),
-        ("s3", "TV Show", "", None, None, "India", "March 1, 2020", 2030, "TV-MA", "2 Seasons", None, None),
-        ("s3", "TV Show", "", None, None, "India", "March 1, 2020", 2030, "TV-MA", "2 Seasons", None, None),
+        ("s1", "Movie", "  RIVER TOWN  ", None, None, "Norway, Chile", "March 1, 2020", 2010, "PG", "120 min", None, None),
+        ("s2", "Movie", "anna's old clock", None, None, "  peru  ", "2020-03-01", 1800, "R", "0 min", None, None),
+        ("s3", "TV Show", "", None, None, "Peru", "March 1, 2020", 2030, "TV-MA", "2 Seasons", None, None),
+        ("s3", "TV Show", "", None, None, "Peru", "March 1, 2020", 2030, "TV-MA", "2 Seasons", None, None),
         ("x4", None, None, None, None, None, None, None, None, None, None, None),
     ]
     return spark.createDataFrame(rows, TITLES)
@@ -22,11 +23,12 @@ def _titles(spark):
 
 def test_clean_titles_known_answers(spark):
     got = {r["show_id"] + r["title_cleaned"].__str__(): r for r in clean_titles(_titles(spark), dt.datetime(2025, 1, 1)).collect()}
-    a = got["s1Avatar"]
-    assert a["country_cleaned"] == "Canada, United States" and a["release_year_validated"] == 2010
+    a = got["s1River Town"]
+    assert a["country_cleaned"] == "Chile, Norway" and a["release_year_validated"] == 2010
     assert a["content_age"] == 15 and a["duration_minutes"] == 120
-    m = got["s2Marvel'S Iron Man"]
-    assert m["country_cleaned"] == "india" and m["release_year_validated"] is None and m["duration_minutes"] is None
+    m = got["s2Anna'S Old Clock"]
+    assert m["country_cleaned"] == "peru" and m["release_year_validated"] is None and m["duration_minutes"] is None
+    assert m["content_age"] is None
     assert got["s3"]["duration_minutes"] is None and got["s3"]["release_year_validated"] is None
 
 
@@ -51,3 +53,11 @@ def test_histogram_edges(spark):
     assert sum(r["count"] for r in rows) == 7
     same = histogram(spark.createDataFrame([(5.0,), (5.0,)], "v double"), "v", 30).collect()
     assert len(same) == 1 and same[0]["count"] == 2
+
+
+def test_empty_and_null_titles_give_no_error(spark):
+    empty = _titles(spark).limit(0)
+    assert completeness_score(empty).first()["score"] is None
+    nothing = spark.createDataFrame([(None,) * 12], TITLES)
+    for titles in (empty, nothing):
+        assert validate_suite(titles, dt.datetime(2025, 1, 1)).filter("rule = 'suite'").first()["success"] is False
