@@ -9,12 +9,15 @@ rows with ``explode`` of a struct array. ``as_of`` fixes the current year (2025
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.exprs import strip_ws, title_case
+from meridian.operators import expectations as ex
 from meridian.operators.ordered import exact_quantiles
+from meridian.session import new_workspace
 from meridian.sources.tables import read_table
 
 AS_OF = dt.datetime(2025, 1, 1)
@@ -172,62 +175,52 @@ def format_patterns(titles: DataFrame) -> DataFrame:
     return country.unionByName(dates).groupBy("kind", "label").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _share(cond: Column, col: str) -> Column:
-    """Share of non-NULL values of `col` meeting `cond` (value rules ignore NULLs)."""
-    return F.try_divide(F.count_if(F.col(col).isNotNull() & F.coalesce(cond, F.lit(False))), F.count(col))
+# Names of the rules in the suite's report.
+SUITE_NAMES = {
+    "row_count": "expect_table_row_count_to_be_between", "columns": "expect_table_columns_to_match_ordered_list",
+    "unique": "expect_column_values_to_be_unique", "not_null": "expect_column_values_to_not_be_null",
+    "in_set": "expect_column_values_to_be_in_set", "between": "expect_column_values_to_be_between",
+    "match": "expect_column_values_to_match_regex", "not_match": "expect_column_values_to_not_match_regex",
+    "mean_between": "expect_column_mean_to_be_between", "length_between": "expect_column_value_lengths_to_be_between"}
 
 
 def validate_suite(titles: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """The titles expectation suite, fused into one aggregate. Each rule reports its observed
-    value and success; the 'suite' row reports the percentage of rules that succeeded."""
-    n = F.count(F.lit(1))
+    """The titles expectations. Each rule reports its observed value and success; the 'suite' row reports the
+    percentage of rules that succeeded."""
     y = as_of.year
-    columns_ok = 1.0 if titles.columns == TITLE_COLUMNS else 0.0
-    rules = [
-        # rule, column, observed expression, (low, high) bounds or mostly share
-        ("expect_table_row_count_to_be_between", None, n.cast("double"), (1000, 50000)),
-        ("expect_table_columns_to_match_ordered_list", None, F.lit(columns_ok), (1, 1)),
-        ("expect_column_values_to_be_unique", "show_id", None, 1.0),
-        ("expect_column_values_to_not_be_null", "show_id", F.try_divide(F.count("show_id"), n), 1.0),
-        ("expect_column_values_to_not_be_null", "title", F.try_divide(F.count("title"), n), 1.0),
-        ("expect_column_values_to_not_be_null", "type", F.try_divide(F.count("type"), n), 1.0),
-        ("expect_column_values_to_not_be_null", "director", F.try_divide(F.count("director"), n), 0.7),
-        ("expect_column_values_to_not_be_null", "cast", F.try_divide(F.count("cast"), n), 0.8),
-        ("expect_column_values_to_not_be_null", "release_year", F.try_divide(F.count("release_year"), n), 0.99),
-        ("expect_column_values_to_not_be_null", "duration", F.try_divide(F.count("duration"), n), 0.95),
-        ("expect_column_values_to_be_in_set", "type", _share(F.col("type").isin(*VALID_TYPES), "type"), 1.0),
-        ("expect_column_values_to_be_between", "release_year",
-         _share(F.col("release_year").between(1900, y), "release_year"), 1.0),
-        ("expect_column_values_to_be_in_set", "rating",
-         _share(F.col("rating").isin(*VALID_RATINGS), "rating"), 0.95),
-        ("expect_column_values_to_match_regex", "show_id", _share(F.col("show_id").rlike(r"^s\d+\z"), "show_id"), 1.0),
-        ("expect_column_values_to_not_match_regex", "title",
-         _share(~F.col("title").rlike(r"^\s*\z"), "title"), 1.0),
-        ("expect_column_mean_to_be_between", "release_year", F.avg("release_year"), (1990, y)),
-        ("expect_column_value_lengths_to_be_between", "title",
-         _share(F.length("title").between(1, 200), "title"), 1.0),
-    ]
-    aggs = [F.lit(0).alias("_z")]
-    for i, (_, _, obs, _) in enumerate(rules):
-        if obs is not None:
-            aggs.append(obs.cast("double").alias(f"o{i}"))
-    wide = titles.agg(*aggs)
-    uniq = titles.filter(F.col("show_id").isNotNull()).groupBy("show_id").count().agg(
-        F.try_divide(F.count_if(F.col("count") == 1), F.sum("count")).alias("u"))
-    wide = wide.withColumn("o2", uniq.select(F.col("u").cast("double")).scalar())
-    rows = []
-    for i, (rule, col, _, bound) in enumerate(rules):
-        o = F.col(f"o{i}")
-        ok = (o.between(bound[0], bound[1]) if isinstance(bound, tuple) else o >= bound)
-        rows.append({"rule": F.lit(rule), "column_name": F.lit(col).cast("string"), "observed": o,
-                     "success": F.coalesce(ok, F.lit(False))})
-    results = _unpivot(wide, rows)
+    needed = {"show_id": 1.0, "title": 1.0, "type": 1.0, "director": 0.7, "cast": 0.8, "release_year": 0.99, "duration": 0.95}
+    results = ex.check(titles, [
+        ex.expect_row_count(1000, 50000), ex.expect_columns(titles, TITLE_COLUMNS), ex.expect_unique("show_id"),
+        *(ex.expect_not_null(c, mostly) for c, mostly in needed.items()),
+        ex.expect_in_set("type", VALID_TYPES), ex.expect_between("release_year", 1900, y),
+        ex.expect_in_set("rating", VALID_RATINGS, 0.95), ex.expect_match("show_id", r"^s\d+\z"),
+        ex.expect_not_match("title", r"^\s*\z"), ex.expect_mean_between("release_year", 1990, y),
+        ex.expect_length_between("title", 1, 200)])
+    names = F.create_map(*[F.lit(x) for pair in SUITE_NAMES.items() for x in pair])
+    results = results.select(names[F.col("rule")].alias("rule"), F.nullif("column_name", F.lit("*")).alias("column_name"),
+                             "observed", "success")
     suite = results.agg((F.count_if("success") / F.count(F.lit(1)) * 100).alias("observed")).select(
         F.lit("suite").alias("rule"), F.lit(None).cast("string").alias("column_name"), "observed",
         (F.col("observed") == 100).alias("success"))
     return results.unionByName(suite)
 
 
+def table_expectations(marketing: DataFrame, trips: DataFrame, calls: DataFrame, stores: DataFrame) -> DataFrame:
+    """Basic expectations of four source tables: table_name, rule, column_name, observed and success."""
+    checks = {
+        "marketing": ex.check(marketing, [
+            ex.expect_row_count(50, 1_000_000), ex.expect_unique("ID"), ex.expect_not_null("ID"),
+            ex.expect_in_set("Education", ["Graduation", "PhD", "Master", "2n Cycle", "Basic"]),
+            ex.expect_match("Dt_Customer", r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"), ex.expect_between("Year_Birth", 1900, 2025)]),
+        "trips": ex.check(trips, [ex.expect_between("passenger_count", 1, 6, 0.95), ex.expect_mean_between("trip_distance", 0.5, 20)]),
+        "api_calls": ex.check(calls, [
+            ex.expect_columns(calls, ["api_name", "called_at", "response_time", "status_code", "success", "error_message",
+                                      "data_quality_score"]), ex.expect_length_between("error_message", 1, 500)]),
+        "stg_stores": ex.check(stores, [ex.expect_not_match("store_name", r"^\s*\z"), ex.expect_not_null("manager", 0.9)])}
+    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in checks.items()]
+    return named[0].unionByName(named[1]).unionByName(named[2]).unionByName(named[3])
+
+
 def completeness_score(titles: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     pct = {c: F.try_divide(F.count(F.col(f"`{c}`")), n) * 100 for c in COMPLETENESS_WEIGHTS}
@@ -407,8 +400,20 @@ def format_patterns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_patterns(_titles(spark, data_dir))
 
 
+def log_results(results: DataFrame, folder: str) -> DataFrame:
+    """Append results with their run time to the log in `folder`; returns this run's rows as written."""
+    run = uuid.uuid4().hex
+    results.select("*", F.lit(run).alias("run_id"), F.current_timestamp().alias("run_at")).write.mode("append").parquet(folder)
+    return results.sparkSession.read.parquet(folder).filter(F.col("run_id") == run).drop("run_id", "run_at")
+
+
 def validate_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate_suite(_titles(spark, data_dir))
+    return log_results(validate_suite(_titles(spark, data_dir)), f"{new_workspace(spark, 'expectations')}/log")
+
+
+def table_expectations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = (read_table(spark, data_dir, name) for name in ("marketing", "trips", "api_calls", "stg_stores"))
+    return log_results(table_expectations(*tables), f"{new_workspace(spark, 'expectations')}/log")
 
 
 def completeness_score_job(spark: SparkSession, data_dir: str) -> DataFrame:

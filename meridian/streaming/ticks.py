@@ -252,6 +252,14 @@ def stream_latency(ticks: DataFrame, last: int = 100, recent: int = 10) -> DataF
     return agg.select("n", "mean_ms", "max_ms", p95.alias("p95_ms"), status.alias("status"))
 
 
+def _message_stream(spark: SparkSession, source: str, files_per_trigger: int) -> DataFrame:
+    """Messages in `source` as a stream. The name is given as a pattern of one choice, since the file source
+    takes a plain path for a folder and then refuses a single file."""
+    folder, _, name = source.rstrip("/").rpartition("/")
+    return (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(f"{folder}/{{{name}}}"))
+
+
 def run_tick_monitor(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1,
                      pct: float = 1.5) -> DataFrame:
     """Consume the price messages in `source`, a Parquet file or a folder of them, as a stream until none are left.
@@ -263,7 +271,7 @@ def run_tick_monitor(spark: SparkSession, source: str, root: str, files_per_trig
     """
     root = root.rstrip("/")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    stream = _message_stream(spark, source, files_per_trigger)
     stream = stream.withColumn("arrival_ts", F.col("arrival_ts").cast("timestamp"))
     unique = stream.dropDuplicates(["seq"])
     parsed = parse_messages(unique)
@@ -289,6 +297,37 @@ def run_tick_monitor(spark: SparkSession, source: str, root: str, files_per_trig
     return spark.read.parquet(f"{root}/stats/batch={last}")
 
 
+# Fields of a published message, by the struct that holds them.
+MESSAGE_FIELDS = {"": ["eventId", "eventType", "timestamp", "symbol"], "price": ["current", "change", "changePercent"],
+                  "market": ["session", "status"]}
+
+
+def relay_ticks(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1) -> DataFrame:
+    """Publish each good tick in `source` once, as a clean JSON message keyed by its symbol, to a topic folder.
+
+    The sink's log and the checkpointed state of published sequence numbers let a stopped relay resume without loss or
+    repetition, in whatever order files arrive. Returns the published messages read back.
+    """
+    root = root.rstrip("/")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    stream = _message_stream(spark, source, files_per_trigger)
+    good = parse_messages(stream.dropDuplicates(["seq"])).filter(F.col("reason").isNull())
+    body = F.try_parse_json("value")
+
+    def fields(part: str) -> list[Column]:
+        path = f"$.{part}." if part else "$."
+        return [F.try_variant_get(body, path + name, "variant").alias(name) for name in MESSAGE_FIELDS[part]]
+
+    message = F.struct(*fields(""), F.struct(*fields("price")).alias("price"), F.struct(*fields("market")).alias("market"))
+    (good.select("seq", F.col("symbol").alias("key"), F.to_json(message).alias("value"))
+     .writeStream.format("parquet").option("path", f"{root}/topic").option("checkpointLocation", f"{root}/_checkpoints/topic")
+     .trigger(availableNow=True).start().awaitTermination())
+    value = F.try_parse_json("value")
+    return spark.read.parquet(f"{root}/topic").select(
+        "seq", "key", "value", F.try_variant_get(value, "$.timestamp", "string").cast("timestamp").alias("ts"),
+        F.try_variant_get(value, "$.price.current", "double").alias("price"))
+
+
 def _good(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_ticks(read_table(spark, data_dir, "ticks"))[0]
 
@@ -306,6 +345,12 @@ def tick_stream_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_tick_monitor(spark, table_path(data_dir, "ticks"), new_workspace(spark, "ticks"))
 
 
+def tick_message_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meridian.session import new_workspace
+
+    return relay_ticks(spark, table_path(data_dir, "ticks"), new_workspace(spark, "relay"))
+
+
 def tick_large_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tick_large_moves(_good(spark, data_dir))
 
