@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm.graphs import SetFilter, saved
+from meridian.llm.graphs import SetFilter, saved, small_batches
 from meridian.llm.words import Spans, Words, text_slices
 from meridian.session import new_workspace
 from meridian.sources import read_table
@@ -24,7 +24,7 @@ from meridian.sources import read_table
 LENGTH = 20
 PART = 10
 COUNT_CHARS = 64_000_000
-SHARD_CHARS = 16_000_000
+SHARD_CHARS = 8_000_000
 # Anchors with more passages than this are cut finer, by whole windows.
 BUSY = 5_000
 
@@ -188,16 +188,24 @@ def _passages(documents: DataFrame, blocks: int, shards: int) -> DataFrame:
     return documents.mapInArrow(cut, "shard long, anchors binary, docs binary, starts binary, texts binary")
 
 
+def _lines(codes: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, hash, number of words) of each line of a text that begins at byte ``at`` of the whole."""
+    end = np.append(np.flatnonzero(codes == 10), len(codes))
+    start = np.append(0, end[:-1] + 1)
+    spaces = np.append(0, np.cumsum(codes == 32))
+    return start + at, end + at, Spans(codes).hash(start, end), spaces[end] - spaces[start] + 1
+
+
 def _find_repeats(table: pa.Table) -> pa.Table:
     """doc_id and packed (start, end) word spans of a shard's passages that occurred earlier."""
     anchors, docs, starts = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
                              for name, kind in (("anchors", np.uint64), ("docs", np.int64), ("starts", np.uint32)))
     data = b"\n".join([x.as_py() for x in table["texts"]])
-    codes = np.frombuffer(data, np.uint8)
-    line = np.append(np.flatnonzero(codes == 10), len(data))
-    begin = np.append(0, line[:-1] + 1)
-    content = Spans(codes).hash(begin, line)
-    words = np.diff(np.append(0, np.cumsum(codes == 32)[line - 1])) + 1
+    lines, at = [], 0
+    for text in table["texts"]:
+        lines.append(_lines(np.frombuffer(text.as_buffer(), np.uint8), at))
+        at += len(text.as_buffer()) + 1
+    begin, line, content, words = (np.concatenate(x) for x in zip(*lines))
     order = np.lexsort((starts, docs, anchors))
     anchors, docs, starts, content, words, begin, line = (x[order] for x in (anchors, docs, starts, content, words, begin, line))
     first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
@@ -240,8 +248,12 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     Earlier means a smaller doc_id, or the same document and a smaller position. Spans of a document may overlap and
     come in several rows. ``documents`` needs distinct doc_id and text; null texts and those under 20 words have none.
     """
-    spark, folder = documents.sparkSession, new_workspace(documents.sparkSession, "repeats")
-    documents = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    with small_batches(documents.sparkSession):
+        return _repeated_spans(documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+
+
+def _repeated_spans(documents: DataFrame) -> DataFrame:
+    folder = new_workspace(documents.sparkSession, "repeats")
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks, shards = 1 + chars // COUNT_CHARS, 1 + chars // SHARD_CHARS
     keys = saved(_repeated_anchors(documents, blocks), f"{folder}/anchors")
