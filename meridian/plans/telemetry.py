@@ -93,24 +93,33 @@ def api_alerts(calls: DataFrame, minutes: int = 10, min_calls: int = 5) -> DataF
     """For every call, the same API's calls in (t − 10 min, t]; with at least `min_calls` of them,
     alerts on error rate > 0.1, mean latency > 5 s and mean data quality < 0.8.
 
-    Calls are cut into one-hour blocks per API; every block also gets a copy of the previous
-    block's last ten minutes, so each range frame is evaluated inside one bounded block.
+    Each call adds to its API's sums when it happens and takes the same away ten minutes later, so the sums at
+    any moment are running totals and the work grows in line with the calls. Totals are exact decimals, run
+    within one-hour blocks, and each block starts from the total of those before it.
     """
     span_us = minutes * 60 * 1_000_000
-    us = F.unix_micros(F.col("called_at").cast("timestamp"))
-    base = calls.select("api_name", "called_at", "success", "response_time", "data_quality_score",
-                        us.alias("_us")).withColumn("_blk", F.floor(F.col("_us") / HOUR_US))
-    base = base.withColumn("_ctx", F.lit(False))
-    halo = (base.filter(F.col("_us") - F.col("_blk") * HOUR_US >= HOUR_US - span_us)
-            .withColumn("_blk", F.col("_blk") + 1).withColumn("_ctx", F.lit(True)))
-    both = base.unionByName(halo)
-    w = Window.partitionBy("api_name", "_blk").orderBy("_us").rangeBetween(-(span_us - 1), 0)
-    framed = both.select(
-        "api_name", "called_at", "_ctx",
-        F.count(F.lit(1)).over(w).alias("_n"),
-        F.sum(F.when(~F.col("success"), 1).otherwise(0)).over(w).alias("_fail"),
-        F.avg("response_time").over(w).alias("_lat"),
-        F.avg("data_quality_score").over(w).alias("_dq")).filter(~F.col("_ctx"))
+    calls = calls.withColumn("_us", F.unix_micros(F.col("called_at").cast("timestamp")))
+
+    def exact(value: Column) -> Column:
+        return F.coalesce(value.cast("decimal(28,12)"), F.lit(0).cast("decimal(28,12)"))
+
+    sums = {"_n": exact(F.lit(1)), "_fail": exact(F.when(~F.col("success"), 1)),
+            "_lat": exact(F.col("response_time")), "_lat_n": exact(F.when(F.col("response_time").isNotNull(), 1)),
+            "_dq": exact(F.col("data_quality_score")), "_dq_n": exact(F.when(F.col("data_quality_score").isNotNull(), 1))}
+    enter = calls.select("api_name", "_us", *(v.alias(k) for k, v in sums.items()))
+    leave = enter.select("api_name", (F.col("_us") + span_us).alias("_us"), *((-F.col(k)).alias(k) for k in sums))
+    moments = enter.unionByName(leave).groupBy("api_name", "_us").agg(*(F.sum(k).alias(k) for k in sums)) \
+        .withColumn("_blk", F.floor(F.col("_us") / HOUR_US))
+    earlier = Window.partitionBy("api_name").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    start = moments.groupBy("api_name", "_blk").agg(*(F.sum(k).alias(k) for k in sums)) \
+        .select("api_name", "_blk", *(F.coalesce(F.sum(k).over(earlier), F.lit(0)).alias(f"{k}_before") for k in sums))
+    inside = Window.partitionBy("api_name", "_blk").orderBy("_us").rowsBetween(Window.unboundedPreceding, 0)
+    running = moments.select("api_name", "_us", "_blk", *(F.sum(k).over(inside).alias(k) for k in sums)) \
+        .join(start, ["api_name", "_blk"]) \
+        .select("api_name", "_us", *((F.col(k) + F.col(f"{k}_before")).cast("double").alias(k) for k in sums))
+    framed = calls.select("api_name", "called_at", "_us").join(running, ["api_name", "_us"]).select(
+        "api_name", "called_at", "_n", "_fail", F.try_divide("_lat", "_lat_n").alias("_lat"),
+        F.try_divide("_dq", "_dq_n").alias("_dq"))
     enough = framed.filter(F.col("_n") >= min_calls)
     alerts = F.array(
         F.when(F.col("_fail") / F.col("_n") > 0.1,
