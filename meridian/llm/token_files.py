@@ -26,16 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from meridian.llm.words import text_slices
+from meridian.llm.words import LOWER, PLAIN, text_slices
 from meridian.session import new_workspace
 from meridian.sources import read_table
 
 HEAD, TAIL, ENTRY = struct.Struct("<QI"), struct.Struct("<I"), struct.Struct("<qI")
 NO_ID = -(1 << 63)
 FILE_CHARS = 24_000_000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 JOINED_WORDS = 2000
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_000_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -83,7 +83,12 @@ def encode_slices(column: pa.Array, tokenizer, known: dict[int, bytes]) -> Itera
 
     Each distinct word is encoded once; ``known`` keeps the ids by the word's hash for the texts that follow.
     """
-    for first, end, words in text_slices(column, size=SLICE_BYTES, signs_apart=True):
+    normalizer = tokenizer.normalizer
+    lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
+    # whether ASCII words (in lower case, if need be) are already normal
+    signs = [chr(n) for n in range(1, 128) if not chr(n).isspace() and not (lowers and chr(n).isupper())]
+    plain = normalizer is not None and all(normalizer.normalize_str(c) == c for c in signs)
+    for _, _, words in text_slices(column, LOWER if lowers else PLAIN, SLICE_BYTES, signs_apart=True):
         hashes, example, which = np.unique(words.hash, return_index=True, return_inverse=True)
         keys = hashes.tolist()
         if len(known) > KNOWN_WORDS:
@@ -91,13 +96,17 @@ def encode_slices(column: pa.Array, tokenizer, known: dict[int, bytes]) -> Itera
         new = np.array([n for n, key in enumerate(keys) if key not in known], np.int64)
         raw = words.data.tobytes()
         distinct = [raw[a:b].decode() for a, b in zip(words.start[example[new]].tolist(), words.end[example[new]].tolist())]
-        for at in range(0, len(distinct), JOINED_WORDS):
-            some = distinct[at: at + JOINED_WORDS]
-            encoded = tokenizer.encode("\n".join(some), add_special_tokens=False)
-            ids = np.array(encoded.ids, np.uint32).tobytes()
-            starts = np.cumsum([0, *(len(w) + 1 for w in some)])
-            cuts = (np.searchsorted(np.array([a for a, _ in encoded.offsets], np.int64), starts) * 4).tolist()
-            known.update((keys[n], ids[a:b]) for n, a, b in zip(new[at: at + JOINED_WORDS].tolist(), cuts, cuts[1:]))
+        ascii_only = np.array([w.isascii() for w in distinct], bool) & plain
+        for group, rule in ((np.flatnonzero(ascii_only), None), (np.flatnonzero(~ascii_only), normalizer)):
+            tokenizer.normalizer = rule
+            for at in range(0, len(group), JOINED_WORDS):
+                chosen = group[at: at + JOINED_WORDS]
+                some = [distinct[n] for n in chosen.tolist()]
+                encoded = tokenizer.encode("\n".join(some), add_special_tokens=False)
+                ids = np.array(encoded.ids, np.uint32).tobytes()
+                starts = np.cumsum([0, *(len(w) + 1 for w in some)])
+                cuts = (np.searchsorted(np.array([a for a, _ in encoded.offsets], np.int64), starts) * 4).tolist()
+                known.update((keys[n], ids[a:b]) for n, a, b in zip(new[chosen].tolist(), cuts, cuts[1:]))
         own = [known[key] for key in keys]
         flat, size = np.frombuffer(b"".join(own), np.uint32), np.array([len(x) for x in own], np.int64) // 4
         start = np.cumsum(size) - size
