@@ -4,9 +4,8 @@ The matrix has a row for each distinct shingle set and a column for each shingle
 short prefix of their columns when all rows order columns alike; the bound follows from the set's size. Frequent
 columns come last in that order, so the prefixes hold rare ones. Blocks of columns are multiplied apart from each other.
 
-Copies and near copies would give all pairs within a group. So the rows of a column are first linked to its smallest
-row only; where such a link fails, and the two rows are not connected otherwise, the row is compared with every row of
-its columns.
+Copies and near copies would give all pairs within a group. So the rows of a column are first linked to one of them only.
+A row that isn't connected to that one is tried with a few others, and if need be compared with every row of its columns.
 """
 
 from __future__ import annotations
@@ -18,18 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm.graphs import SetFilter, components, in_filter, saved
+from meridian.llm.graphs import SetFilter, components, in_filter, saved, small_batches
 from meridian.llm.words import LOWER, Words, mix, shingle_sets, text_slices
 from meridian.session import new_workspace
 from meridian.sources import read_table
 
 WORDS = 5
 PERCENT = 80
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
 FREQUENT = 50
 MOST_FREQUENT_COLUMNS = 1 << 20
-# Frequencies are counted for columns whose hash lies below this share; the others rank as rare.
-COUNTED = 0.45
+COMPARED_ROWS = 250
+# For rows that aren't connected to the first row of a column, so many others are tried before all.
+MORE_TRIES = 6
 
 
 def row_keys(words: Words, docs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,9 +66,8 @@ def _frequent_columns(documents: DataFrame, blocks: int) -> np.ndarray:
     """Hashes (without their lowest bits) of the columns with the most rows, sorted; at most MOST_FREQUENT_COLUMNS."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            low = [h[h < np.uint64(COUNTED * 2 ** 64)] for _, _, words in text_slices(batch.column("text"), LOWER)
-                   for _, h in [shingle_sets(words, WORDS)]]
-            hashes = np.concatenate([np.zeros(0, np.uint64), *low])
+            found = [shingle_sets(words, WORDS)[1] for _, _, words in text_slices(batch.column("text"), LOWER)]
+            hashes = np.concatenate([np.zeros(0, np.uint64), *found])
             yield _by_block((hashes % np.uint64(blocks)).astype(np.int64), blocks, (hashes >> np.uint64(32)).astype(np.uint32))
 
     def count(table: pa.Table) -> pa.Table:
@@ -101,9 +100,7 @@ def _meetings(documents: DataFrame, blocks: int, frequent: np.ndarray) -> DataFr
             for _, _, words in text_slices(batch.column("text"), LOWER):
                 docs, hashes = shingle_sets(words, WORDS)
                 sizes, keys = row_keys(words, docs, hashes)
-                often = np.zeros(len(hashes), bool)
-                low = np.flatnonzero(hashes < np.uint64(COUNTED * 2 ** 64))
-                often[low] = _is_frequent(hashes[low], blocks, shared.value)
+                often = _is_frequent(hashes, blocks, shared.value)
                 # place in the common order: rare columns by hash, then frequent ones by hash
                 starts = np.cumsum(sizes) - sizes
                 before = np.cumsum(often) - often
@@ -135,82 +132,110 @@ def _meetings(documents: DataFrame, blocks: int, frequent: np.ndarray) -> DataFr
             .applyInArrow(meet, "rows binary, sizes binary"))
 
 
-_PAIRS = "a long, b long"
+_PAIRS = "a long, b long, shared long"
 
 
-def _pair_batches(pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for start in range(0, len(pairs), 100_000):
-        some = pairs[start: start + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(some[:, 0]), pa.array(some[:, 1])], ["a", "b"])
+def count_pairs(first: np.ndarray, second: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each pair of different rows once, with the number of times it is given."""
+    pairs = np.stack([np.minimum(first, second), np.maximum(first, second)], 1)[first != second]
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    starts = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]).any(1))) if len(pairs) else np.zeros(0, np.int64)
+    counts = np.diff(np.append(starts, len(pairs)))
+    for at in range(0, len(starts), 100_000):
+        some = pairs[starts[at: at + 100_000]]
+        yield pa.RecordBatch.from_arrays([pa.array(some[:, 0]), pa.array(some[:, 1]), pa.array(counts[at: at + 100_000])],
+                                         ["a", "b", "shared"])
 
 
-def distinct_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    pairs = np.stack([np.minimum(first, second), np.maximum(first, second)], 1)[first != second]
-    order = np.lexsort((pairs[:, 1], pairs[:, 0]))
-    pairs = pairs[order]
-    return pairs[np.append(True, (pairs[1:] != pairs[:-1]).any(1))] if len(pairs) else pairs
+def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for packed, lengths in zip(batch.column("rows"), batch.column("sizes")):
+            yield np.frombuffer(packed.as_buffer(), np.int64), np.frombuffer(lengths.as_buffer(), np.int64)
+
+
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
-def _first_links(meetings: DataFrame) -> DataFrame:
-    """Each row of a list with the list's smallest row."""
+def _links_to_one(meetings: DataFrame, tries: range, only: DataFrame | None = None) -> DataFrame:
+    """Each row of a list (or those in ``only``) with one row of the list for each try: the smallest in a new order."""
+    bits = SetFilter(only).bits if only is not None else None
+
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed, lengths in zip(batch.column("rows"), batch.column("sizes")):
-                rows, sizes = np.frombuffer(packed.as_buffer(), np.int64), np.frombuffer(lengths.as_buffer(), np.int64)
-                yield from _pair_batches(distinct_pairs(np.repeat(rows[np.cumsum(sizes) - sizes], sizes), rows))
-    return meetings.mapInArrow(pair, _PAIRS).distinct()
+        for rows, sizes in _lists(batches):
+            if not len(rows):
+                continue
+            starts, wanted = np.cumsum(sizes) - sizes, np.ones(len(rows), bool) if bits is None else in_filter(bits.value, rows)
+            for turn in tries:
+                order = mix(rows.view(np.uint64) + np.uint64(turn))
+                chosen = rows[order == np.repeat(np.minimum.reduceat(order, starts), sizes)]
+                yield from count_pairs(np.repeat(chosen, sizes)[wanted], rows[wanted])
+    return _summed(meetings.mapInArrow(pair, _PAIRS))
 
 
-def _other_links(meetings: DataFrame, unsettled: DataFrame) -> DataFrame:
+def _links_to_all(meetings: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Each unsettled row with every row of its lists."""
     bits = SetFilter(unsettled).bits
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed, lengths in zip(batch.column("rows"), batch.column("sizes")):
-                rows, sizes = np.frombuffer(packed.as_buffer(), np.int64), np.frombuffer(lengths.as_buffer(), np.int64)
-                starts = np.cumsum(sizes) - sizes
-                at = np.flatnonzero(in_filter(bits.value, rows))
-                own = np.repeat(np.arange(len(sizes)), sizes)[at]
-                for some in np.array_split(np.arange(len(at)), 1 + int(sizes[own].sum()) // 2_000_000):
-                    length = sizes[own[some]]
-                    shift = starts[own[some]] - (np.cumsum(length) - length)
-                    partner = rows[np.repeat(shift, length) + np.arange(length.sum())]
-                    yield from _pair_batches(distinct_pairs(np.repeat(rows[at[some]], length), partner))
-    return meetings.mapInArrow(pair, _PAIRS).distinct()
+        for rows, sizes in _lists(batches):
+            starts = np.cumsum(sizes) - sizes
+            at = np.flatnonzero(in_filter(bits.value, rows))
+            own = np.repeat(np.arange(len(sizes)), sizes)[at]
+            # a pair of two unsettled rows is met from both sides; it counts once per list
+            both = in_filter(bits.value, rows)
+            for some in np.array_split(np.arange(len(at)), 1 + int(sizes[own].sum()) // 2_000_000):
+                length = sizes[own[some]]
+                shift = starts[own[some]] - (np.cumsum(length) - length)
+                other = np.repeat(shift, length) + np.arange(length.sum())
+                one = np.repeat(at[some], length)
+                once = ~both[other] | (one < other)
+                yield from count_pairs(rows[one[once]], rows[other[once]])
+    return _summed(meetings.mapInArrow(pair, _PAIRS))
+
+
+def _text_sets(column: pa.Array) -> Iterator[np.ndarray]:
+    """The shingle set of each text; equal texts are hashed once."""
+    column = column.dictionary_encode()
+    sets = []
+    for _, _, words in text_slices(column.dictionary, LOWER):
+        docs, hashes = shingle_sets(words, WORDS)
+        sets += np.split(hashes, np.searchsorted(docs, np.arange(1, len(words.counts))))
+    return (sets[n] for n in column.indices.to_pylist())
+
+
+def _alike(left: np.ndarray, right: np.ndarray) -> bool:
+    both = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * both >= PERCENT * (len(left) + len(right) - both)
 
 
 def _compare(pairs: DataFrame, rows: DataFrame, documents: DataFrame) -> DataFrame:
-    """a, b and linked: whether the whole shingle sets reach the threshold. Sizes alone settle many pairs."""
+    """a, b and linked for the pairs (a, b, shared) that may be similar: whether their whole shingle sets reach the threshold.
+
+    Similar sets need an overlap of 0.8 / 1.8 of their sizes together. The part beyond a prefix holds less than 0.8 of a
+    set, so the number of shared prefix columns has a lower bound, too. Pairs below either bound are left out.
+    """
     one = rows.filter("row is not null").groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
     sized = (pairs.join(one.select(F.col("row").alias("a"), F.col("doc_id").alias("doc_a"), F.col("n").alias("n_a")), "a")
              .join(one.select(F.col("row").alias("b"), F.col("doc_id").alias("doc_b"), F.col("n").alias("n_b")), "b")
-             .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT))
+             .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT)
+             .filter(F.col("shared") >= (F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT)
+                     - F.ceil(F.greatest("n_a", "n_b") * PERCENT / 100) + 1 - 1e-6))
     sized = saved(sized.select("a", "b", "doc_a", "doc_b"), new_workspace(pairs.sparkSession, "similar-pairs"))
-    needed = SetFilter(sized.select("doc_a").union(sized.select("doc_b")))
-    texts = documents.filter(needed(F.col("doc_id")))
+
+    def texts(side: str) -> DataFrame:
+        some = documents.filter(SetFilter(sized.select(f"doc_{side}"))(F.col("doc_id")))
+        return some.select(F.col("doc_id").alias(f"doc_{side}"), F.col("text").alias(f"text_{side}"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            sides = []
-            for name in ("text_a", "text_b"):
-                column = batch.column(name).dictionary_encode()
-                sets = []
-                for _, end, words in text_slices(column.dictionary, LOWER):
-                    docs, hashes = shingle_sets(words, WORDS)
-                    sets += np.split(hashes, np.searchsorted(docs, np.arange(1, len(words.counts))))
-                sides.append([sets[n] for n in column.indices.to_pylist()])
-            linked = []
-            for left, right in zip(*sides):
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                linked.append(100 * both >= PERCENT * (len(left) + len(right) - both))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
-
-    return (sized.join(texts.select(F.col("doc_id").alias("doc_a"), F.col("text").alias("text_a")), "doc_a")
-            .join(texts.select(F.col("doc_id").alias("doc_b"), F.col("text").alias("text_b")), "doc_b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, linked boolean"))
+            for start in range(0, batch.num_rows, COMPARED_ROWS):
+                some = batch.slice(start, COMPARED_ROWS)
+                linked = [_alike(left, right) for left, right in zip(_text_sets(some.column("text_a")), _text_sets(some.column("text_b")))]
+                yield pa.RecordBatch.from_arrays([some.column("a"), some.column("b"), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
+
+    return (sized.join(texts("a"), "doc_a").join(texts("b"), "doc_b").select("a", "b", "text_a", "text_b")
+            .mapInArrow(compare, "a long, b long, linked boolean"))
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -220,23 +245,29 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     or more; component_id is the smallest doc_id that links reach. A shorter text is one shingle. A null text or one
     without words has no shingles and is alone.
     """
-    spark = documents.sparkSession
-    folder = new_workspace(spark, "similar")
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    with small_batches(documents.sparkSession):
+        return _similar(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+
+
+def _similar(documents: DataFrame) -> DataFrame:
+    folder = new_workspace(documents.sparkSession, "similar")
     rows = saved(_rows(documents), f"{folder}/rows")
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
     meetings = saved(_meetings(documents, blocks, _frequent_columns(documents, blocks)), f"{folder}/meetings")
-    first = saved(_compare(_first_links(meetings), rows, documents), f"{folder}/first")
-    links = first.filter("linked").select("a", "b")
-    groups = components(links, f"{folder}/first-groups")
-    # rows that failed against the first row of a column and are not connected to it otherwise
-    apart = _apart(_first_links(meetings).join(links, ["a", "b"], "left_anti"), groups)
-    unsettled = saved(apart.select("a").union(apart.select("b")).distinct(), f"{folder}/unsettled")
-    others = _apart(_other_links(meetings, unsettled), groups).join(first.select("a", "b"), ["a", "b"], "left_anti")
-    more = saved(_compare(others, rows, documents).filter("linked").select("a", "b"), f"{folder}/more")
-    if not more.isEmpty():
-        groups = components(links.unionByName(more), f"{folder}/groups")
+    hubs = saved(_links_to_one(meetings, range(1)), f"{folder}/hubs")
+    compared = saved(_compare(hubs, rows, documents), f"{folder}/compared-0")
+    groups = components(compared.filter("linked"), f"{folder}/groups-0")
+    for turn, candidates in enumerate((lambda some: _links_to_one(meetings, range(1, 1 + MORE_TRIES), some),
+                                       lambda some: _links_to_all(meetings, some)), 1):
+        # rows that meet the first row of a column but aren't connected to it
+        apart = _apart(hubs, groups)
+        unsettled = saved(apart.select("a").union(apart.select("b")).distinct(), f"{folder}/unsettled-{turn}")
+        pairs = _apart(candidates(unsettled), groups).join(compared.select("a", "b"), ["a", "b"], "left_anti")
+        more = saved(_compare(pairs, rows, documents), f"{folder}/compared-{turn}")
+        if not more.filter("linked").isEmpty():
+            compared = compared.unionByName(more)
+            groups = components(compared.filter("linked"), f"{folder}/groups-{turn}")
     group = rows.join(groups.withColumnRenamed("item", "row"), "row", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "row").alias("group"))
     smallest = group.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
@@ -248,7 +279,7 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs whose two rows are in different groups."""
     return (pairs.join(groups.select(F.col("item").alias("a"), F.col("component").alias("group_a")), "a", "left")
             .join(groups.select(F.col("item").alias("b"), F.col("component").alias("group_b")), "b", "left")
-            .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
+            .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select(*pairs.columns))
 
 
 def similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
