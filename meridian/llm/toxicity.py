@@ -59,12 +59,11 @@ def _select_features(rows: DataFrame) -> np.ndarray:
                 bucket = found & (1 << BUCKET_BITS) - 1
                 for value in (0, 1):
                     counts[value] += np.bincount(bucket[label == value], minlength=1 << BUCKET_BITS)
-        some = np.flatnonzero(counts[1])
+        some = np.flatnonzero(counts.any(0))
         yield pa.RecordBatch.from_arrays([pa.array(np.append(some, -1)), pa.array(np.append(counts[0][some], totals[0])),
                                           pa.array(np.append(counts[1][some], totals[1]))], ["bucket", "clean", "toxic"])
 
-    # buckets that occur in toxic documents; a task leaves out the clean counts of others, which only lowers the
-    # clean side of words too rare in toxic documents to matter
+    # a bucket's clean and toxic documents can be in different tasks, so it is judged only by its sums over all of them
     counts = (rows.mapInArrow(count, "bucket long, clean long, toxic long")
               .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     total = counts.filter("bucket = -1").first()

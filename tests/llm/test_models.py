@@ -39,6 +39,14 @@ def test_toxic_sentences_are_found(spark):
     assert toxicity.score(odd, nothing).agg(F.max("toxicity")).first()[0] < 0.01
 
 
+def test_toxic_words_do_not_depend_on_partitions(spark):
+    # made-up texts: "grump" stands for an offending word, the others are as common in clean documents
+    rows = [(n, f"word{'abcdefghijklmnopqrst'[n // 20 % 20]} " + ("grump" if n % 20 == 0 else "friend"), int(n % 20 == 0)) for n in range(2000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    few, many = (np.flatnonzero(toxicity.fit(documents.repartition(n), documents)[:-1]) for n in (1, 200))
+    assert len(few) and few.tolist() == many.tolist()
+
+
 def test_quality_without_labels(spark, data_root):
     folder = f"{data_root}/sf0.1"
     found = quality_model.grade_documents(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").toPandas()
