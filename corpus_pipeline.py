@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm import bpe, decontamination, repeats, similar, toxicity
-from meridian.llm.graphs import saved
+from meridian.llm.graphs import SetFilter, saved
 from meridian.session import new_workspace
 from meridian.sources import read_table
 
@@ -23,9 +23,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents the one with the smallest id."""
-    groups = similar.similar_documents(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Of each group of similar documents the one with the smallest id; a row given several times stays once."""
+    groups = saved(similar.similar_documents(docs), new_workspace(spark, "groups"))
+    kept = docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    several = groups.groupBy("doc_id").count().filter("doc_id is not null and count > 1").select("doc_id")
+    if several.isEmpty():
+        return kept
+    among = SetFilter(several)(F.col("doc_id").cast("long"))
+    return kept.filter(~among).unionByName(kept.filter(among).dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

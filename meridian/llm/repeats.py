@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm.graphs import SetFilter, saved, small_batches
@@ -141,8 +141,10 @@ def _repeated_anchors(documents: DataFrame, blocks: int) -> DataFrame:
         anchors, docs, size = anchors[size > 1], docs[size > 1], size[size > 1]
         keys = anchors.astype(np.int64) << 20 | table["block"][0].as_py()
         keys = np.where(size > BUSY, ~keys, keys)
-        order = np.argsort(docs, kind="stable")
+        order = np.lexsort((keys, docs))
         keys, docs = keys[order], docs[order]
+        new = np.append(True, (docs[1:] != docs[:-1]) | (keys[1:] != keys[:-1]))[:len(docs)]
+        keys, docs = keys[new], docs[new]
         starts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
         ends = np.append(starts[1:], len(docs))
         return pa.table({"doc_id": pa.array(docs[starts]),
@@ -153,11 +155,11 @@ def _repeated_anchors(documents: DataFrame, blocks: int) -> DataFrame:
 
 
 def _passages(documents: DataFrame, blocks: int, shards: int) -> DataFrame:
-    """Packed passages of documents (doc_id, text, keys) around repeated anchors, by shard."""
+    """Packed passages of documents (doc_id, version, text, keys) around repeated anchors, by shard."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.array([b" ".join((x or "").encode().split()) for x in batch.column("text").to_pylist()], pa.large_binary())
-            ids, keys = batch.column("doc_id").to_numpy(), batch.column("keys").to_pylist()
+            ids, versions, keys = batch.column("doc_id").to_numpy(), batch.column("version").to_numpy(), batch.column("keys").to_pylist()
             for row, end, words in text_slices(texts.view(pa.large_string())):
                 first, last, anchors = anchored_runs(words)
                 docs, own = words.doc[first], _anchor_key(anchors, blocks)
@@ -182,10 +184,10 @@ def _passages(documents: DataFrame, blocks: int, shards: int) -> DataFrame:
                     doc = words.doc[begin[at]]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([s], pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in (
-                            group[at], ids[row + doc], (begin[at] - words.first[doc]).astype(np.uint32))),
+                            group[at], ids[row + doc], versions[row + doc], (begin[at] - words.first[doc]).astype(np.uint32))),
                          pa.array([b"\n".join([raw[a:b] for a, b in spans])], pa.binary())],
-                        ["shard", "anchors", "docs", "starts", "texts"])
-    return documents.mapInArrow(cut, "shard long, anchors binary, docs binary, starts binary, texts binary")
+                        ["shard", "anchors", "docs", "versions", "starts", "texts"])
+    return documents.mapInArrow(cut, "shard long, anchors binary, docs binary, versions binary, starts binary, texts binary")
 
 
 def _lines(codes: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -197,25 +199,30 @@ def _lines(codes: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _find_repeats(table: pa.Table) -> pa.Table:
-    """doc_id and packed (start, end) word spans of a shard's passages that occurred earlier."""
-    anchors, docs, starts = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
-                             for name, kind in (("anchors", np.uint64), ("docs", np.int64), ("starts", np.uint32)))
+    """doc_id, version and packed (start, end) word spans of a shard's passages that occurred earlier."""
+    anchors, docs, versions, starts = (
+        np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
+        for name, kind in (("anchors", np.uint64), ("docs", np.int64), ("versions", np.int64), ("starts", np.uint32)))
     data = b"\n".join([x.as_py() for x in table["texts"]])
     lines, at = [], 0
     for text in table["texts"]:
         lines.append(_lines(np.frombuffer(text.as_buffer(), np.uint8), at))
         at += len(text.as_buffer()) + 1
     begin, line, content, words = (np.concatenate(x) for x in zip(*lines))
-    order = np.lexsort((starts, docs, anchors))
-    anchors, docs, starts, content, words, begin, line = (x[order] for x in (anchors, docs, starts, content, words, begin, line))
+    order = np.lexsort((starts, versions, docs, anchors))
+    # a row given twice has each passage twice at one place, which is no repeat
+    places = [x[order] for x in (anchors, docs, versions, starts)]
+    order = order[np.append(True, np.any([x[1:] != x[:-1] for x in places], 0))]
+    anchors, docs, versions, starts, content, words, begin, line = (
+        x[order] for x in (anchors, docs, versions, starts, content, words, begin, line))
     first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
     sizes = np.diff(np.append(first, len(anchors)))
     alike = np.minimum.reduceat(content, first) == np.maximum.reduceat(content, first)
     # all passages of an anchor are the same: each but the first is a repeat
     repeat = np.repeat(alike, sizes)
     repeat[first] = False
-    found = [(docs[repeat], starts[repeat].astype(np.int64), starts[repeat] + words[repeat])]
-    own_docs, own_starts, own_ends = [], [], []
+    found = [(docs[repeat], versions[repeat], starts[repeat].astype(np.int64), starts[repeat] + words[repeat])]
+    own_docs, own_versions, own_starts, own_ends = [], [], [], []
     for group in np.flatnonzero(~alike).tolist():
         known, automaton = set(), SuffixAutomaton()
         for n in range(first[group], first[group] + sizes[group]):
@@ -231,22 +238,29 @@ def _find_repeats(table: pa.Table) -> pa.Table:
                 known.add(text)
             for a, b in spans:
                 own_docs.append(docs[n])
+                own_versions.append(versions[n])
                 own_starts.append(a)
                 own_ends.append(b)
-    found.append(tuple(np.array(x, np.int64) for x in (own_docs, own_starts, own_ends)))
-    docs, starts, ends = (np.concatenate([f[n] for f in found]) for n in range(3))
-    order = np.argsort(docs, kind="stable")
-    docs, spans = docs[order], np.stack([starts, ends], 1)[order].astype(np.int64)
-    cuts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
-    return pa.table({"doc_id": pa.array(docs[cuts], pa.int64()),
+    found.append(tuple(np.array(x, np.int64) for x in (own_docs, own_versions, own_starts, own_ends)))
+    docs, versions, starts, ends = (np.concatenate([f[n] for f in found]) for n in range(4))
+    order = np.lexsort((versions, docs))
+    docs, versions, spans = docs[order], versions[order], np.stack([starts, ends], 1)[order].astype(np.int64)
+    cuts = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (versions[1:] != versions[:-1]))[:len(docs)])
+    return pa.table({"doc_id": pa.array(docs[cuts], pa.int64()), "version": pa.array(versions[cuts], pa.int64()),
                      "spans": pa.array([spans[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(docs)))], pa.binary())})
 
 
+def _version() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """doc_id and spans (packed first and last-plus-one words) of windows of 20 words that also start earlier.
+    """doc_id, version and spans (packed first and last-plus-one words) of windows of 20 words that also start earlier.
 
-    Earlier means a smaller doc_id, or the same document and a smaller position. Spans of a document may overlap and
-    come in several rows. ``documents`` needs distinct doc_id and text; null texts and those under 20 words have none.
+    Earlier means a smaller doc_id, or the same document and a smaller position. ``version`` is a hash of the text, which
+    tells different texts of one doc_id apart; the one with the smaller hash is earlier. A row given twice is one
+    document, so neither copy repeats the other. Spans of a document may overlap and come in several rows.
+    ``documents`` needs doc_id and text; null texts and those under 20 words have none.
     """
     with small_batches(documents.sparkSession):
         return _repeated_spans(documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
@@ -258,8 +272,8 @@ def _repeated_spans(documents: DataFrame) -> DataFrame:
     blocks, shards = 1 + chars // COUNT_CHARS, 1 + chars // SHARD_CHARS
     keys = saved(_repeated_anchors(documents, blocks), f"{folder}/anchors")
     some = documents.filter(SetFilter(keys.select("doc_id"))(F.col("doc_id")))
-    keyed = some.join(keys.groupBy("doc_id").agg(F.collect_list("keys").alias("keys")), "doc_id")
-    found = (_passages(keyed, blocks, shards).groupBy("shard").applyInArrow(_find_repeats, "doc_id long, spans binary"))
+    keyed = some.join(keys.groupBy("doc_id").agg(F.collect_list("keys").alias("keys")), "doc_id").withColumn("version", _version())
+    found = (_passages(keyed, blocks, shards).groupBy("shard").applyInArrow(_find_repeats, "doc_id long, version long, spans binary"))
     return saved(found, f"{folder}/spans")
 
 
@@ -299,8 +313,9 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
                                              [*columns, "n_words", "n_removed"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema) + ", n_words long, n_removed long"
-    own = spans.groupBy("doc_id").agg(F.collect_list("spans").alias("_spans"))
-    joined = documents.filter(touched).join(own, "doc_id", "left").select(*kept, "_spans")
+    own = spans.groupBy("doc_id", F.col("version").alias("_version")).agg(F.collect_list("spans").alias("_spans"))
+    joined = (documents.filter(touched).withColumn("_version", _version()).join(own, ["doc_id", "_version"], "left")
+              .select(*kept, "_spans"))
     others = documents.filter(~touched).withColumn("_spans", F.lit(None).cast("array<binary>"))
     return joined.unionByName(others).mapInArrow(cut, fields)
 

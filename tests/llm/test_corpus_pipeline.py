@@ -16,3 +16,10 @@ def test_stages(spark, data_root):
         assert docs.columns == columns or name == corpus_pipeline.STAGES[-1][0]
     assert kept == sorted(kept, reverse=True) and kept[-1] > 0.7 * kept[0]
     assert docs.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+
+
+def test_row_given_twice_stays_once(spark):
+    text, other = (" ".join(f"{letter}{n}" for n in range(30)) for letter in "ab")
+    docs = spark.createDataFrame([(1, text), (1, text), (1, other), (2, text), (3, "short")], "doc_id long, text string")
+    left = corpus_pipeline.cut_repeats(spark, corpus_pipeline.keep_one_of_similar(spark, docs, ""), "")
+    assert sorted(map(tuple, left.collect())) == [(1, text), (1, other), (3, "short")]

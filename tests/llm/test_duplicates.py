@@ -78,6 +78,13 @@ def test_repeated_passages(spark, rows, busy, monkeypatch):
     assert repeats.repeated_spans(documents.limit(0)).count() == 0
 
 
+def test_row_given_twice_is_no_repeat_of_itself(spark):
+    text, other = (" ".join(f"{letter}{n}" for n in range(30)) for letter in "ab")
+    documents = spark.createDataFrame([(1, text), (1, text), (1, other), (2, f"new {text}"), (2, f"new {text}")], "doc_id long, text string")
+    left = repeats.remove_spans(documents, repeats.repeated_spans(documents)).collect()
+    assert sorted((r.doc_id, r.text, r.n_removed) for r in left) == [(1, text, 0), (1, text, 0), (1, other, 0), (2, "new ", 30), (2, "new ", 30)]
+
+
 def test_automaton_finds_longest_matches():
     automaton = repeats.SuffixAutomaton()
     automaton.add(list("abcabd"))
