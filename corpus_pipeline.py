@@ -23,14 +23,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents the one with the smallest id; a row given several times stays once."""
-    groups = saved(similar.similar_documents(docs), new_workspace(spark, "groups"))
-    kept = docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
-    several = groups.groupBy("doc_id").count().filter("doc_id is not null and count > 1").select("doc_id")
-    if several.isEmpty():
-        return kept
-    among = SetFilter(several)(F.col("doc_id").cast("long"))
-    return kept.filter(~among).unionByName(kept.filter(among).dropDuplicates(["doc_id", "text"]))
+    """Of each group of similar documents the one with the smallest id; a row given several times stays once.
+
+    Documents without an id can't be told apart by it, so they all stay.
+    """
+    known, unknown = docs.filter("doc_id is not null"), docs.filter("doc_id is null")
+    groups = saved(similar.similar_documents(known), new_workspace(spark, "groups"))
+    kept = known.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    several = groups.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if not several.isEmpty():
+        among = SetFilter(several)(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)))
+        kept = kept.filter(~among).unionByName(kept.filter(among).dropDuplicates(["doc_id", "text"]))
+    return kept.unionByName(unknown).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

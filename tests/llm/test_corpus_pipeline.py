@@ -23,3 +23,9 @@ def test_row_given_twice_stays_once(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (1, other), (2, text), (3, "short")], "doc_id long, text string")
     left = corpus_pipeline.cut_repeats(spark, corpus_pipeline.keep_one_of_similar(spark, docs, ""), "")
     assert sorted(map(tuple, left.collect())) == [(1, text), (1, other), (3, "short")]
+
+
+def test_documents_without_an_id_stay(spark):
+    rows = [(None, "one two three"), (None, "four five six"), (1, "seven eight"), (1, "seven eight"), (2, "seven eight")]
+    left = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.text for r in left.collect()) == ["four five six", "one two three", "seven eight"]
