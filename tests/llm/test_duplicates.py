@@ -107,6 +107,15 @@ def test_benchmark_leaks(spark):
     assert [(r.first_word, r.n_words) for r in found if (r.doc_id, r.item_id) == (1, 0)] == [(1, 60)]
 
 
+def test_changed_items_are_found_beyond_the_radius(spark):
+    pick = random.Random(4)
+    items = [[f"q{pick.randrange(5000)}" for _ in range(60)] for _ in range(1500)]
+    documents = [(n, " ".join(words[:54] + [f"z{pick.randrange(5000)}" for _ in range(6)])) for n, words in enumerate(items)]
+    found = decontamination.find_items(spark.createDataFrame(documents, "doc_id long, text string"),
+                                       spark.createDataFrame([(n, " ".join(w)) for n, w in enumerate(items)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(n, n) for n in range(1500)]
+
+
 def test_index_keeps_everything_within_the_radius():
     pick = random.Random(2)
     for _ in range(200):
