@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -47,4 +47,19 @@ def next_keys(df: DataFrame, order: Sequence[str], start: Column | int, name: st
     return numbered.withColumn(name, (base + F.col("_k_rn")).cast("long")).drop("_k_rn")
 
 
-__all__ = ["insert_if_absent", "upsert", "replace_by_key", "next_keys"]
+def offset_keys(df: DataFrame, start: int, name: str, folder: str) -> DataFrame:
+    """Distinct keys from `start` upwards without gaps and without a sort: each partition of `df` gets a range of its own.
+
+    Rows are written to `folder` with their place first, so a task that runs again later cannot give other keys.
+    """
+    df.withColumn("_place", F.monotonically_increasing_id()).write.parquet(folder)
+    placed = df.sparkSession.read.parquet(folder).withColumn("_part", F.shiftright("_place", 33))
+    sizes = placed.groupBy("_part").count()
+    # one row per partition of the written rows
+    before = F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    key = F.lit(start) + F.col("_before") + F.col("_place").bitwiseAND((1 << 33) - 1)
+    return placed.join(offsets, "_part").withColumn(name, key.cast("long")).drop("_part", "_place", "_before")
+
+
+__all__ = ["insert_if_absent", "upsert", "replace_by_key", "next_keys", "offset_keys"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.exprs import strip_ws
 from meridian.operators.ordered import with_row_number
+from meridian.plans.warehouse import Warehouse
 from meridian.sources.tables import read_table
 
 RAW_COLUMNS = ["product_id", "product_name", "category", "discounted_price", "actual_price",
@@ -29,9 +30,9 @@ def parse_number(c: str | Column) -> Column:
     return F.when(cleaned != "", cleaned.try_cast("double"))
 
 
-def describe_products(raw: DataFrame) -> DataFrame:
-    """Nested product documents without numbers, for reports that don't return `doc_id`; `review_id` is
-    kept for ordering ties."""
+def describe_products(raw: DataFrame, keep: tuple[str, ...] = ("review_id",)) -> DataFrame:
+    """Nested product documents without numbers, for reports that don't return `doc_id`; the raw columns in `keep`
+    (by default `review_id`, for ordering ties) stay."""
     actual = F.bround(F.coalesce(parse_number("actual_price"), F.lit(0.0)), 2)
     disc_text = F.col("discounted_price")
     discounted = F.bround(F.when(disc_text.isNull() | (disc_text == ""), actual)
@@ -59,7 +60,7 @@ def describe_products(raw: DataFrame) -> DataFrame:
                  rating_category.alias("rating_category")).alias("ratings"),
         F.struct((actual >= 100).alias("premium"), (rating >= 4).alias("highly_rated"),
                  (total >= 50).alias("popular"), (amount > 0).alias("on_sale")).alias("analytics"),
-        original.alias("original_data"), "review_id")
+        original.alias("original_data"), *keep)
 
 
 def product_documents(raw: DataFrame) -> DataFrame:
@@ -79,6 +80,31 @@ def build_product_documents(raw: DataFrame) -> DataFrame:
     return product_documents(raw).select(*DOCUMENT_COLUMNS)
 
 
+REVIEW = ("review_id", "review_title", "review_content")
+
+
+def merged_documents(raw: DataFrame) -> DataFrame:
+    """One document per product with all its distinct reviews, ordered by id, title and content (NULL first).
+
+    Name, category, prices and ratings come from the product's smallest row. Repeated reviews are combined before
+    the shuffle, so a product scraped many times costs no more than its distinct reviews. Rows without a product id form
+    a document of their own.
+    """
+    review = F.when(F.coalesce(*REVIEW).isNotNull(), F.struct(
+        "review_id", F.col("review_title").alias("title"), F.col("review_content").alias("content"))).alias("review")
+    facts = F.struct("product_name", "category", "pricing", "ratings").alias("facts")
+    per_review = (describe_products(raw, REVIEW).select("product_id", facts, review)
+                  .groupBy("product_id", "review").agg(F.min("facts").alias("facts"), F.count(F.lit(1)).alias("copies")))
+    merged = per_review.groupBy("product_id").agg(
+        F.min("facts").alias("facts"), F.sort_array(F.collect_list("review")).alias("reviews"), F.sum("copies").alias("source_rows"))
+    return merged.select("product_id", "facts.*", "reviews", F.size("reviews").alias("review_count"), "source_rows")
+
+
+def replace_collection(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Replace the stored product collection with the merged documents of `raw`."""
+    return warehouse.publish("products", merged_documents(raw))
+
+
 def build_review_documents(raw: DataFrame) -> DataFrame:
     """Flat review rows: numbers parsed (NULL when absent or bad), discount amount, has_review."""
     actual, discounted = parse_number("actual_price"), parse_number("discounted_price")
@@ -277,3 +303,9 @@ def catalogue_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return catalogue_import(spark, read_table(spark, data_dir, "catalog_raw"),
                             new_workspace(spark, "catalogue"))
+
+
+def merge_product_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meridian.session import new_workspace
+
+    return replace_collection(Warehouse(spark, new_workspace(spark, "products")), read_table(spark, data_dir, "catalog_raw"))

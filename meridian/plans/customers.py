@@ -19,7 +19,8 @@ from meridian.functions.exprs import SIGNED_NUMBER_TEXT, safe_div
 from meridian.operators.ordered import checkpointed, exact_quantiles, with_row_number
 from meridian.operators.upsert import upsert
 from meridian.plans.warehouse import STAR_CTES, UNKNOWN_DATE_KEY, Star, Warehouse, build_dim_product
-from meridian.sources.tables import read_table
+from meridian.session import new_workspace
+from meridian.sources.tables import read_if_there, read_table
 
 log = logging.getLogger(__name__)
 AS_OF = dt.date(2025, 1, 1)
@@ -126,13 +127,18 @@ def _number(c: str) -> Column:
     return F.when(t.rlike(SIGNED_NUMBER_TEXT), t.try_cast("double"))
 
 
-def standardize_sources(stg_sales: DataFrame, stg_products: DataFrame) -> dict[str, DataFrame]:
-    """Rename to the common model, parse dates, coerce amounts and add price tiers."""
-    transactions = stg_sales.select(
+def standard_transactions(stg_sales: DataFrame) -> DataFrame:
+    """Staged sales lines in the common model: parsed date, numeric quantity and amount."""
+    return stg_sales.select(
         "transaction_id", "customer_id", "product_id",
         F.try_to_date(F.col("transaction_date"), "yyyy-MM-dd").alias("transaction_date"),
         _number("quantity").alias("quantity"),
         (_number("quantity") * _number("unit_price")).alias("total_amount"))
+
+
+def standardize_sources(stg_sales: DataFrame, stg_products: DataFrame) -> dict[str, DataFrame]:
+    """Rename to the common model, parse dates, coerce amounts and add price tiers."""
+    transactions = standard_transactions(stg_sales)
     price = _number("price")
     tier = (F.when((price > 0) & (price <= 25), "Budget").when((price > 25) & (price <= 100), "Mid-range")
             .when((price > 100) & (price <= 500), "Premium").when(price > 500, "Luxury"))
@@ -204,6 +210,32 @@ def quality_metric_log(gate: DataFrame, run_date: dt.date = AS_OF) -> DataFrame:
                        F.when(F.col("value") >= bar, "PASS").otherwise("FAIL").alias("status"))
 
 
+def log_quality_run(spark: SparkSession, rows: DataFrame, month: dt.date, log: str) -> None:
+    """Check the staged sales loaded in one month and append the four metrics to the log. The log is only ever appended to."""
+    gate = dataset_quality_gate({"transactions": standard_transactions(rows)})
+    (quality_metric_log(gate, month).select(F.col("run_date").alias("run_month"), "metric", "value", "status")
+     .coalesce(1).write.mode("append").parquet(log))
+
+
+def quality_history(spark: SparkSession, stg_sales: DataFrame, log: str) -> DataFrame:
+    """Run the check for every load month that the log doesn't hold yet, in time order, and report the whole log.
+
+    Each run reads its own month only. `fails_so_far` counts a metric's failed runs up to each run; the log has four rows
+    a month, so the window over it stays small. Rows without a load time belong to no run.
+    """
+    month = F.trunc("load_timestamp", "month")
+    months = {r[0] for r in stg_sales.filter("load_timestamp is not null").select(month).distinct().collect()}
+    stored = read_if_there(spark, log)
+    done = {r[0] for r in stored.select("run_month").distinct().collect()} if stored is not None else set()
+    for run in sorted(months - done):
+        end = (run + dt.timedelta(days=32)).replace(day=1)
+        loaded = (F.col("load_timestamp") >= F.lit(run).cast("timestamp")) & (F.col("load_timestamp") < F.lit(end).cast("timestamp"))
+        log_quality_run(spark, stg_sales.filter(loaded), run, log)
+    so_far = Window.partitionBy("metric").orderBy("run_month")
+    return spark.read.schema("run_month date, metric string, value double, status string").parquet(log).withColumn(
+        "fails_so_far", F.count_if(F.col("status") == "FAIL").over(so_far))
+
+
 def referential_integrity(relations: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
     """Per (name, child, child column, parent, parent column): distinct non-NULL child keys, those
     absent from the parent, and 1 − missing / child keys."""
@@ -310,8 +342,6 @@ def behaviour_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from meridian.session import new_workspace
-
     root = new_workspace(spark, "sources")
     sources = standardize_sources(read_table(spark, data_dir, "stg_sales"),
                                   read_table(spark, data_dir, "stg_products"))
@@ -326,8 +356,6 @@ def dataset_quality_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_metric_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from meridian.session import new_workspace
-
     gate = dataset_quality_gate_job(spark, data_dir)
     path = f"{new_workspace(spark, 'metrics')}/quality_metrics"
     quality_metric_log(gate).write.mode("append").parquet(path)
@@ -354,8 +382,6 @@ def product_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_platform_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from meridian.session import new_workspace
-
     processed, _ = daily_platform_run(
         spark, read_table(spark, data_dir, "stg_sales"), read_table(spark, data_dir, "stg_products"),
         star_purchases(spark, data_dir), new_workspace(spark, "platform"))
@@ -439,3 +465,7 @@ SELECT customer_id,
             ELSE 'Low Value' END AS behaviour_segment
 FROM c360
 """
+
+
+def quality_metric_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality_history(spark, read_table(spark, data_dir, "stg_sales"), f"{new_workspace(spark, 'quality')}/log")

@@ -191,14 +191,18 @@ def build_fact_sales(stg_sales: DataFrame, dim_customer: DataFrame, dim_product:
     m = _lookup(m, dim_customer.filter(F.col("customer_id").isNotNull()), "customer_id")
     m = _lookup(m, dim_product, "product_id")
     m = _lookup(m, dim_store, "store_id")
+    return fact_lines(m, ["customer_id", "product_id", "store_id"], ["load_timestamp"] if keep_load_time else [])
+
+
+def fact_lines(measured: DataFrame, members: list[str], extra: list[str] = ()) -> DataFrame:
+    """Number the lines of each transaction and keep the fact's columns; `members` name the columns that refer to dimensions."""
     line = Window.partitionBy("transaction_id").orderBy(
         "load_timestamp", "file_name", "transaction_date", "customer_id", "product_id",
         "store_id", "quantity", "unit_price", "discount", "payment_method", "promotion_code")
-    extra = ["load_timestamp"] if keep_load_time else []
-    return m.select(
+    return measured.select(
         "transaction_id",
         F.row_number().over(line).cast("int").alias("line_item_number"),
-        "date_key", "customer_id", "product_id", "store_id", "quantity_sold",
+        "date_key", *members, "quantity_sold",
         F.col("unit_price_d").alias("unit_price"),
         "discount_amount", "gross_amount", "net_amount", "payment_method", "promotion_code",
         *extra)
@@ -611,7 +615,7 @@ fact AS (
               THEN CAST(CAST(quantity AS INTEGER) * TRY_CAST(unit_price AS DECIMAL(10,2)) AS DECIMAL(12,2))
                    - TRY_CAST(discount AS DECIMAL(10,2))
               ELSE 0 END AS net_amount,
-         payment_method, promotion_code
+         payment_method, promotion_code, load_timestamp
   FROM s),
 dim_customer AS (
   SELECT * FROM (

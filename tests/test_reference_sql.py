@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from meridian.plans import bi, customers, marketing, quality, telemetry, trips, warehouse
+from meridian.plans import bi, customers, history, increments, marketing, quality, telemetry, trips, warehouse
 
 CASES = [
     ("monthly_sales_trend", bi.monthly_sales_trend_job, bi.MONTHLY_SALES_TREND_SQL),
@@ -56,6 +56,10 @@ CASES = [
     ("customer_lifetime_value", marketing.customer_lifetime_value_job, marketing.CUSTOMER_LIFETIME_VALUE_SQL),
     ("build_daily_summary", warehouse.build_daily_summary_job, warehouse.BUILD_DAILY_SUMMARY_SQL),
     ("customers_by_city", warehouse.customers_by_city_job, warehouse.CUSTOMERS_BY_CITY_SQL),
+    ("customer_history_load", history.customer_history_load_job, history.CUSTOMER_HISTORY_SQL),
+    ("segment_revenue_history", history.segment_revenue_history_job, history.SEGMENT_REVENUE_HISTORY_SQL),
+    ("incremental_sales_load", increments.incremental_sales_load_job, increments.INCREMENTAL_SALES_SQL),
+    ("keyed_star_load", increments.keyed_star_load_job, increments.KEYED_STAR_SQL),
 ]
 
 
