@@ -1,5 +1,6 @@
 """Personal data in texts. All addresses and numbers here are made up for the tests."""
 
+import hashlib
 import random
 import re
 
@@ -78,3 +79,13 @@ def test_learnt_weights_recover_hidden_mentions(spark):
         assert found[-1] == ("email", name, False) and len(found) == 3
         hidden += 1
     assert hidden == 50
+
+
+def test_query_lists_every_mention(spark, tmp_path):
+    texts = ["card 4929348385346305 of a1@b.example.com", "from 10.0.0.1", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in pd.personal_data(spark, str(tmp_path)).collect()}
+    expected = [",".join(f"{pd.KINDS[k]}:{s}:{e}" for s, k, e in plain(t or "")) for t in texts]
+    assert [rows[n].spans for n in range(3)] == expected and "email" in expected[0]
+    assert [rows[n].base_sha256 for n in range(3)] == [hashlib.sha256(x.encode()).hexdigest() for x in expected]
+    assert (rows[0].n_email, rows[1].n_ip, rows[2].n_ip) == (1, 1, 0)
