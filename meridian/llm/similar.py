@@ -1,8 +1,9 @@
 """Documents that share most of their word shingles: an exact Jaccard join as a blocked sparse matrix product.
 
 The matrix has a row for each distinct shingle set and a column for each shingle. Rows of a similar pair must meet in a
-short prefix of their columns when all rows order columns alike; the bound follows from the set's size. Frequent
-columns come last in that order, so the prefixes hold rare ones. Blocks of columns are multiplied apart from each other.
+short prefix of their columns when all rows order columns alike; the bound follows from the set's size. Columns of a single
+document come first in that order and frequent ones last, so documents that only share a phrase hardly ever meet. Blocks of
+columns are multiplied apart from each other.
 
 Copies and near copies would give all pairs within a group. So the rows of a column are first linked to one of them only.
 A row that isn't connected to that one is tried with a few others, and if need be compared with every row of its columns.
@@ -13,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ WORDS = 5
 PERCENT = 80
 BLOCK_CHARS = 8_000_000
 FREQUENT = 50
-MOST_FREQUENT_COLUMNS = 1 << 20
+LEVEL_BITS = 1 << 27
 COMPARED_ROWS = 250
 # For rows that aren't connected to the first row of a column, so many others are tried before all.
 MORE_TRIES = 6
@@ -62,37 +64,52 @@ def _by_block(blocks: np.ndarray, count: int, *columns: np.ndarray) -> pa.Record
                                       ["block", "columns", "rows"][: 1 + len(columns)])
 
 
-def _frequent_columns(documents: DataFrame, blocks: int) -> np.ndarray:
-    """Hashes (without their lowest bits) of the columns with the most rows, sorted; at most MOST_FREQUENT_COLUMNS."""
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_sets(words, WORDS)[1] for _, _, words in text_slices(batch.column("text"), LOWER)]
-            hashes = np.concatenate([np.zeros(0, np.uint64), *found])
-            yield _by_block((hashes % np.uint64(blocks)).astype(np.int64), blocks, (hashes >> np.uint64(32)).astype(np.uint32))
+class ColumnLevels:
+    """How common each column is: 0 for a column of one document, 1 for repeated ones, 2 for those in more than FREQUENT.
+
+    Kept as two bit sets of at most LEVEL_BITS bits each, whatever the corpus, of which every block of columns fills its own part.
+    Columns that share a bit get the higher level. Levels only set the order of columns, which may be any order that all
+    documents share, so a full bit set costs time but no link.
+    """
+
+    def __init__(self, documents: DataFrame, blocks: int, chars: int):
+        self.blocks, self.part = blocks, -(-min(LEVEL_BITS, 2 * chars + 64) // blocks // 8) * 8
+        part = self.part
 
-    def count(table: pa.Table) -> pa.Table:
-        found = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["columns"]]))
-        starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
-        sizes = np.diff(np.append(starts, len(found)))
-        often = sizes > FREQUENT
-        column = found[starts[often]].astype(np.int64) << 20 | table["block"][0].as_py()
-        return pa.table({"column": column, "rows": sizes[often]})
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [shingle_sets(words, WORDS)[1] for _, _, words in text_slices(batch.column("text"), LOWER)]
+                hashes = np.concatenate([np.zeros(0, np.uint64), *found])
+                yield _by_block((hashes % np.uint64(blocks)).astype(np.int64), blocks, (hashes >> np.uint64(32)).astype(np.uint32))
 
-    best = (documents.mapInArrow(split, "block long, columns binary").groupBy("block")
-            .applyInArrow(count, "column long, rows long").orderBy(F.col("rows").desc(), "column").limit(MOST_FREQUENT_COLUMNS))
-    return np.sort(best.select("column").toArrow()["column"].to_numpy())
+        def mark(table: pa.Table) -> pa.Table:
+            found = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["columns"]]))
+            starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+            sizes, packed = np.diff(np.append(starts, len(found))), []
+            for least in (2, FREQUENT + 1):
+                bits = np.zeros(part, bool)
+                bits[_slot(found[starts[sizes >= least]], part)] = True
+                packed.append(np.packbits(bits).tobytes())
+            return pa.table({"block": table["block"][:1], "repeated": pa.array(packed[:1], pa.binary()), "frequent": pa.array(packed[1:], pa.binary())})
 
+        self.bits = np.zeros((2, blocks * part // 8), np.uint8)
+        for row in (documents.mapInArrow(split, "block long, columns binary").groupBy("block")
+                    .applyInArrow(mark, "block long, repeated binary, frequent binary").toLocalIterator()):
+            at = slice(row.block * part // 8, (row.block + 1) * part // 8)
+            self.bits[0, at], self.bits[1, at] = np.frombuffer(row.repeated, np.uint8), np.frombuffer(row.frequent, np.uint8)
 
-def _is_frequent(hashes: np.ndarray, blocks: int, frequent: np.ndarray) -> np.ndarray:
-    if not len(frequent):
-        return np.zeros(len(hashes), bool)
-    column = (hashes >> np.uint64(32)).astype(np.int64) << 20 | (hashes % np.uint64(blocks)).astype(np.int64)
-    return frequent[np.minimum(np.searchsorted(frequent, column), len(frequent) - 1)] == column
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        at = (hashes % np.uint64(self.blocks)).astype(np.int64) * self.part + _slot((hashes >> np.uint64(32)).astype(np.uint32), self.part)
+        return (self.bits[:, at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).sum(0)
 
 
-def _meetings(documents: DataFrame, blocks: int, frequent: np.ndarray) -> DataFrame:
+def _slot(columns: np.ndarray, slots: int) -> np.ndarray:
+    return (columns.astype(np.uint64) * np.uint64(slots) >> np.uint64(32)).astype(np.int64)
+
+
+def _meetings(documents: DataFrame, blocks: int, levels: ColumnLevels) -> DataFrame:
     """Packed lists of the rows that meet in one column of their prefixes: rows, and the length of each list."""
-    shared = documents.sparkSession.sparkContext.broadcast(frequent)
+    shared = documents.sparkSession.sparkContext.broadcast(levels)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,14 +117,10 @@ def _meetings(documents: DataFrame, blocks: int, frequent: np.ndarray) -> DataFr
             for _, _, words in text_slices(batch.column("text"), LOWER):
                 docs, hashes = shingle_sets(words, WORDS)
                 sizes, keys = row_keys(words, docs, hashes)
-                often = _is_frequent(hashes, blocks, shared.value)
-                # place in the common order: rare columns by hash, then frequent ones by hash
-                starts = np.cumsum(sizes) - sizes
-                before = np.cumsum(often) - often
-                own_before = before - np.append(before, 0)[starts][docs]
-                total = np.bincount(docs[often], minlength=len(sizes))
-                place = np.arange(len(hashes)) - starts[docs] - own_before
-                place = np.where(often, (sizes - total)[docs] + own_before, place)
+                # place in the common order: by level, then by hash
+                order = np.lexsort((shared.value(hashes), docs))
+                place = np.empty(len(hashes), np.int64)
+                place[order] = np.arange(len(hashes)) - (np.cumsum(sizes) - sizes)[docs]
                 prefix = sizes - (PERCENT * sizes + 99) // 100 + 1
                 chosen = place < prefix[docs]
                 columns.append(hashes[chosen])
@@ -157,39 +170,61 @@ def _summed(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
-def _links_to_one(meetings: DataFrame, tries: range, only: DataFrame | None = None) -> DataFrame:
-    """Each row of a list (or those in ``only``) with one row of the list for each try: the smallest in a new order."""
-    bits = SetFilter(only).bits if only is not None else None
+def _first_rows(rows: np.ndarray, sizes: np.ndarray, turn: int) -> np.ndarray:
+    """For every row of every list the list's smallest row in the order of this turn."""
+    order = mix(rows.view(np.uint64) + np.uint64(turn))
+    return np.repeat(rows[order == np.repeat(np.minimum.reduceat(order, np.cumsum(sizes) - sizes), sizes)], sizes)
+
+
+def pair_keys(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    low, high = np.minimum(one, other).view(np.uint64), np.maximum(one, other).view(np.uint64)
+    return mix(mix(low) + high).view(np.int64)
+
+
+def _pair_filter(pairs: DataFrame) -> SetFilter:
+    @F.pandas_udf("long")
+    def key(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series(pair_keys(a.to_numpy(), b.to_numpy()))
+    return SetFilter(pairs.select(key("a", "b")))
+
+
+def _links_to_one(meetings: DataFrame, tries: range, apart: DataFrame | None = None) -> DataFrame:
+    """Each row of a list with one row of the list for each try. With ``apart``, the pairs of a row and its list's first row
+    that aren't connected, only the rows of such pairs."""
+    bits = _pair_filter(apart).bits if apart is not None else None
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sizes in _lists(batches):
             if not len(rows):
                 continue
-            starts, wanted = np.cumsum(sizes) - sizes, np.ones(len(rows), bool) if bits is None else in_filter(bits.value, rows)
+            wanted = np.ones(len(rows), bool) if bits is None else in_filter(bits.value, pair_keys(rows, _first_rows(rows, sizes, 0)))
             for turn in tries:
-                order = mix(rows.view(np.uint64) + np.uint64(turn))
-                chosen = rows[order == np.repeat(np.minimum.reduceat(order, starts), sizes)]
-                yield from count_pairs(np.repeat(chosen, sizes)[wanted], rows[wanted])
+                yield from count_pairs(_first_rows(rows, sizes, turn)[wanted], rows[wanted])
     return _summed(meetings.mapInArrow(pair, _PAIRS))
 
 
-def _links_to_all(meetings: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """Each unsettled row with every row of its lists."""
-    bits = SetFilter(unsettled).bits
+def _links_to_all(meetings: DataFrame, apart: DataFrame) -> DataFrame:
+    """Each row that isn't connected to its list's first row with every row of the list.
+
+    Rows that are connected to the first one are connected to each other, so no pair of them is missed.
+    """
+    bits = _pair_filter(apart).bits
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sizes in _lists(batches):
+            if not len(rows):
+                continue
             starts = np.cumsum(sizes) - sizes
-            at = np.flatnonzero(in_filter(bits.value, rows))
+            alone = in_filter(bits.value, pair_keys(rows, _first_rows(rows, sizes, 0)))
+            at = np.flatnonzero(alone)
             own = np.repeat(np.arange(len(sizes)), sizes)[at]
-            # a pair of two unsettled rows is met from both sides; it counts once per list
-            both = in_filter(bits.value, rows)
-            for some in np.array_split(np.arange(len(at)), 1 + int(sizes[own].sum()) // 2_000_000):
+            for some in np.array_split(np.arange(len(at)), 1 + int(sizes[own].sum()) // 500_000):
                 length = sizes[own[some]]
                 shift = starts[own[some]] - (np.cumsum(length) - length)
                 other = np.repeat(shift, length) + np.arange(length.sum())
                 one = np.repeat(at[some], length)
-                once = ~both[other] | (one < other)
+                # a pair of two such rows is met from both sides; it counts once per list
+                once = ~alone[other] | (one < other)
                 yield from count_pairs(rows[one[once]], rows[other[once]])
     return _summed(meetings.mapInArrow(pair, _PAIRS))
 
@@ -254,15 +289,14 @@ def _similar(documents: DataFrame) -> DataFrame:
     rows = saved(_rows(documents), f"{folder}/rows")
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
-    meetings = saved(_meetings(documents, blocks, _frequent_columns(documents, blocks)), f"{folder}/meetings")
+    meetings = saved(_meetings(documents, blocks, ColumnLevels(documents, blocks, chars)), f"{folder}/meetings")
     hubs = saved(_links_to_one(meetings, range(1)), f"{folder}/hubs")
     compared = saved(_compare(hubs, rows, documents), f"{folder}/compared-0")
     groups = components(compared.filter("linked"), f"{folder}/groups-0")
     for turn, candidates in enumerate((lambda some: _links_to_one(meetings, range(1, 1 + MORE_TRIES), some),
                                        lambda some: _links_to_all(meetings, some)), 1):
         # rows that meet the first row of a column but aren't connected to it
-        apart = _apart(hubs, groups)
-        unsettled = saved(apart.select("a").union(apart.select("b")).distinct(), f"{folder}/unsettled-{turn}")
+        unsettled = saved(_apart(hubs, groups).select("a", "b"), f"{folder}/unsettled-{turn}")
         pairs = _apart(candidates(unsettled), groups).join(compared.select("a", "b"), ["a", "b"], "left_anti")
         more = saved(_compare(pairs, rows, documents), f"{folder}/compared-{turn}")
         if not more.filter("linked").isEmpty():
