@@ -29,9 +29,19 @@ PERCENT = 80
 BLOCK_CHARS = 8_000_000
 FREQUENT = 50
 LEVEL_BITS = 1 << 27
+# sizes of one class differ by less than this factor, which is a little over 1 / 0.8
+SIZE_CLASS = 1.26
+# number of a row's columns, and how many of them other documents have, too
+COUNTS = np.dtype([("size", np.uint32), ("repeated", np.uint32)])
 COMPARED_ROWS = 250
-# For rows that aren't connected to the first row of a column, so many others are tried before all.
+# Every row is tried with so many rows of each of its lists.
+FIRST_ROWS = 3
+# For rows that aren't connected to these, so many others are tried at a time, and again while fewer than
+# this share of them stay.
 MORE_TRIES = 6
+SETTLING = 0.7
+# Pairs counted in some of their common columns only need this share of the overlap that similar sets have in all of them.
+SOME_LISTS = 0.25
 
 
 def row_keys(words: Words, docs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +71,7 @@ def _by_block(blocks: np.ndarray, count: int, *columns: np.ndarray) -> pa.Record
     some = np.flatnonzero(np.diff(cuts))
     packed = [[c[order[cuts[b]: cuts[b + 1]]].tobytes() for b in some] for c in columns]
     return pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), *(pa.array(p, pa.binary()) for p in packed)],
-                                      ["block", "columns", "rows"][: 1 + len(columns)])
+                                      ["block", "columns", "rows", "counts"][: 1 + len(columns)])
 
 
 class ColumnLevels:
@@ -108,41 +118,57 @@ def _slot(columns: np.ndarray, slots: int) -> np.ndarray:
 
 
 def _meetings(documents: DataFrame, blocks: int, levels: ColumnLevels) -> DataFrame:
-    """Packed lists of the rows that meet in one column of their prefixes: rows, and the length of each list."""
+    """Packed lists of the rows that meet in one column of their prefixes: rows, their COUNTS, and the length of each list. Rows that
+    share most of their columns with others come first; in a group of near copies, that is where the common original stands.
+
+    A similar set has at least 0.8 of the other's size, so the two are in the same size class or in neighbouring ones. Each list
+    holds the rows of one class and of the next, and rows of other sizes never meet.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(levels)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            columns, rows, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, COUNTS)]
             for _, _, words in text_slices(batch.column("text"), LOWER):
                 docs, hashes = shingle_sets(words, WORDS)
                 sizes, keys = row_keys(words, docs, hashes)
                 # place in the common order: by level, then by hash
-                order = np.lexsort((shared.value(hashes), docs))
+                level = shared.value(hashes)
+                order = np.lexsort((level, docs))
                 place = np.empty(len(hashes), np.int64)
                 place[order] = np.arange(len(hashes)) - (np.cumsum(sizes) - sizes)[docs]
                 prefix = sizes - (PERCENT * sizes + 99) // 100 + 1
                 chosen = place < prefix[docs]
                 columns.append(hashes[chosen])
                 rows.append(keys[docs[chosen]])
-            columns, rows = np.concatenate(columns), np.concatenate(rows)
-            yield _by_block((columns % np.uint64(blocks)).astype(np.int64), blocks, (columns >> np.uint64(32)).astype(np.uint32), rows)
+                own = np.zeros(len(sizes), COUNTS)
+                own["size"], own["repeated"] = sizes, np.bincount(docs[level > 0], minlength=len(sizes))
+                counts.append(own[docs[chosen]])
+            columns, rows, counts = map(np.concatenate, (columns, rows, counts))
+            yield _by_block((columns % np.uint64(blocks)).astype(np.int64), blocks, (columns >> np.uint64(32)).astype(np.uint32), rows, counts)
 
     def meet(table: pa.Table) -> pa.Table:
         columns = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["columns"]])
         rows = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["rows"]])
-        order = np.lexsort((rows, columns))
-        columns, rows = columns[order], rows[order]
-        new = np.append(True, (columns[1:] != columns[:-1]) | (rows[1:] != rows[:-1]))
-        columns, rows = columns[new], rows[new]
-        starts = np.flatnonzero(np.append(True, columns[1:] != columns[:-1]))
-        sizes = np.diff(np.append(starts, len(columns)))
-        several = np.repeat(sizes > 1, sizes)
-        return pa.table({"rows": pa.array([rows[several].tobytes()], pa.binary()),
-                         "sizes": pa.array([sizes[sizes > 1].astype(np.int64).tobytes()], pa.binary())})
-
-    return (documents.mapInArrow(split, "block long, columns binary, rows binary").groupBy("block")
-            .applyInArrow(meet, "rows binary, sizes binary"))
+        counts = np.concatenate([np.frombuffer(x.as_buffer(), COUNTS) for x in table["counts"]])
+        own = 1 + (np.log(counts["size"]) / np.log(SIZE_CLASS)).astype(np.int64)
+        # each row in the list of its own class, and in that of the class below
+        lists = np.concatenate([columns.astype(np.int64) << 9 | own, columns.astype(np.int64) << 9 | own - 1])
+        order = np.lexsort((np.tile(rows, 2), np.tile(1 - counts["repeated"] / counts["size"], 2), lists))
+        lists, first, order = lists[order], order < len(rows), order % max(len(rows), 1)
+        rows, counts = rows[order], counts[order]
+        new = np.append(True, (lists[1:] != lists[:-1]) | (rows[1:] != rows[:-1]))
+        lists, rows, counts, first = lists[new], rows[new], counts[new], first[new]
+        starts = np.flatnonzero(np.append(True, lists[1:] != lists[:-1]))
+        sizes = np.diff(np.append(starts, len(lists)))
+        # a list without a row of its own class repeats a part of the next one
+        kept = (sizes > 1) & np.logical_or.reduceat(first, starts)
+        some = np.repeat(kept, sizes)
+        return pa.table({"rows": pa.array([rows[some].tobytes()], pa.binary()), "counts": pa.array([counts[some].tobytes()], pa.binary()),
+                         "sizes": pa.array([sizes[kept].astype(np.int64).tobytes()], pa.binary())})
+
+    return (documents.mapInArrow(split, "block long, columns binary, rows binary, counts binary").groupBy("block")
+            .applyInArrow(meet, "rows binary, counts binary, sizes binary"))
 
 
 _PAIRS = "a long, b long, shared long"
@@ -160,20 +186,40 @@ def count_pairs(first: np.ndarray, second: np.ndarray) -> Iterator[pa.RecordBatc
                                          ["a", "b", "shared"])
 
 
-def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for packed, lengths in zip(batch.column("rows"), batch.column("sizes")):
-            yield np.frombuffer(packed.as_buffer(), np.int64), np.frombuffer(lengths.as_buffer(), np.int64)
+        for packed, counts, lengths in zip(batch.column("rows"), batch.column("counts"), batch.column("sizes")):
+            if len(packed.as_py()):
+                yield (np.frombuffer(packed.as_buffer(), np.int64), np.frombuffer(counts.as_buffer(), COUNTS),
+                       np.frombuffer(lengths.as_buffer(), np.int64))
+
+
+def _may_link(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether sets with these COUNTS can be similar: only repeated columns can be in both, and 0.8 / 1.8 of all must be."""
+    small, large = np.minimum(one["size"], other["size"]).astype(np.int64), np.maximum(one["size"], other["size"]).astype(np.int64)
+    both = np.minimum(one["repeated"], other["repeated"]).astype(np.int64)
+    return (100 * small >= PERCENT * large) & ((100 + PERCENT) * both >= PERCENT * (small + large))
 
 
 def _summed(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
-def _first_rows(rows: np.ndarray, sizes: np.ndarray, turn: int) -> np.ndarray:
-    """For every row of every list the list's smallest row in the order of this turn."""
-    order = mix(rows.view(np.uint64) + np.uint64(turn))
-    return np.repeat(rows[order == np.repeat(np.minimum.reduceat(order, np.cumsum(sizes) - sizes), sizes)], sizes)
+def _places(sizes: np.ndarray, turn: int) -> np.ndarray:
+    """For every row of every list the place of the list's row number ``turn``, or its last."""
+    return np.repeat(np.cumsum(sizes) - sizes + np.minimum(turn, sizes - 1), sizes)
+
+
+def _alone(bits: np.ndarray, rows: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Rows not known to be connected to the first row of their list, itself or through one of the next few rows.
+
+    The filter holds the pairs that were tried and aren't connected.
+    """
+    settled = rows == rows[_places(sizes, 0)]
+    for turn in range(FIRST_ROWS):
+        other = _places(sizes, turn)
+        settled = settled | (settled[other] & _may_link(counts, counts[other]) & ~in_filter(bits, pair_keys(rows, rows[other])))
+    return ~settled
 
 
 def pair_keys(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -188,18 +234,26 @@ def _pair_filter(pairs: DataFrame) -> SetFilter:
     return SetFilter(pairs.select(key("a", "b")))
 
 
+def _nearest(pairs: DataFrame) -> DataFrame:
+    """Of each row's pairs the one that shares most columns; a row needs one connection to be in its group."""
+    both = pairs.select(F.col("a").alias("row"), F.struct("shared", F.col("b").alias("other")).alias("near")).unionByName(
+        pairs.select(F.col("b").alias("row"), F.struct("shared", F.col("a").alias("other")).alias("near")))
+    best = both.groupBy("row").agg(F.max("near").alias("near"))
+    return best.select(F.least("row", "near.other").alias("a"), F.greatest("row", "near.other").alias("b"), "near.shared").distinct()
+
+
 def _links_to_one(meetings: DataFrame, tries: range, apart: DataFrame | None = None) -> DataFrame:
-    """Each row of a list with one row of the list for each try. With ``apart``, the pairs of a row and its list's first row
-    that aren't connected, only the rows of such pairs."""
+    """Each row of a list with one row of the list for each try. With ``apart``, the pairs tried before that
+    aren't connected, only rows that aren't connected to their list's first row."""
     bits = _pair_filter(apart).bits if apart is not None else None
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, sizes in _lists(batches):
-            if not len(rows):
-                continue
-            wanted = np.ones(len(rows), bool) if bits is None else in_filter(bits.value, pair_keys(rows, _first_rows(rows, sizes, 0)))
+        for rows, counts, sizes in _lists(batches):
+            wanted = np.ones(len(rows), bool) if bits is None else _alone(bits.value, rows, counts, sizes)
             for turn in tries:
-                yield from count_pairs(_first_rows(rows, sizes, turn)[wanted], rows[wanted])
+                other = _places(sizes, turn)
+                some = wanted & _may_link(counts, counts[other]) & np.repeat(sizes > turn, sizes)
+                yield from count_pairs(rows[other[some]], rows[some])
     return _summed(meetings.mapInArrow(pair, _PAIRS))
 
 
@@ -211,11 +265,9 @@ def _links_to_all(meetings: DataFrame, apart: DataFrame) -> DataFrame:
     bits = _pair_filter(apart).bits
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, sizes in _lists(batches):
-            if not len(rows):
-                continue
+        for rows, counts, sizes in _lists(batches):
             starts = np.cumsum(sizes) - sizes
-            alone = in_filter(bits.value, pair_keys(rows, _first_rows(rows, sizes, 0)))
+            alone = _alone(bits.value, rows, counts, sizes)
             at = np.flatnonzero(alone)
             own = np.repeat(np.arange(len(sizes)), sizes)[at]
             for some in np.array_split(np.arange(len(at)), 1 + int(sizes[own].sum()) // 500_000):
@@ -224,7 +276,7 @@ def _links_to_all(meetings: DataFrame, apart: DataFrame) -> DataFrame:
                 other = np.repeat(shift, length) + np.arange(length.sum())
                 one = np.repeat(at[some], length)
                 # a pair of two such rows is met from both sides; it counts once per list
-                once = ~alone[other] | (one < other)
+                once = (~alone[other] | (one < other)) & _may_link(counts[one], counts[other])
                 yield from count_pairs(rows[one[once]], rows[other[once]])
     return _summed(meetings.mapInArrow(pair, _PAIRS))
 
@@ -244,18 +296,19 @@ def _alike(left: np.ndarray, right: np.ndarray) -> bool:
     return 100 * both >= PERCENT * (len(left) + len(right) - both)
 
 
-def _compare(pairs: DataFrame, rows: DataFrame, documents: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, rows: DataFrame, documents: DataFrame, share: float) -> DataFrame:
     """a, b and linked for the pairs (a, b, shared) that may be similar: whether their whole shingle sets reach the threshold.
 
     Similar sets need an overlap of 0.8 / 1.8 of their sizes together. The part beyond a prefix holds less than 0.8 of a
-    set, so the number of shared prefix columns has a lower bound, too. Pairs below either bound are left out.
+    set, so the number of shared prefix columns has a lower bound, too. Pairs below either bound are left out; where ``shared``
+    counts some of the columns, a ``share`` of the bound is asked for.
     """
     one = rows.filter("row is not null").groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
     sized = (pairs.join(one.select(F.col("row").alias("a"), F.col("doc_id").alias("doc_a"), F.col("n").alias("n_a")), "a")
              .join(one.select(F.col("row").alias("b"), F.col("doc_id").alias("doc_b"), F.col("n").alias("n_b")), "b")
              .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT)
-             .filter(F.col("shared") >= (F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT)
-                     - F.ceil(F.greatest("n_a", "n_b") * PERCENT / 100) + 1 - 1e-6))
+             .filter(F.col("shared") >= share * ((F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT)
+                                                 - F.ceil(F.greatest("n_a", "n_b") * PERCENT / 100) + 1) - 1e-6))
     sized = saved(sized.select("a", "b", "doc_a", "doc_b"), new_workspace(pairs.sparkSession, "similar-pairs"))
 
     def texts(side: str) -> DataFrame:
@@ -290,18 +343,27 @@ def _similar(documents: DataFrame) -> DataFrame:
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
     meetings = saved(_meetings(documents, blocks, ColumnLevels(documents, blocks, chars)), f"{folder}/meetings")
-    hubs = saved(_links_to_one(meetings, range(1)), f"{folder}/hubs")
-    compared = saved(_compare(hubs, rows, documents), f"{folder}/compared-0")
-    groups = components(compared.filter("linked"), f"{folder}/groups-0")
-    for turn, candidates in enumerate((lambda some: _links_to_one(meetings, range(1, 1 + MORE_TRIES), some),
-                                       lambda some: _links_to_all(meetings, some)), 1):
-        # rows that meet the first row of a column but aren't connected to it
+    hubs = saved(_links_to_one(meetings, range(FIRST_ROWS)), f"{folder}/hubs")
+    compared = saved(_compare(_nearest(hubs), rows, documents, SOME_LISTS), f"{folder}/compared-0")
+    groups, turn, before = components(compared.filter("linked"), f"{folder}/groups-0"), 0, None
+    while True:
+        turn += 1
+        # rows that meet the first rows of a column but aren't connected to them
         unsettled = saved(_apart(hubs, groups).select("a", "b"), f"{folder}/unsettled-{turn}")
-        pairs = _apart(candidates(unsettled), groups).join(compared.select("a", "b"), ["a", "b"], "left_anti")
-        more = saved(_compare(pairs, rows, documents), f"{folder}/compared-{turn}")
+        left = unsettled.count()
+        # other rows are tried as long as that settles many; what then remains is compared with all rows of its lists
+        last = before is not None and left > before * SETTLING
+        if last:
+            pairs, share = _apart(_links_to_all(meetings, unsettled), groups), 1.0
+        else:
+            tries = _links_to_one(meetings, range(FIRST_ROWS + (turn - 1) * MORE_TRIES, FIRST_ROWS + turn * MORE_TRIES), unsettled)
+            pairs, share = _nearest(_apart(tries, groups)), SOME_LISTS
+        more = saved(_compare(pairs.join(compared.select("a", "b"), ["a", "b"], "left_anti"), rows, documents, share), f"{folder}/compared-{turn}")
         if not more.filter("linked").isEmpty():
-            compared = compared.unionByName(more)
-            groups = components(compared.filter("linked"), f"{folder}/groups-{turn}")
+            groups = components(compared.unionByName(more).filter("linked"), f"{folder}/groups-{turn}")
+        compared, before = compared.unionByName(more), left
+        if last or not left:
+            break
     group = rows.join(groups.withColumnRenamed("item", "row"), "row", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "row").alias("group"))
     smallest = group.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
