@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.llm.graphs import tidy
 from meridian.llm.words import Spans
 from meridian.sources import read_table
 
@@ -274,9 +275,10 @@ def encode(documents: DataFrame, path: str, decode: bool = False) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.slice(start, len(some)).columns, *new[: len(added)]],
                                                  [*batch.schema.names, *added])
                 start += len(some)
+        _loaded.clear()
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema]
-    return documents.mapInArrow(encoded, ", ".join([*fields, "ids binary", "decoded string"][: len(fields) + len(added)]))
+    return documents.mapInArrow(tidy(encoded), ", ".join([*fields, "ids binary", "decoded string"][: len(fields) + len(added)]))
 
 
 def decode(column: Column, path: str) -> Column:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,21 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def tidy(task: Callable) -> Callable:
+    """Make a function for mapInArrow give its freed memory back to the system at the end.
+
+    Python workers live on and serve later tasks, and several idle ones can share an executor with the working ones.
+    """
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # in glibc only
+        if trim:
+            trim(0)
+    return run
+
+
 def saved(frame: DataFrame, path: str) -> DataFrame:
     """Write a frame to shared storage and read it back, so that nothing before it runs again."""
     frame.write.parquet(path)

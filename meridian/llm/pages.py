@@ -84,11 +84,19 @@ class PageTree(HTMLParser):
         self.tags.append(tag)
         self.parents.append(parent)
         self.names.append(tuple(words))
-        self.labels.append(int(given.get("data-content") or self.labels[parent]))
+        label = given.get("data-content")
+        self.labels.append(int(label) if label in ("0", "1") else self.labels[parent])
         self.chars.append(0)
         self.linked.append(0)
         self._silent += tag in SILENT
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers take an unknown section as a comment; the parser raises an error."""
+        try:
+            return super().parse_marked_section(start, report)
+        except AssertionError:
+            return self.parse_bogus_comment(start)
+
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self._links = max(0, self._links - (tag == "a"))

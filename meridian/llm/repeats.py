@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm.graphs import SetFilter, saved, small_batches
+from meridian.llm.graphs import SetFilter, saved, small_batches, tidy
 from meridian.llm.words import Spans, Words, text_slices
 from meridian.session import new_workspace
 from meridian.sources import read_table
@@ -150,7 +150,7 @@ def _repeated_anchors(documents: DataFrame, blocks: int) -> DataFrame:
         return pa.table({"doc_id": pa.array(docs[starts]),
                          "keys": pa.array([keys[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())})
 
-    return (documents.mapInArrow(split, "block long, anchors binary, docs binary").groupBy("block")
+    return (documents.mapInArrow(tidy(split), "block long, anchors binary, docs binary").groupBy("block")
             .applyInArrow(count, "doc_id long, keys binary"))
 
 
@@ -187,7 +187,7 @@ def _passages(documents: DataFrame, blocks: int, shards: int) -> DataFrame:
                             group[at], ids[row + doc], versions[row + doc], (begin[at] - words.first[doc]).astype(np.uint32))),
                          pa.array([b"\n".join([raw[a:b] for a, b in spans])], pa.binary())],
                         ["shard", "anchors", "docs", "versions", "starts", "texts"])
-    return documents.mapInArrow(cut, "shard long, anchors binary, docs binary, versions binary, starts binary, texts binary")
+    return documents.mapInArrow(tidy(cut), "shard long, anchors binary, docs binary, versions binary, starts binary, texts binary")
 
 
 def _lines(codes: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -317,7 +317,7 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     joined = (documents.filter(touched).withColumn("_version", _version()).join(own, ["doc_id", "_version"], "left")
               .select(*kept, "_spans"))
     others = documents.filter(~touched).withColumn("_spans", F.lit(None).cast("array<binary>"))
-    return joined.unionByName(others).mapInArrow(cut, fields)
+    return joined.unionByName(others).mapInArrow(tidy(cut), fields)
 
 
 def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm.graphs import SetFilter, components, in_filter, saved, small_batches
+from meridian.llm.graphs import SetFilter, components, in_filter, saved, small_batches, tidy
 from meridian.llm.words import LOWER, Words, mix, shingle_sets, text_slices
 from meridian.session import new_workspace
 from meridian.sources import read_table
@@ -61,7 +61,7 @@ def _rows(documents: DataFrame) -> DataFrame:
             rows = np.concatenate([np.zeros(0, np.int64), *(r for _, r in found)])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()),
                                               pa.array(rows, pa.int64(), mask=sizes == 0)], ["doc_id", "n_shingles", "row"])
-    return documents.mapInArrow(keys, "doc_id long, n_shingles long, row long")
+    return documents.mapInArrow(tidy(keys), "doc_id long, n_shingles long, row long")
 
 
 def _by_block(blocks: np.ndarray, count: int, *columns: np.ndarray) -> pa.RecordBatch:
@@ -103,7 +103,7 @@ class ColumnLevels:
             return pa.table({"block": table["block"][:1], "repeated": pa.array(packed[:1], pa.binary()), "frequent": pa.array(packed[1:], pa.binary())})
 
         self.bits = np.zeros((2, blocks * part // 8), np.uint8)
-        for row in (documents.mapInArrow(split, "block long, columns binary").groupBy("block")
+        for row in (documents.mapInArrow(tidy(split), "block long, columns binary").groupBy("block")
                     .applyInArrow(mark, "block long, repeated binary, frequent binary").toLocalIterator()):
             at = slice(row.block * part // 8, (row.block + 1) * part // 8)
             self.bits[0, at], self.bits[1, at] = np.frombuffer(row.repeated, np.uint8), np.frombuffer(row.frequent, np.uint8)
@@ -167,7 +167,7 @@ def _meetings(documents: DataFrame, blocks: int, levels: ColumnLevels) -> DataFr
         return pa.table({"rows": pa.array([rows[some].tobytes()], pa.binary()), "counts": pa.array([counts[some].tobytes()], pa.binary()),
                          "sizes": pa.array([sizes[kept].astype(np.int64).tobytes()], pa.binary())})
 
-    return (documents.mapInArrow(split, "block long, columns binary, rows binary, counts binary").groupBy("block")
+    return (documents.mapInArrow(tidy(split), "block long, columns binary, rows binary, counts binary").groupBy("block")
             .applyInArrow(meet, "rows binary, counts binary, sizes binary"))
 
 
@@ -254,7 +254,7 @@ def _links_to_one(meetings: DataFrame, tries: range, apart: DataFrame | None = N
                 other = _places(sizes, turn)
                 some = wanted & _may_link(counts, counts[other]) & np.repeat(sizes > turn, sizes)
                 yield from count_pairs(rows[other[some]], rows[some])
-    return _summed(meetings.mapInArrow(pair, _PAIRS))
+    return _summed(meetings.mapInArrow(tidy(pair), _PAIRS))
 
 
 def _links_to_all(meetings: DataFrame, apart: DataFrame) -> DataFrame:
@@ -278,7 +278,7 @@ def _links_to_all(meetings: DataFrame, apart: DataFrame) -> DataFrame:
                 # a pair of two such rows is met from both sides; it counts once per list
                 once = (~alone[other] | (one < other)) & _may_link(counts[one], counts[other])
                 yield from count_pairs(rows[one[once]], rows[other[once]])
-    return _summed(meetings.mapInArrow(pair, _PAIRS))
+    return _summed(meetings.mapInArrow(tidy(pair), _PAIRS))
 
 
 def _text_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -323,7 +323,7 @@ def _compare(pairs: DataFrame, rows: DataFrame, documents: DataFrame, share: flo
                 yield pa.RecordBatch.from_arrays([some.column("a"), some.column("b"), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
     return (sized.join(texts("a"), "doc_a").join(texts("b"), "doc_b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(compare, "a long, b long, linked boolean"))
+            .mapInArrow(tidy(compare), "a long, b long, linked boolean"))
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.llm.graphs import tidy
 from meridian.llm.words import LETTERS, Words, text_slices
 from meridian.sources import read_table
 
@@ -64,7 +65,7 @@ def _select_features(rows: DataFrame) -> np.ndarray:
                                           pa.array(np.append(counts[1][some], totals[1]))], ["bucket", "clean", "toxic"])
 
     # a bucket's clean and toxic documents can be in different tasks, so it is judged only by its sums over all of them
-    counts = (rows.mapInArrow(count, "bucket long, clean long, toxic long")
+    counts = (rows.mapInArrow(tidy(count), "bucket long, clean long, toxic long")
               .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     total = counts.filter("bucket = -1").first()
     if total is None or not total.toxic or not total.clean:
@@ -103,7 +104,7 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS)
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(ids), pa.array(sentences)],
                                              ["toxic", "ids", "sentences"])
 
-    found = rows.mapInArrow(reduce, "toxic int, ids binary, sentences binary").toArrow()
+    found = rows.mapInArrow(tidy(reduce), "toxic int, ids binary, sentences binary").toArrow()
     ids = [np.frombuffer(x.as_py(), np.int32) for x in found["ids"]]
     sentences = [np.frombuffer(x.as_py(), np.int32) for x in found["sentences"]]
     weights[features], weights[-1] = _train(ids, sentences, found["toxic"].to_numpy(), len(features))
@@ -166,7 +167,7 @@ def score(documents: DataFrame, weights: np.ndarray, threshold: float = 0.3) ->
                  pa.array(offending, pa.list_(pa.string()))], [*batch.schema.names, "toxicity", "offending"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(scored, f"{fields}, toxicity double, offending array<string>")
+    return documents.mapInArrow(tidy(scored), f"{fields}, toxicity double, offending array<string>")
 
 
 def held_out_rows(doc_id: str = "doc_id"):

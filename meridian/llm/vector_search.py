@@ -135,7 +135,7 @@ def _search(vectors: DataFrame, queries: DataFrame, shards: range, total: int, k
                 tree = tree or BallTree(np.concatenate(ids), np.concatenate(rows))
                 scores, found = tree.search(own, np.frombuffer(row["vectors"]).reshape(len(own), -1),
                                             np.frombuffer(row["floors"]), k)
-                query, place = np.nonzero(found >= 0)
+                query, place = np.nonzero(scores > -np.inf)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own[query]), pa.array(found[query, place]), pa.array(scores[query, place].astype(np.int64))],
                     ["query_id", "vec_id", "score"])
@@ -153,14 +153,17 @@ def _search(vectors: DataFrame, queries: DataFrame, shards: range, total: int, k
 def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """query_id, rank, vec_id and score of each query's k highest integer inner products, ties to the smaller id.
 
-    ``vectors`` has vec_id (distinct and not negative) and vector, an array of whole numbers as doubles. Rows with a null vector,
-    a null component or a component that isn't finite take no part; all vectors need the same length, and scores must stay below 2^53.
+    ``vectors`` has vec_id (distinct) and vector, an array of whole numbers as doubles. Rows with a null vector, a null component
+    or a component that isn't finite take no part, nor do vectors of another length than the most common one (of equally common
+    ones the smallest). Scores must stay below 2^53.
     """
     good = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & (F.size("vector") > 0) & F.forall(
         "vector", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     vectors = vectors.filter(good).select(F.col("vec_id").cast("long"), "vector")
+    length, count = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.col("count").desc(), "n").first() or (0, 0)
+    vectors = vectors.filter(F.size("vector") == length)
     queries = vectors.filter(is_query).select(F.col("vec_id").alias("query_id"), "vector")
-    total = 1 + vectors.count() // SHARD_ROWS
+    total = 1 + count // SHARD_ROWS
     start = queries.withColumn("floor", F.lit(float("-inf")))
     found = _search(vectors, start, range(1), total, k)
     if total > 1:

@@ -29,3 +29,21 @@ def test_documents_without_an_id_stay(spark):
     rows = [(None, "one two three"), (None, "four five six"), (1, "seven eight"), (1, "seven eight"), (2, "seven eight")]
     left = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(r.text for r in left.collect()) == ["four five six", "one two three", "seven eight"]
+
+
+def test_columns_of_the_same_names_and_empty_tables(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    names = {"toxicity": "high", "offending": 1, "n_words": "many", "n_removed": None, "linked": True}
+    docs = read_table(spark, folder, "documents").withColumns({n: corpus_pipeline.F.lit(v).cast("string") for n, v in names.items()})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, folder)
+        assert left.dtypes == docs.dtypes and stage(spark, docs.limit(0), folder).count() == 0
+        row = left.first()
+        assert (row.toxicity, row.n_words, row.n_removed) == ("high", "many", None)
+
+
+def test_benchmark_items_in_documents_without_an_id(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    item = read_table(spark, folder, "benchmark").first().text
+    docs = spark.createDataFrame([(None, f"before {item} after"), (1, "clean text"), (1, item), (None, "clean")], "doc_id long, text string")
+    assert sorted(r.text for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, folder).collect()) == ["clean", "clean text"]
