@@ -6,6 +6,8 @@ result is written to shared storage before the next stage reads it. The last sta
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,17 @@ from meridian.session import new_workspace
 from meridian.sources import read_table
 
 
+def _apart(docs: DataFrame, names: set[str], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a stage that adds columns of these names without losing columns of ``docs`` that have them already."""
+    own = {c: f"_own_{c}" for c in docs.columns if c in names}
+    return stage(docs.withColumnsRenamed(own)).select(*(F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below 0.3 by a model learnt from the labels, held-out documents aside."""
     labels = read_table(spark, sf_dir, "labels").filter(~toxicity.held_out_rows())
-    scored = toxicity.score(docs, toxicity.fit(docs, labels))
-    return scored.filter("toxicity < 0.3").select(*(F.col(f"`{c}`") for c in docs.columns))
+    weights = toxicity.fit(docs, labels)
+    return _apart(docs, {"toxicity", "offending"}, lambda own: toxicity.score(own, weights).filter("toxicity < 0.3"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,16 +47,17 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that occurred earlier; those of which nothing stays are dropped."""
-    left = repeats.remove_spans(docs, repeats.repeated_spans(docs))
-    text = left.filter("n_removed = 0 or n_removed < n_words")
+    spans = repeats.repeated_spans(docs)
     length = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    return text.withColumns(length).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return _apart(docs, {"n_words", "n_removed"}, lambda own: repeats.remove_spans(own, spans).filter(
+        "n_removed = 0 or n_removed < n_words").withColumns(length))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = decontamination.find_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Documents that hold no benchmark item. Texts are told apart by their hash, as ids may be missing or repeated."""
+    text = F.xxhash64("text")
+    leaks = decontamination.find_items(docs.select(text.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return docs.join(leaks.select("doc_id").distinct().withColumnRenamed("doc_id", "_leak"), text == F.col("_leak"), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

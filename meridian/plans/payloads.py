@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meridian.operators.upsert import replace_by_key
+from meridian.operators.upsert import insert_if_absent, replace_by_key
 from meridian.plans.telemetry import (api_alerts, api_health, apply_retention, failure_streaks, health_alerts,
                                       resolve_old_alerts)
 from meridian.plans.warehouse import Warehouse
@@ -235,15 +235,17 @@ def source_refresh_cycle(spark: SparkSession, payloads: DataFrame, calls: DataFr
     """Add call metrics, upsert the country snapshot, add health alerts, drop metrics and resolve alerts older
     than the retention period, and write the operations snapshot as JSON. Returns the snapshot after the cycle."""
     root = root.rstrip("/")
-    warehouse = Warehouse(spark, root)
+    warehouse, day = Warehouse(spark, root), F.to_date("called_at")
     result = refresh_snapshot(warehouse, country_snapshot(enrich_with_fallback(payloads)))
     old_metrics, old_alerts = warehouse.read("api_metrics"), warehouse.read("health_alerts")
-    metrics = warehouse.publish("api_metrics", apply_retention(
-        calls if old_metrics is None else old_metrics.unionByName(calls), as_of, retention_days))
+    if old_metrics is not None:  # the calls of a day replace those stored before, so a repeated cycle counts none twice
+        calls = replace_by_key(old_metrics.withColumn("day", day), calls.withColumn("day", day), ["day"]).drop("day")
+    metrics = warehouse.publish("api_metrics", apply_retention(calls, as_of, retention_days))
     alerts = health_alerts(api_health(metrics, as_of), failure_streaks(metrics), metrics, as_of) \
         .withColumn("raised_at", F.lit(as_of))
-    if old_alerts is not None:
-        alerts = old_alerts.drop("resolved").unionByName(alerts)
+    if old_alerts is not None:  # an alert that is still open isn't raised again
+        still_open = insert_if_absent(old_alerts.filter("not resolved").drop("resolved"), alerts, ["api_name", "level", "reason"])
+        alerts = old_alerts.filter("resolved").drop("resolved").unionByName(still_open)
     warehouse.publish("health_alerts", resolve_old_alerts(alerts, as_of, retention_days, "raised_at"))
     write_ops_report(ops_snapshot(result, metrics, as_of), f"{root}/reports/ops_snapshot")
     return result

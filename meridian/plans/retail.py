@@ -22,12 +22,12 @@ def enrich_sales(raw: DataFrame) -> DataFrame:
     sales is 0 or profit is NULL; days_to_ship; order year, month, quarter and day name; a NULL
     postal code becomes 'Unknown'."""
     sales, profit = F.col("sales"), F.col("profit")
-    margin = F.bround(F.try_divide(profit.cast("decimal(22,2)") * 100, F.when(sales != 0, sales)), 2)
+    margin = F.bround(F.try_divide(profit.try_cast("decimal(22,2)") * 100, F.when(sales != 0, sales)), 2)
     return raw.select(
         "transaction_id", "order_date", "ship_date", "customer_id", "customer_name", "segment",
         "region", F.coalesce("postal_code", F.lit("Unknown")).alias("postal_code"),
         "product_id", "product_name", "category",
-        sales.cast("decimal(12,2)").alias("sales"), profit.cast("decimal(12,2)").alias("profit"),
+        sales.try_cast("decimal(12,2)").alias("sales"), profit.try_cast("decimal(12,2)").alias("profit"),
         F.coalesce(margin.cast("double"), F.lit(0.0)).alias("profit_margin"),
         F.date_diff("ship_date", "order_date").cast("int").alias("days_to_ship"),
         F.year("order_date").alias("order_year"),
