@@ -74,14 +74,15 @@ def components(links: DataFrame, folder: str) -> DataFrame:
 class SetFilter:
     """A test of long values that is true for every item of a one-column frame and for few others.
 
-    It is a bit set of 2^FILTER_BITS bits whatever the number of items, joined from at most 16 tasks.
+    It is a bit set of 2^FILTER_BITS bits whatever the number of items, joined from at most 16 tasks. ``key`` may make the
+    values from several columns.
     """
 
-    def __init__(self, items: DataFrame):
+    def __init__(self, items: DataFrame, key: Callable[[pa.RecordBatch], np.ndarray] = lambda batch: batch.column(0).to_numpy()):
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = np.zeros(1 << FILTER_BITS, bool)
             for batch in batches:
-                found[filter_slot(batch.column(0).to_numpy())] = True
+                found[filter_slot(key(batch))] = True
             yield pa.RecordBatch.from_arrays([pa.array([np.packbits(found).tobytes()], pa.binary())], ["bits"])
 
         whole = np.zeros(1 << FILTER_BITS - 3, np.uint8)

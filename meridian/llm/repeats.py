@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm.graphs import SetFilter, saved, small_batches, tidy
+from meridian.llm.graphs import SetFilter, in_filter, saved, small_batches, tidy
 from meridian.llm.words import Spans, Words, text_slices
 from meridian.session import new_workspace
 from meridian.sources import read_table
@@ -271,8 +271,8 @@ def _repeated_spans(documents: DataFrame) -> DataFrame:
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks, shards = 1 + chars // COUNT_CHARS, 1 + chars // SHARD_CHARS
     keys = saved(_repeated_anchors(documents, blocks), f"{folder}/anchors")
-    some = documents.filter(SetFilter(keys.select("doc_id"))(F.col("doc_id")))
-    keyed = some.join(keys.groupBy("doc_id").agg(F.collect_list("keys").alias("keys")), "doc_id").withColumn("version", _version())
+    # most documents share an anchor with another one, so they aren't filtered before the join
+    keyed = documents.join(keys.groupBy("doc_id").agg(F.collect_list("keys").alias("keys")), "doc_id").withColumn("version", _version())
     found = (_passages(keyed, blocks, shards).groupBy("shard").applyInArrow(_find_repeats, "doc_id long, version long, spans binary"))
     return saved(found, f"{folder}/spans")
 
@@ -316,8 +316,18 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     own = spans.groupBy("doc_id", F.col("version").alias("_version")).agg(F.collect_list("spans").alias("_spans"))
     joined = (documents.filter(touched).withColumn("_version", _version()).join(own, ["doc_id", "_version"], "left")
               .select(*kept, "_spans"))
-    others = documents.filter(~touched).withColumn("_spans", F.lit(None).cast("array<binary>"))
-    return joined.unionByName(others).mapInArrow(tidy(cut), fields)
+    others = documents.withColumn("_spans", F.lit(None).cast("array<binary>"))
+    bits = among.bits
+
+    def cut_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Without the documents that may have spans; filtered here, so that a task needs one Python worker only."""
+        for batch in batches:
+            ids = batch.column("doc_id")
+            known = ids.is_valid().to_numpy(zero_copy_only=False)
+            there = known & in_filter(bits.value, ids.fill_null(0).to_numpy().astype(np.int64))
+            yield from cut(iter([batch.filter(pa.array(~there))]))
+
+    return joined.mapInArrow(tidy(cut), fields).unionByName(others.mapInArrow(tidy(cut_others), fields))
 
 
 def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

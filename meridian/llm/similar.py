@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -228,10 +227,7 @@ def pair_keys(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _pair_filter(pairs: DataFrame) -> SetFilter:
-    @F.pandas_udf("long")
-    def key(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(pair_keys(a.to_numpy(), b.to_numpy()))
-    return SetFilter(pairs.select(key("a", "b")))
+    return SetFilter(pairs.select("a", "b"), lambda batch: pair_keys(batch.column(0).to_numpy(), batch.column(1).to_numpy()))
 
 
 def _nearest(pairs: DataFrame) -> DataFrame:
@@ -309,10 +305,13 @@ def _compare(pairs: DataFrame, rows: DataFrame, documents: DataFrame, share: flo
              .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT)
              .filter(F.col("shared") >= share * ((F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT)
                                                  - F.ceil(F.greatest("n_a", "n_b") * PERCENT / 100) + 1) - 1e-6))
-    sized = saved(sized.select("a", "b", "doc_a", "doc_b"), new_workspace(pairs.sparkSession, "similar-pairs"))
+    folder = new_workspace(pairs.sparkSession, "similar-pairs")
+    sized = saved(sized.select("a", "b", "doc_a", "doc_b"), f"{folder}/pairs")
+    # written apart, so that no task needs a Python worker for the filter and another for the comparison
+    named = SetFilter(sized.select("doc_a").union(sized.select("doc_b")))
+    some = saved(documents.filter(named(F.col("doc_id"))), f"{folder}/texts")
 
     def texts(side: str) -> DataFrame:
-        some = documents.filter(SetFilter(sized.select(f"doc_{side}"))(F.col("doc_id")))
         return some.select(F.col("doc_id").alias(f"doc_{side}"), F.col("text").alias(f"text_{side}"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
