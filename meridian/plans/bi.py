@@ -3,8 +3,7 @@ growth, efficiency, seasonality, cohorts and promotion lift.
 
 ``net`` is the fact's ``net_amount`` and every "mean" is per fact line. Labels that count rows
 (a "7-day" mean, the "previous month") really count rows, as documented per function.
-Dimension joins are equi-joins Catalyst plans itself; the small date, product and store dimensions
-are broadcast behind a row-count check.
+Dimension joins are equi-joins that Catalyst plans itself.
 """
 
 from __future__ import annotations

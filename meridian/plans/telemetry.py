@@ -2,9 +2,8 @@
 history), per-call alerts over a ten-minute range, failure streaks where a circuit breaker would
 open, grades, health alerts, retention, latency percentiles, and application log summaries.
 
-Per-API windows never put one API's calls in a single task: range frames run inside one-hour
-blocks (each block also receives the last ten minutes of the previous one) and failure streaks
-use range-partitioned row numbers.
+No API's calls meet in a single task: alerts come from running sums, and failure streaks use
+range-partitioned row numbers.
 """
 
 from __future__ import annotations
