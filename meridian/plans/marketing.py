@@ -8,7 +8,10 @@ NULLs skipped (0 when all are NULL). Repeated rows are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.exprs import nan_to_null, row_mean, row_sum, safe_div
@@ -134,6 +137,36 @@ def audience_filter(p: DataFrame) -> DataFrame:
     return flagged.filter(any_rule)
 
 
+def customer_clusters(p: DataFrame, clusters: int = 4, starts: int = 8) -> DataFrame:
+    """Group profiles by income, spend and number of purchases, each scaled to mean 0 and deviation 1.
+
+    K-means ends in a local optimum, so it runs from `starts` different starts and the tightest result counts. Repeated IDs
+    count once and profiles without an income are left out. Clusters are numbered from the lowest mean income up; `distance`
+    is a profile's distance to the mean of its cluster. There are fewer clusters where there are fewer different profiles.
+    """
+    raw = p.filter(F.col("Income").isNotNull()).dropDuplicates(["ID"]).select(
+        "ID", F.col("Income").cast("double").alias("income"), F.col("spend").cast("double").alias("spend"),
+        row_sum(PURCHASE_COLUMNS).cast("double").alias("purchases"))
+    names = ["income", "spend", "purchases"]
+    scale = raw.agg(*[f(n).alias(f"{f.__name__}_{n}") for n in names for f in (F.avg, F.stddev_samp)]).first()
+    if scale["avg_income"] is None:
+        return raw.select("ID", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+    # a feature that is the same for all profiles has deviation 0 and tells nothing apart
+    scaled = raw.select("ID", F.array(*[(F.col(n) - scale[f"avg_{n}"]) / (scale[f"stddev_samp_{n}"] or 1.0) for n in names]).alias("_x"))
+    points = scaled.withColumn("features", array_to_vector("_x")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        models = [KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6).fit(points) for seed in range(starts)]
+    finally:
+        points.unpersist()
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    placed = best.transform(points).select("ID", "_x", F.col("prediction").alias("_found"))
+    means = placed.groupBy("_found").agg(F.array(*[F.avg(F.col("_x")[i]) for i in range(len(names))]).alias("_mean"))
+    # one row per cluster
+    numbered = means.withColumn("cluster", F.row_number().over(Window.orderBy("_mean")) - 1)
+    apart = F.aggregate(F.zip_with("_x", "_mean", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, x: total + x)
+    return placed.join(numbered, "_found").select("ID", F.col("cluster").cast("int").alias("cluster"), F.sqrt(apart).alias("distance"))
+
+
 INTEGER_TYPES = [("tinyint", -(1 << 7), (1 << 7) - 1), ("smallint", -(1 << 15), (1 << 15) - 1),
                  ("int", -(1 << 31), (1 << 31) - 1), ("bigint", -(1 << 63), (1 << 63) - 1)]
 
@@ -222,6 +255,10 @@ def population_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return population_summary(_profiles(spark, data_dir))
 
 
+def customer_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_clusters(_profiles(spark, data_dir))
+
+
 def audience_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience_filter(_profiles(spark, data_dir))
 
