@@ -4,8 +4,8 @@ throughput and latency.
 
 Every operator has a batch form over the whole message log, which defines the final result of
 reading the log as a stream (late-tick exclusion, per-symbol order by (ts, seq), one tick per
-sequence number). ``run_tick_monitor`` runs the stream itself with Structured Streaming:
-explicit schema, reject sink, checkpointed state and an alert sink, resumable after a stop.
+sequence number). ``run_tick_monitor``, ``run_tumbling`` and ``relay_ticks`` run the stream itself with
+Structured Streaming: explicit schema, sinks and checkpointed state, resumable after a stop.
 
 Per-symbol row frames use range-partitioned row numbers so the busiest symbol is split over
 many tasks; the global "greatest ts seen before" uses per-block running maxima.
@@ -13,13 +13,18 @@ many tasks; the global "greatest ts seen before" uses per-block running maxima.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from meridian.operators.ordered import (DEFAULT_BLOCK_ROWS, FRAME_BLOCK_ROWS, ordered_frame, running,
                                        with_row_number)
-from meridian.sources.tables import read_table, table_path
+from meridian.session import new_workspace
+from meridian.sources.tables import read_if_there, read_table, table_path
 
 MESSAGE_SCHEMA = StructType([
     StructField("seq", LongType()), StructField("key", StringType()), StructField("value", StringType()),
@@ -91,14 +96,16 @@ def decode_ticks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def on_time(ticks: DataFrame, lateness_us: int = LATENESS_US,
-            block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+            block_rows: int = DEFAULT_BLOCK_ROWS, seen_us: int | None = None) -> DataFrame:
     """Drop ticks whose ts is more than the allowed lateness behind the greatest ts of the ticks
-    that arrived before them (arrival order is (arrival_ts, seq))."""
+    that arrived before them (arrival order is (arrival_ts, seq)). `seen_us` is the greatest ts, in
+    microseconds, of ticks that arrived before all of these."""
     us = ticks.withColumn("_ts_us", F.unix_micros("ts"))
     ranked = with_row_number(us, [F.col("arrival_ts").asc(), F.col("seq").asc()], name="_arr")
     seen = running(ranked, "_arr", [], "_ts_us", "max", "_seen", include_current=False,
                    block_rows=block_rows)
-    kept = seen.filter(F.col("_seen").isNull() | (F.col("_ts_us") >= F.col("_seen") - lateness_us))
+    greatest = F.greatest("_seen", F.lit(seen_us).cast("long"))
+    kept = seen.filter(greatest.isNull() | (F.col("_ts_us") >= greatest - lateness_us))
     return kept.drop("_ts_us", "_arr", "_seen")
 
 
@@ -260,43 +267,104 @@ def _message_stream(spark: SparkSession, source: str, files_per_trigger: int) ->
             .parquet(f"{folder}/{{{name}}}"))
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB; afterwards the session has its own setting again."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def _consume(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Hand `stream` to `store` batch by batch until no input is left, resuming from `checkpoint`."""
+    (stream.writeStream.outputMode(mode).foreachBatch(store).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def _read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The ticks written below `path`, one folder a batch, as a stream. All that is there makes one batch."""
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+
+
 def run_tick_monitor(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1,
                      pct: float = 1.5) -> DataFrame:
     """Consume the price messages in `source`, a Parquet file or a folder of them, as a stream until none are left.
 
-    Undecodable messages go to a reject sink; copies of a sequence number count once, however late they or their
-    file arrive, so the numbers seen stay in state, which RocksDB keeps on disk; per-symbol statistics are kept in
-    checkpointed state and written in full each micro-batch; large moves are appended to an alert sink. Rerunning
-    with the same `root` resumes from the checkpoints. Returns the latest statistics table.
+    One stream parses each message and sorts it out: undecodable ones go to a reject sink, good ticks to a tick sink and
+    large moves to an alert sink too. Copies of a sequence number count once, however late they or their file arrive, so
+    the numbers seen stay in state, which RocksDB keeps on disk. A second stream reads the good ticks and keeps per-symbol
+    statistics in checkpointed state, written in full each micro-batch. A batch that is repeated after a stop replaces its
+    own folders. Rerunning with the same `root` resumes from the checkpoints. Returns the latest statistics table.
     """
     root = root.rstrip("/")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    stream = _message_stream(spark, source, files_per_trigger)
-    stream = stream.withColumn("arrival_ts", F.col("arrival_ts").cast("timestamp"))
-    unique = stream.dropDuplicates(["seq"])
-    parsed = parse_messages(unique)
-    good = parsed.filter(F.col("reason").isNull())
-    rejects = (parsed.filter(F.col("reason").isNotNull()).select("seq", "value", "reason", "arrival_ts")
-               .writeStream.format("parquet").option("path", f"{root}/rejects")
-               .option("checkpointLocation", f"{root}/_checkpoints/rejects")
-               .trigger(availableNow=True).start())
-    alerts = (tick_large_moves(good, pct).writeStream.format("parquet").option("path", f"{root}/alerts")
-              .option("checkpointLocation", f"{root}/_checkpoints/alerts")
-              .trigger(availableNow=True).start())
+
+    def sort_out(batch: DataFrame, batch_id: int) -> None:
+        held = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good = held.filter(F.col("reason").isNull())
+            sinks = {"rejects": held.filter(F.col("reason").isNotNull()).select("seq", "value", "reason", "arrival_ts"),
+                     "ticks": good.drop("value", "reason"), "alerts": tick_large_moves(good, pct)}
+            for name, rows in sinks.items():
+                rows.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+        finally:
+            held.unpersist()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/stats/batch={batch_id}")
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/stats_log")
 
-    stats = (tick_running_stats(good).writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", f"{root}/_checkpoints/stats")
-             .trigger(availableNow=True).start())
-    for q in (rejects, alerts, stats):
-        q.awaitTermination()
+    with _state_on_disk(spark):
+        unique = _message_stream(spark, source, files_per_trigger).dropDuplicates(["seq"])
+        _consume(parse_messages(unique).withColumn("arrival_ts", F.col("arrival_ts").cast("timestamp")),
+                 f"{root}/_checkpoints/messages", sort_out)
+        _consume(tick_running_stats(_read_batches(spark, f"{root}/ticks")), f"{root}/_checkpoints/stats", publish, "complete")
     last = spark.read.parquet(f"{root}/stats_log").agg(F.max("batch_id")).first()[0]
     return spark.read.parquet(f"{root}/stats/batch={last}")
 
 
+def run_tumbling(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1, size: str = "30 seconds",
+                 lateness_us: int = LATENESS_US) -> DataFrame:
+    """`tick_tumbling` of the messages in `source` as a stream, up to the last message there is.
+
+    Spark moves a watermark only between micro-batches, so which late ticks it drops depends on how files fall into
+    batches. The first stream therefore leaves out late ticks one by one, carrying the greatest time seen from batch to
+    batch. The second keeps the windows in checkpointed state and writes those that changed; its watermark closes windows
+    that no tick on time can reach any more, and so never drops a tick. Files must appear in the order of arrival. Rerunning
+    with the same `root` resumes, and windows still open go on from their state. Returns the latest form of every window.
+    """
+    root = root.rstrip("/")
+
+    def keep_on_time(batch: DataFrame, batch_id: int) -> None:
+        before = read_if_there(spark, f"{root}/seen/batch={batch_id - 1}")
+        seen_us = before.first().us if before is not None else None
+        path = f"{root}/on_time/batch={batch_id}"
+        on_time(batch, lateness_us, seen_us=seen_us).write.mode("overwrite").parquet(path)
+        latest = spark.read.parquet(path).agg(F.greatest(F.max(F.unix_micros("ts")), F.lit(seen_us).cast("long")).alias("us"))
+        latest.write.mode("overwrite").parquet(f"{root}/seen/batch={batch_id}")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/windows/batch={batch_id}")
+
+    with _state_on_disk(spark):
+        unique = _message_stream(spark, source, files_per_trigger).dropDuplicates(["seq"])
+        good = parse_messages(unique).filter(F.col("reason").isNull()).select(
+            "seq", "symbol", "ts", "price", "change_pct", F.col("arrival_ts").cast("timestamp").alias("arrival_ts"))
+        _consume(good, f"{root}/_checkpoints/messages", keep_on_time)
+        timely = _read_batches(spark, f"{root}/on_time").withWatermark("ts", f"{lateness_us} microseconds")
+        _consume(tick_tumbling(timely, size), f"{root}/_checkpoints/windows", publish, "update")
+    written = spark.read.parquet(f"{root}/windows")
+    columns = [c for c in written.columns if c != "batch"]
+    return (written.groupBy("symbol", "window_start").agg(F.max_by(F.struct(*columns), "batch").alias("_latest"))
+            .select("_latest.*"))
+
+
 # Fields of a published message, by the struct that holds them.
 MESSAGE_FIELDS = {"": ["eventId", "eventType", "timestamp", "symbol"], "price": ["current", "change", "changePercent"],
                   "market": ["session", "status"]}
@@ -309,7 +377,6 @@ def relay_ticks(spark: SparkSession, source: str, root: str, files_per_trigger:
     repetition, in whatever order files arrive. Returns the published messages read back.
     """
     root = root.rstrip("/")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = _message_stream(spark, source, files_per_trigger)
     good = parse_messages(stream.dropDuplicates(["seq"])).filter(F.col("reason").isNull())
     body = F.try_parse_json("value")
@@ -319,9 +386,10 @@ def relay_ticks(spark: SparkSession, source: str, root: str, files_per_trigger:
         return [F.try_variant_get(body, path + name, "variant").alias(name) for name in MESSAGE_FIELDS[part]]
 
     message = F.struct(*fields(""), F.struct(*fields("price")).alias("price"), F.struct(*fields("market")).alias("market"))
-    (good.select("seq", F.col("symbol").alias("key"), F.to_json(message).alias("value"))
-     .writeStream.format("parquet").option("path", f"{root}/topic").option("checkpointLocation", f"{root}/_checkpoints/topic")
-     .trigger(availableNow=True).start().awaitTermination())
+    with _state_on_disk(spark):
+        (good.select("seq", F.col("symbol").alias("key"), F.to_json(message).alias("value"))
+         .writeStream.format("parquet").option("path", f"{root}/topic")
+         .option("checkpointLocation", f"{root}/_checkpoints/topic").trigger(availableNow=True).start().awaitTermination())
     value = F.try_parse_json("value")
     return spark.read.parquet(f"{root}/topic").select(
         "seq", "key", "value", F.try_variant_get(value, "$.timestamp", "string").cast("timestamp").alias("ts"),
@@ -340,14 +408,10 @@ def decode_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_stream_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from meridian.session import new_workspace
-
     return run_tick_monitor(spark, table_path(data_dir, "ticks"), new_workspace(spark, "ticks"))
 
 
 def tick_message_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from meridian.session import new_workspace
-
     return relay_ticks(spark, table_path(data_dir, "ticks"), new_workspace(spark, "relay"))
 
 
@@ -356,7 +420,7 @@ def tick_large_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_tumbling_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tick_tumbling(on_time(_good(spark, data_dir)))
+    return run_tumbling(spark, table_path(data_dir, "ticks"), new_workspace(spark, "tumbling"))
 
 
 def tick_sliding_job(spark: SparkSession, data_dir: str) -> DataFrame:

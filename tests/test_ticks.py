@@ -1,7 +1,8 @@
 import datetime as dt
 import json
 
-from meridian.streaming.ticks import decode_ticks, on_time, tick_sessions, tick_sliding
+from meridian.session import new_workspace
+from meridian.streaming.ticks import decode_ticks, on_time, run_tumbling, tick_sessions, tick_sliding, tick_tumbling
 
 MSG = "seq long, key string, value string, topic string, arrival_ts timestamp_ntz"
 T0 = dt.datetime(2024, 3, 4, 9, 30)
@@ -48,3 +49,20 @@ def test_sliding_and_lateness_match_brute_force(spark):
         assert abs(r["moving_avg"] - sum(window) / len(window)) < 1e-9
         assert r["direction"] == ("UP" if prices[i] > prices[i - 1] else "DOWN")
     assert len(got) == len(prices) - 4
+
+
+def test_tumbling_stream_equals_the_batch_form_after_stops(spark, tmp_path):
+    source, root = str(tmp_path / "ticks.parquet"), new_workspace(spark, "tumbling-test")
+    rows = [_msg(n, "AB"[n % 2], 400 * n, 10.0 + n % 7, pct=None if n % 3 else 0.5, arrive_s=400 * n) for n in range(60)]
+    # Late ticks: one exactly an hour behind the greatest time before it, and one a second more.
+    rows[30:30] = [_msg(100, "A", 400 * 29 - 3600, 99.0, arrive_s=400 * 29 + 1), _msg(101, "A", 400 * 29 - 3601, 1.0, arrive_s=400 * 29 + 2)]
+    rows[45:45] = [_msg(102, "B", 0, 1.0, arrive_s=400 * 42 + 1), rows[40], (103, "B", "no tick", "t", T0)]
+    for first, end in ((0, 30), (30, 31), (31, 47), (47, len(rows))):
+        spark.createDataFrame(rows[first:end], MSG).coalesce(1).write.mode("append").parquet(source)
+        found = run_tumbling(spark, source, root)
+        whole = tick_tumbling(on_time(decode_ticks(spark.createDataFrame(rows[:end], MSG))[0]))
+        assert sorted(map(str, found.collect())) == sorted(map(str, whole.select(*found.columns).collect()))
+    assert sorted(map(str, run_tumbling(spark, source, root).collect())) == sorted(map(str, found.collect()))
+    # tick 100 shares the window of tick 20 (price 16); the later ones are left out
+    assert [(r.avg_price, r.price_range) for r in found.filter("tick_count > 1").collect()] == [((99 + 16) / 2, 83.0)]
+    assert found.count() == 60
