@@ -179,3 +179,26 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> list[f
         a, b = got[lo + 1], got[hi + 1]
         out.append(b - (b - a) * (1 - t) if t >= 0.5 else a + (b - a) * t)
     return out
+
+
+def group_quantile(df: DataFrame, keys: Sequence[str], value: str, prob: float, name: str) -> DataFrame:
+    """Per group, the quantile of `value` as `exact_quantiles` defines it; groups without a value have no row.
+
+    Unlike `percentile`, which holds a group's values in one task, it counts rows per distinct value and runs the counts up
+    in value order, so a group with most of the rows is spread over many tasks.
+    """
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    ranked = with_row_number(vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")), [F.col("_v").asc()], keys, "_q_rn")
+    totals = ranked.groupBy(*[F.col(k).alias(f"_g_{k}") for k in keys]).agg(F.sum("_n").alias("_all"))
+    counted = running(ranked, "_q_rn", keys, "_n", "sum", "_upto")
+    same = F.lit(True)
+    for k in keys:
+        same = same & counted[k].eqNullSafe(totals[f"_g_{k}"])
+    place = (F.col("_all") - 1) * F.lit(prob)
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((position >= F.col("_upto") - F.col("_n")) & (position < F.col("_upto")), F.col("_v")))
+
+    return (counted.join(totals, same).groupBy(*keys)
+            .agg(at(F.floor(place)).alias("_a"), at(F.ceil(place)).alias("_b"), F.max(place - F.floor(place)).alias("_t"))
+            .select(*keys, (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_t")).alias(name)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.exprs import strip_ws, title_case
 from meridian.operators import expectations as ex
-from meridian.operators.ordered import exact_quantiles
+from meridian.operators.ordered import exact_quantiles, group_quantile
 from meridian.session import new_workspace
 from meridian.sources.tables import read_table
 
@@ -87,20 +87,24 @@ def profile_table(df: DataFrame) -> DataFrame:
 
 
 def profile_by_group(df: DataFrame, by: str = "type") -> DataFrame:
-    """profile_table per value of `by` (NULL a group) for the other columns. The per-group median
-    is Spark's exact `percentile`, whose state grows with the distinct values of the column in a
-    group."""
+    """profile_table per value of `by` (NULL a group) for the other columns. The medians of all
+    numeric columns come from one pass of counts per distinct value."""
     dtypes = [(c, t) for c, t in df.dtypes if c != by]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs, numbers = [F.count(F.lit(1)).alias("_rows")], []
     for i, (c, t) in enumerate(dtypes):
         val = F.when(_present(c, t), F.col(f"`{c}`"))
         aggs += [F.count(val).alias(f"nn{i}"), F.count_distinct(val).alias(f"nd{i}")]
         if t in NUMERIC:
             v = val.cast("double")
             aggs += [F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"sd{i}"),
-                     F.min(v).alias(f"min{i}"), F.percentile(v, F.lit(0.5)).alias(f"med{i}"),
-                     F.max(v).alias(f"max{i}")]
+                     F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
+            numbers.append(F.struct(F.lit(i).alias("_column"), v.alias("_value")))
     wide = df.groupBy(by).agg(*aggs)
+    if numbers:
+        values = df.select(F.col(by).alias("_by"), F.explode(F.array(*numbers)).alias("_c")).select("_by", "_c.*")
+        medians = group_quantile(values, ["_by", "_column"], "_value", 0.5, "_median").groupBy("_by").agg(
+            F.map_from_entries(F.collect_list(F.struct("_column", "_median"))).alias("_medians"))
+        wide = wide.join(medians, F.col(by).eqNullSafe(F.col("_by")), "left")
     none = F.lit(None).cast("double")
     rows = []
     for i, (c, t) in enumerate(dtypes):
@@ -111,7 +115,7 @@ def profile_by_group(df: DataFrame, by: str = "type") -> DataFrame:
             "null_pct": (F.col("_rows") - F.col(f"nn{i}")) / F.col("_rows") * 100,
             "distinct_count": F.col(f"nd{i}"),
             "mean": F.col(f"mean{i}") if num else none, "stddev": F.col(f"sd{i}") if num else none,
-            "min": F.col(f"min{i}") if num else none, "median": F.col(f"med{i}") if num else none,
+            "min": F.col(f"min{i}") if num else none, "median": F.col("_medians")[i] if num else none,
             "max": F.col(f"max{i}") if num else none,
         })
     return _unpivot(wide, rows)

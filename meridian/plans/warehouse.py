@@ -141,7 +141,7 @@ def build_dim_store(stg_stores: DataFrame) -> DataFrame:
     )
 
 
-def _lookup(fact: DataFrame, ids: DataFrame, col: str) -> DataFrame:
+def lookup_member(fact: DataFrame, ids: DataFrame, col: str) -> DataFrame:
     """Keep the staged id where the dimension has it, else NULL (the unknown member)."""
     hits = ids.select(F.col(col).alias(f"_{col}_hit")).distinct()
     joined = fact.join(hits, fact[col] == hits[f"_{col}_hit"], "left")
@@ -188,9 +188,9 @@ def build_fact_sales(stg_sales: DataFrame, dim_customer: DataFrame, dim_product:
                      dim_store: DataFrame, keep_load_time: bool = False) -> DataFrame:
     """Line-level sales fact at (transaction, line) grain; repeated staging rows stay."""
     m = sales_measures(stg_sales)
-    m = _lookup(m, dim_customer.filter(F.col("customer_id").isNotNull()), "customer_id")
-    m = _lookup(m, dim_product, "product_id")
-    m = _lookup(m, dim_store, "store_id")
+    m = lookup_member(m, dim_customer.filter(F.col("customer_id").isNotNull()), "customer_id")
+    m = lookup_member(m, dim_product, "product_id")
+    m = lookup_member(m, dim_store, "store_id")
     return fact_lines(m, ["customer_id", "product_id", "store_id"], ["load_timestamp"] if keep_load_time else [])
 
 

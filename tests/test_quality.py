@@ -1,5 +1,9 @@
 import datetime as dt
 
+import numpy as np
+import pytest
+
+from meridian.plans import quality
 from meridian.plans.quality import (clean_titles, completeness_score, consistency_score,
                                     duplicate_report, histogram, uniqueness_score, validate_suite,
                                     validity_score)
@@ -61,3 +65,18 @@ def test_empty_and_null_titles_give_no_error(spark):
     nothing = spark.createDataFrame([(None,) * 12], TITLES)
     for titles in (empty, nothing):
         assert validate_suite(titles, dt.datetime(2025, 1, 1)).filter("rule = 'suite'").first()["success"] is False
+
+
+def test_profile_by_group_matches_numpy(spark):
+    rng = np.random.default_rng(2)
+    # One group holds most rows, one is null, one has no value.
+    rows = [("big", int(x), float(x) / 3) for x in rng.integers(0, 50, 400)] + [(None, 7, None), (None, 4, 1.5), ("none", None, float("nan"))]
+    found = {(r.kind, r.column_name): r for r in quality.profile_by_group(spark.createDataFrame(rows, "kind string, n int, x double"), "kind").collect()}
+    assert len(found) == 6
+    for place, column in ((1, "n"), (2, "x")):
+        for kind in ("big", None, "none"):
+            values = np.array([r[place] for r in rows if r[0] == kind and r[place] is not None and r[place] == r[place]], float)
+            row = found[kind, column]
+            assert row.null_count == sum(r[0] == kind for r in rows) - len(values) and row.distinct_count == len(set(values))
+            expected = (np.median(values), values.mean(), values.min(), values.max()) if len(values) else (None,) * 4
+            assert (row.median, row.mean, row.min, row.max) == (expected if not len(values) else pytest.approx(expected))
