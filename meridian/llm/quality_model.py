@@ -20,8 +20,10 @@ from meridian.sources import read_table
 # Rule: (bad from this value on, good up to this value); between them it abstains.
 RULES = {"shouting": (0.15, 0.06), "odd signs": (0.02, 0.005), "stuttering": (0.04, 0.01), "poor vocabulary": (0.65, 0.5),
          "bare signs": (0.04, 0.01), "no sentences": (0.985, 0.97)}
-# How often a rule is expected to notice a bad text, and to pass a good one.
+# How often a rule is expected to notice a bad text, and to pass a good one, and what share of all texts this expectation weighs:
+# enough to tell the good class from the bad one, too little to hold the estimates back where one text in twenty is bad.
 EXPECTED = (0.35, 0.99)
+EXPECTED_WEIGHT = 0.003
 FEWEST_WORDS = 8
 TRAINING_DOCUMENTS = 20_000
 BUCKET_BITS = 14
@@ -92,7 +94,7 @@ def _pattern(votes: np.ndarray) -> np.ndarray:
 def estimate_labels(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray, float]:
     """(probability of good per vote pattern, each rule's accuracy on bad and on good texts, share of good texts)."""
     votes = patterns[:, None] // 3 ** np.arange(len(RULES)) % 3 - 1
-    right, good = np.tile(EXPECTED, (len(RULES), 1)), 0.7
+    right, good, expected = np.tile(EXPECTED, (len(RULES), 1)), 0.7, EXPECTED_WEIGHT * counts.sum()
     for _ in range(rounds):
         score = np.full(len(votes), np.log(good / (1 - good)))
         score += np.where(votes == 1, np.log(right[:, 1] / (1 - right[:, 0])), 0).sum(1)
@@ -100,9 +102,9 @@ def estimate_labels(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200)
         chance = 1 / (1 + np.exp(-score))
         weight = np.stack([counts * (1 - chance), counts * chance])
         good = float(np.clip(weight[1].sum() / max(1, counts.sum()), 0.02, 0.98))
-        for value in (0, 1):  # the expectation weighs as much as all texts together, as some rules see the same fault
+        for value in (0, 1):
             agree, voted = weight[value] @ (votes == value), weight[value] @ (votes >= 0)
-            right[:, value] = (agree + EXPECTED[value] * counts.sum()) / (voted + counts.sum())
+            right[:, value] = (agree + EXPECTED[value] * expected) / (voted + expected)
     return chance, right, good
 
 

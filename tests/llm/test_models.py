@@ -71,6 +71,16 @@ def test_vote_patterns_give_accuracies():
     assert abs(share - 0.8) < 0.05
 
 
+def test_accuracies_follow_the_votes_where_few_texts_are_bad():
+    make, noticed = np.random.default_rng(1), np.array([0.9, 0.7, 0.5, 0.3, 0.6, 0.4])
+    good = make.random(100_000) > 0.05
+    votes = np.stack([np.where(good, make.random(len(good)) < 0.995, make.random(len(good)) > share) for share in noticed], 1)
+    patterns, counts = np.unique(quality_model._pattern(votes.astype(int)), return_counts=True)
+    _, accuracies, share = quality_model.estimate_labels(patterns, counts)
+    assert np.abs(accuracies[:, 0] - noticed).max() < 0.06 and np.abs(accuracies[:, 1] - 0.995).max() < 0.002
+    assert abs(share - 0.95) < 0.005
+
+
 def test_page_elements_on_other_labelled_pages():
     model, right = pages.default_model(), []
     for page in pages.labelled_pages(150, seed=77):
