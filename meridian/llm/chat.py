@@ -60,7 +60,8 @@ def canonical_turns(records: DataFrame, conversation: str, order: str | None = N
     """Turns of records in any mixture of the known layouts: conv_id, turn, role, text and layout.
 
     ``conversation`` names the record's id; ``order`` names the number of a record that is a single turn. Other
-    columns are ignored. A row that fits no layout keeps one row with null layout, role and text. Null roles and
+    columns are ignored. Turn rows keep their roles; in the other layouts names such as human and gpt become the usual
+    ones. A row that fits no layout keeps one row with null layout, role and text. Null roles and
     texts become empty; a null array of turns counts as not filled.
     """
     there = field_paths(records.schema)
@@ -83,7 +84,7 @@ def canonical_turns(records: DataFrame, conversation: str, order: str | None = N
     return (rows.select("_conv", "_order", layout.alias("layout"), F.posexplode_outer(turns).alias("_at", "_turn"))
             .select(F.col("_conv").alias("conv_id"),
                     F.when(single | F.col("_at").isNull(), F.col("_order")).otherwise(F.col("_at")).alias("turn"),
-                    F.coalesce(F.try_element_at(names, F.coalesce("_turn.role", F.lit(""))), "_turn.role",
+                    F.coalesce(F.when(~single, F.try_element_at(names, F.coalesce("_turn.role", F.lit("")))), "_turn.role",
                                F.lit("")).alias("role"),
                     F.coalesce("_turn.text", F.lit("")).alias("text"), "layout"))
 

@@ -20,6 +20,11 @@ def test_layouts_become_the_same_turns(spark):
         assert turns_of(canonical_turns(records, "id")) == [(1, 0, "user", "hi"), (1, 1, "assistant", "yes")]
 
 
+def test_turn_rows_keep_their_roles(spark):
+    rows = spark.createDataFrame([(1, 0, "human", "hi"), (1, 1, "model", "yes"), (1, 2, None, "")], "id long, n long, role string, text string")
+    assert turns_of(canonical_turns(rows, "id", "n")) == [(1, 0, "human", "hi"), (1, 1, "model", "yes"), (1, 2, "", "")]
+
+
 def test_each_row_is_read_by_its_own_layout(spark):
     mixed = spark.createDataFrame(
         [(1, "add", "1 and 2", "3", None, None), (2, None, None, None, "hi", "yes"), (3, None, None, None, None, None)],
