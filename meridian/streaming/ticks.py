@@ -259,12 +259,18 @@ def stream_latency(ticks: DataFrame, last: int = 100, recent: int = 10) -> DataF
     return agg.select("n", "mean_ms", "max_ms", p95.alias("p95_ms"), status.alias("status"))
 
 
-def _message_stream(spark: SparkSession, source: str, files_per_trigger: int) -> DataFrame:
+def _message_stream(spark: SparkSession, source: str, files_per_trigger: int | None) -> DataFrame:
     """Messages in `source` as a stream. The name is given as a pattern of one choice, since the file source
-    takes a plain path for a folder and then refuses a single file."""
+    takes a plain path for a folder and then refuses a single file.
+
+    All files that are there make one micro-batch unless `files_per_trigger` limits it. Each micro-batch opens and stores
+    every partition of the state, whatever it reads, so small ones make a backlog of many files slow.
+    """
     folder, _, name = source.rstrip("/").rpartition("/")
-    return (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(f"{folder}/{{{name}}}"))
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 @contextmanager
@@ -293,7 +299,7 @@ def _read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
 
 
-def run_tick_monitor(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1,
+def run_tick_monitor(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None,
                      pct: float = 1.5) -> DataFrame:
     """Consume the price messages in `source`, a Parquet file or a folder of them, as a stream until none are left.
 

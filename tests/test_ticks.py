@@ -2,7 +2,8 @@ import datetime as dt
 import json
 
 from meridian.session import new_workspace
-from meridian.streaming.ticks import decode_ticks, on_time, run_tumbling, tick_sessions, tick_sliding, tick_tumbling
+from meridian.streaming.ticks import (decode_ticks, on_time, run_tick_monitor, run_tumbling, tick_running_stats, tick_sessions,
+                                      tick_sliding, tick_tumbling)
 
 MSG = "seq long, key string, value string, topic string, arrival_ts timestamp_ntz"
 T0 = dt.datetime(2024, 3, 4, 9, 30)
@@ -66,3 +67,18 @@ def test_tumbling_stream_equals_the_batch_form_after_stops(spark, tmp_path):
     # tick 100 shares the window of tick 20 (price 16); the later ones are left out
     assert [(r.avg_price, r.price_range) for r in found.filter("tick_count > 1").collect()] == [((99 + 16) / 2, 83.0)]
     assert found.count() == 60
+
+
+def _backlog(spark, path, files=4):
+    """Ticks waiting in several files, the latest arrivals first and hours before the rest."""
+    rows = [_msg(n, "AB"[n % 2], 1800 * n, 10.0 + n, arrive_s=1800 * n) for n in range(4 * files)]
+    for n in reversed(range(files)):
+        spark.createDataFrame(rows[4 * n:4 * n + 4], MSG).coalesce(1).write.mode("append").parquet(path)
+    return decode_ticks(spark.createDataFrame(rows, MSG))[0]
+
+
+def test_monitor_takes_a_backlog_of_files_in_one_batch(spark, tmp_path):
+    source, root = str(tmp_path / "ticks.parquet"), new_workspace(spark, "backlog-test")
+    whole = tick_running_stats(_backlog(spark, source))
+    assert sorted(map(str, run_tick_monitor(spark, source, root).collect())) == sorted(map(str, whole.collect()))
+    assert spark.read.parquet(f"{root}/ticks").select("batch").distinct().count() == 1
