@@ -335,14 +335,15 @@ def run_tick_monitor(spark: SparkSession, source: str, root: str, files_per_trig
     return spark.read.parquet(f"{root}/stats/batch={last}")
 
 
-def run_tumbling(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1, size: str = "30 seconds",
+def run_tumbling(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None, size: str = "30 seconds",
                  lateness_us: int = LATENESS_US) -> DataFrame:
     """`tick_tumbling` of the messages in `source` as a stream, up to the last message there is.
 
     Spark moves a watermark only between micro-batches, so which late ticks it drops depends on how files fall into
     batches. The first stream therefore leaves out late ticks one by one, carrying the greatest time seen from batch to
     batch. The second keeps the windows in checkpointed state and writes those that changed; its watermark closes windows
-    that no tick on time can reach any more, and so never drops a tick. Files must appear in the order of arrival. Rerunning
+    that no tick on time can reach any more, and so never drops a tick. Ticks are put in order of arrival within a
+    micro-batch, so only files of different ones must appear in that order. Rerunning
     with the same `root` resumes, and windows still open go on from their state. Returns the latest form of every window.
     """
     root = root.rstrip("/")

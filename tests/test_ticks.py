@@ -82,3 +82,10 @@ def test_monitor_takes_a_backlog_of_files_in_one_batch(spark, tmp_path):
     whole = tick_running_stats(_backlog(spark, source))
     assert sorted(map(str, run_tick_monitor(spark, source, root).collect())) == sorted(map(str, whole.collect()))
     assert spark.read.parquet(f"{root}/ticks").select("batch").distinct().count() == 1
+
+
+def test_tumbling_puts_a_backlog_in_order_of_arrival(spark, tmp_path):
+    source = str(tmp_path / "ticks.parquet")
+    whole = tick_tumbling(on_time(_backlog(spark, source)))
+    found = run_tumbling(spark, source, new_workspace(spark, "backlog-test"))
+    assert found.count() == 16 and sorted(map(str, found.collect())) == sorted(map(str, whole.select(*found.columns).collect()))
