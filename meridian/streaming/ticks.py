@@ -377,7 +377,7 @@ MESSAGE_FIELDS = {"": ["eventId", "eventType", "timestamp", "symbol"], "price":
                   "market": ["session", "status"]}
 
 
-def relay_ticks(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1) -> DataFrame:
+def relay_ticks(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Publish each good tick in `source` once, as a clean JSON message keyed by its symbol, to a topic folder.
 
     The sink's log and the checkpointed state of published sequence numbers let a stopped relay resume without loss or

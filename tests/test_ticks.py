@@ -2,7 +2,7 @@ import datetime as dt
 import json
 
 from meridian.session import new_workspace
-from meridian.streaming.ticks import (decode_ticks, on_time, run_tick_monitor, run_tumbling, tick_running_stats, tick_sessions,
+from meridian.streaming.ticks import (decode_ticks, on_time, relay_ticks, run_tick_monitor, run_tumbling, tick_running_stats, tick_sessions,
                                       tick_sliding, tick_tumbling)
 
 MSG = "seq long, key string, value string, topic string, arrival_ts timestamp_ntz"
@@ -89,3 +89,12 @@ def test_tumbling_puts_a_backlog_in_order_of_arrival(spark, tmp_path):
     whole = tick_tumbling(on_time(_backlog(spark, source)))
     found = run_tumbling(spark, source, new_workspace(spark, "backlog-test"))
     assert found.count() == 16 and sorted(map(str, found.collect())) == sorted(map(str, whole.select(*found.columns).collect()))
+
+
+def test_relay_takes_a_backlog_of_files_in_one_batch(spark, tmp_path):
+    source, root = str(tmp_path / "ticks.parquet"), new_workspace(spark, "backlog-test")
+    whole = _backlog(spark, source)
+    sent = relay_ticks(spark, source, root)
+    assert sorted(map(tuple, sent.select("seq", "key", "ts", "price").collect())) == \
+        sorted(map(tuple, whole.select("seq", "symbol", "ts", "price").collect()))
+    assert spark.read.text(f"{root}/_checkpoints/topic/commits").select("_metadata.file_name").distinct().count() == 1
