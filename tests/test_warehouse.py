@@ -2,8 +2,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from meridian.plans.warehouse import (Star, Warehouse, build_dim_customer, customer_rows, build_dim_product, build_dim_store,
-                                      incremental_customer_load, load_star, star_row_counts)
+from meridian.plans.warehouse import (Star, Warehouse, build_daily_summary, build_dim_customer, customer_rows, build_dim_product,
+                                      build_dim_store, incremental_customer_load, load_star, star_row_counts)
 from meridian.session import new_workspace
 
 T1 = dt.datetime(2024, 1, 2, 3, 0)
@@ -105,3 +105,16 @@ def test_rerun_after_stop_equals_clean_run(spark):
     keys = lambda loaded: sorted((tuple(r) for r in loaded["dim_customer"].select("customer_id", "customer_key").collect()),
                                  key=str)
     assert keys(again) == keys(clean)
+
+
+def test_daily_summary_deals_lines_before_counting_ids(spark, capsys):
+    amounts = ["0.10", "0.20", "0.30"]
+    fact = spark.createDataFrame([(20240301, "S1", f"T{n % 2}", None, 1, a, a, "0", None) for n, a in enumerate(amounts)],
+                                 "date_key int, store_id string, transaction_id string, customer_id string, quantity_sold int, "
+                                 "gross_amount string, net_amount string, discount_amount string, promotion_code string")
+    money = {c: F.col(c).cast("decimal(12,2)") for c in ("gross_amount", "net_amount", "discount_amount")}
+    summary = build_daily_summary(fact.withColumns(money))
+    row = summary.first()
+    assert (row.total_transactions, row.total_customers, row.total_line_items, row.avg_line_net) == (2, 0, 3, 0.6 / 3)
+    summary.explain()
+    assert "REPARTITION_BY_COL" in capsys.readouterr().out
