@@ -19,6 +19,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from meridian.llm.graphs import small_batches, tidy
 from meridian.llm.words import LOWER, PLAIN, text_slices
 from meridian.session import new_workspace
 from meridian.sources import read_table
@@ -93,7 +95,8 @@ def encode_slices(column: pa.Array, tokenizer, known: dict[int, bytes]) -> Itera
         keys = hashes.tolist()
         if len(known) > KNOWN_WORDS:
             known.clear()
-        new = np.array([n for n, key in enumerate(keys) if key not in known], np.int64)
+        own = list(map(known.get, keys))
+        new = np.array([n for n, ids in enumerate(own) if ids is None], np.int64)
         raw = words.data.tobytes()
         distinct = [raw[a:b].decode() for a, b in zip(words.start[example[new]].tolist(), words.end[example[new]].tolist())]
         ascii_only = np.array([w.isascii() for w in distinct], bool) & plain
@@ -105,10 +108,11 @@ def encode_slices(column: pa.Array, tokenizer, known: dict[int, bytes]) -> Itera
                 encoded = tokenizer.encode("\n".join(some), add_special_tokens=False)
                 ids = np.array(encoded.ids, np.uint32).tobytes()
                 starts = np.cumsum([0, *(len(w) + 1 for w in some)])
-                cuts = (np.searchsorted(np.array([a for a, _ in encoded.offsets], np.int64), starts) * 4).tolist()
-                known.update((keys[n], ids[a:b]) for n, a, b in zip(new[chosen].tolist(), cuts, cuts[1:]))
-        own = [known[key] for key in keys]
-        flat, size = np.frombuffer(b"".join(own), np.uint32), np.array([len(x) for x in own], np.int64) // 4
+                offsets = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64, len(encoded))
+                cuts = (np.searchsorted(offsets, starts) * 4).tolist()
+                for n, a, b in zip(new[chosen].tolist(), cuts, cuts[1:]):
+                    own[n] = known[keys[n]] = ids[a:b]
+        flat, size = np.frombuffer(b"".join(own), np.uint32), np.fromiter(map(len, own), np.int64, len(own)) // 4
         start = np.cumsum(size) - size
         lengths = size[which]
         ends = np.cumsum(lengths)
@@ -137,8 +141,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
 
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
-    (documents.repartitionByRange(1 + chars // FILE_CHARS, "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(encoded, "record binary").select(F.col("record").cast("string")).write.text(f"{folder}/records"))
+    with small_batches(documents.sparkSession):
+        (documents.repartitionByRange(1 + chars // FILE_CHARS, "doc_id").sortWithinPartitions("doc_id")
+         .mapInArrow(tidy(encoded), "record binary").select(F.col("record").cast("string")).write.text(f"{folder}/records"))
     _index(documents.sparkSession, folder).write.parquet(f"{folder}/index")
 
 
@@ -165,7 +170,7 @@ def _index(spark: SparkSession, folder: str) -> DataFrame:
                                                  [pa.array([], pa.int64())] * 6, names)
 
     names = ["shard", "offset", "size", "doc_id", "n_tokens", "tokens_before"]
-    return _files(spark, folder).mapInArrow(entries, ", ".join(f"{n} long" for n in names))
+    return _files(spark, folder).mapInArrow(tidy(entries), ", ".join(f"{n} long" for n in names))
 
 
 def read_token_files(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
@@ -199,7 +204,7 @@ def read_token_files(spark: SparkSession, folder: str, seed: int | None = None)
                                                            "offset", "size"))).alias("entries")))
         shard = F.regexp_extract("path", r"part-(\d+)", 1).cast("long")
         files = files.join(order, shard == order["shard"]).select("path", "content", "entries")
-    return files.mapInArrow(records, "shard long, offset long, doc_id long, ids binary")
+    return files.mapInArrow(tidy(records), "shard long, offset long, doc_id long, ids binary")
 
 
 def _record_batch(rows: list[tuple]) -> pa.RecordBatch:

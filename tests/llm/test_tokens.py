@@ -67,6 +67,20 @@ def test_token_files_are_read_back_in_file_and_in_random_order(spark):
     assert sorted(map(str, mixed)) == sorted(map(str, expected))
 
 
+def test_long_texts_are_encoded_a_few_at_a_time(spark, monkeypatch):
+    encode = token_files.encode_slices
+
+    def few(column, tokenizer, known):
+        assert len(column) <= 1000
+        return encode(column, tokenizer, known)
+
+    monkeypatch.setattr(token_files, "encode_slices", few)
+    folder = new_workspace(spark, "test")
+    rows = spark.range(3000).selectExpr("id as doc_id", "concat('word ', id) as text")
+    token_files.write_token_files(rows, folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    assert token_files.read_token_files(spark, folder).count() == 3000
+
+
 def test_damage_is_noticed():
     record = token_files.frame(7, np.array([1, 2, 70000], np.uint32))
     assert [token_files.unpack(p)[1].tolist() for _, _, p in token_files.frames(record * 2)] == [[1, 2, 70000]] * 2
