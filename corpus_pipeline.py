@@ -37,11 +37,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     known, unknown = docs.filter("doc_id is not null"), docs.filter("doc_id is null")
     groups = saved(similar.similar_documents(known), new_workspace(spark, "groups"))
-    kept = known.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
     several = groups.groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    if not several.isEmpty():
-        among = SetFilter(several)(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)))
-        kept = kept.filter(~among).unionByName(kept.filter(among).dropDuplicates(["doc_id", "text"]))
+    # only these need a look at their group, so the other texts stay where they are
+    careful = SetFilter(groups.filter("doc_id <> component_id").select("doc_id").union(several))
+    among = careful(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)))
+    first = known.filter(among).join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    kept = known.filter(~among).unionByName(first.dropDuplicates(["doc_id", "text"]))
     return kept.unionByName(unknown).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 

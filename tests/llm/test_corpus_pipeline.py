@@ -25,6 +25,23 @@ def test_row_given_twice_stays_once(spark):
     assert sorted(map(tuple, left.collect())) == [(1, text), (1, other), (3, "short")]
 
 
+def test_documents_without_similar_ones_are_not_moved(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rows = [(n, " ".join(f"w{n}-{k}" for k in range(9))) for n in range(40)]
+    docs = saved(spark.createDataFrame([*rows, (40, rows[0][1])], "doc_id long, text string").coalesce(1), new_workspace(spark, "docs"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        left = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+        places = left.select("doc_id", corpus_pipeline.F.spark_partition_id().alias("place")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r.doc_id for r in places) == list(range(40))
+    assert len({r.place for r in places}) == 1
+
+
 def test_documents_without_an_id_stay(spark):
     rows = [(None, "one two three"), (None, "four five six"), (1, "seven eight"), (1, "seven eight"), (2, "seven eight")]
     left = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
