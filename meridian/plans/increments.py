@@ -20,6 +20,7 @@ from meridian.sources import read_if_there
 
 FIRST_BATCH_END = dt.date(2024, 7, 1)
 UNKNOWN_KEY = -1
+MONTH_PARTS = 32
 FACT_SCHEMA = ("transaction_id string, line_item_number int, date_key int, customer_id string, product_id string, store_id string, "
                "quantity_sold int, unit_price decimal(10,2), discount_amount decimal(10,2), gross_amount decimal(12,2), "
                "net_amount decimal(12,2), payment_method string, promotion_code string, batch int, load string, year_month int")
@@ -64,8 +65,9 @@ class SalesLedger:
         number, version = len(entries) + 1, uuid.uuid4().hex
         fact, summary = f"{self.root}/fact/load={batch}-{version}", f"{self.root}/summary/{version}"
         (lines.withColumn("batch", F.lit(number)).withColumn("year_month", F.floor(F.col("date_key") / 100).cast("int"))
-         # by range, so that several tasks write a month with many lines
-         .repartitionByRange("year_month", "date_key", "store_id", "transaction_id").write.partitionBy("year_month").parquet(fact))
+         # in parts, so that several tasks write a month with many lines; ranges would take a second pass over the lines
+         .repartition("year_month", F.pmod(F.xxhash64("date_key", "store_id", "transaction_id"), F.lit(MONTH_PARTS)))
+         .write.partitionBy("year_month").parquet(fact))
         self._restate(fact, [e.fact for e in entries], entries[-1].summary if entries else None).write.parquet(summary)
         self.spark.createDataFrame([(number, batch, fact, summary)], "number int, batch string, fact string, summary string") \
             .coalesce(1).write.mode("append").parquet(f"{self.root}/ledger")

@@ -112,6 +112,19 @@ def test_batches_add_up_to_one_load(spark):
     assert ledger.fact().count() == 300 and not ledger.load("2024-07", source.fact)
 
 
+def test_lines_of_a_batch_are_computed_once(spark):
+    source, met = star(spark, many_lines(60)), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        met.add(1)
+        return value
+
+    lines = source.fact.localCheckpoint().withColumn("payment_method", counted("payment_method"))
+    assert increments.SalesLedger(spark, new_workspace(spark, "once-test")).load("one", lines)
+    assert met.value == 60
+
+
 def test_a_load_stopped_before_its_ledger_line_has_no_effect(spark):
     source, root = star(spark, many_lines(60)), new_workspace(spark, "stopped-test")
     ledger = increments.SalesLedger(spark, root)
