@@ -5,8 +5,9 @@ short prefix of their columns when all rows order columns alike; the bound follo
 document come first in that order and frequent ones last, so documents that only share a phrase hardly ever meet. Blocks of
 columns are multiplied apart from each other.
 
-Copies and near copies would give all pairs within a group. So the rows of a column are first linked to one of them only.
-A row that isn't connected to that one is tried with a few others, and if need be compared with every row of its columns.
+Copies and near copies would give all pairs within a group. So the rows that meet in a column are only written with the first
+of them, and all rows with the same first row make a cell. Rows are compared within the task that holds their cell, which
+gives no more links than it takes to connect them.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm.graphs import SetFilter, components, in_filter, saved, small_batches, tidy
+from meridian.llm.graphs import SetFilter, components, saved, small_batches, tidy
 from meridian.llm.words import LOWER, Words, mix, shingle_sets, text_slices
 from meridian.session import new_workspace
 from meridian.sources import read_table
@@ -32,15 +33,9 @@ LEVEL_BITS = 1 << 27
 SIZE_CLASS = 1.26
 # number of a row's columns, and how many of them other documents have, too
 COUNTS = np.dtype([("size", np.uint32), ("repeated", np.uint32)])
-COMPARED_ROWS = 250
-# Every row is tried with so many rows of each of its lists.
-FIRST_ROWS = 3
-# For rows that aren't connected to these, so many others are tried at a time, and again while fewer than
-# this share of them stay.
-MORE_TRIES = 6
-SETTLING = 0.7
-# Pairs counted in some of their common columns only need this share of the overlap that similar sets have in all of them.
-SOME_LISTS = 0.25
+# A larger cell is dealt to several tasks; smaller ones share a task up to about this size.
+CELL_SHINGLES = 1 << 19
+SHARED_TASK_SHINGLES = 1 << 16
 
 
 def row_keys(words: Words, docs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,12 +111,12 @@ def _slot(columns: np.ndarray, slots: int) -> np.ndarray:
     return (columns.astype(np.uint64) * np.uint64(slots) >> np.uint64(32)).astype(np.int64)
 
 
-def _meetings(documents: DataFrame, blocks: int, levels: ColumnLevels) -> DataFrame:
-    """Packed lists of the rows that meet in one column of their prefixes: rows, their COUNTS, and the length of each list. Rows that
-    share most of their columns with others come first; in a group of near copies, that is where the common original stands.
+def _cells(documents: DataFrame, blocks: int, levels: ColumnLevels) -> DataFrame:
+    """first and row, once for each row that meets others in a column of their prefixes, where ``first`` is one of them. That is the row
+    that shares most of its columns with others; in a group of near copies, this is the common original.
 
     A similar set has at least 0.8 of the other's size, so the two are in the same size class or in neighbouring ones. Each list
-    holds the rows of one class and of the next, and rows of other sizes never meet.
+    of a column holds the rows of one class and of the next, and rows of other sizes never meet.
     """
     shared = documents.sparkSession.sparkContext.broadcast(levels)
 
@@ -137,7 +132,7 @@ def _meetings(documents: DataFrame, blocks: int, levels: ColumnLevels) -> DataFr
                 place = np.empty(len(hashes), np.int64)
                 place[order] = np.arange(len(hashes)) - (np.cumsum(sizes) - sizes)[docs]
                 prefix = sizes - (PERCENT * sizes + 99) // 100 + 1
-                chosen = place < prefix[docs]
+                chosen = (place < prefix[docs]) & (level > 0)
                 columns.append(hashes[chosen])
                 rows.append(keys[docs[chosen]])
                 own = np.zeros(len(sizes), COUNTS)
@@ -163,166 +158,113 @@ def _meetings(documents: DataFrame, blocks: int, levels: ColumnLevels) -> DataFr
         # a list without a row of its own class repeats a part of the next one
         kept = (sizes > 1) & np.logical_or.reduceat(first, starts)
         some = np.repeat(kept, sizes)
-        return pa.table({"rows": pa.array([rows[some].tobytes()], pa.binary()), "counts": pa.array([counts[some].tobytes()], pa.binary()),
-                         "sizes": pa.array([sizes[kept].astype(np.int64).tobytes()], pa.binary())})
+        first, rows = _distinct(np.repeat(rows[starts], sizes)[some], rows[some])
+        return pa.Table.from_batches([_by_block((rows.view(np.uint64) % np.uint64(blocks)).astype(np.int64), blocks, first, rows)])
 
-    return (documents.mapInArrow(tidy(split), "block long, columns binary, rows binary, counts binary").groupBy("block")
-            .applyInArrow(meet, "rows binary, counts binary, sizes binary"))
-
-
-_PAIRS = "a long, b long, shared long"
-
-
-def count_pairs(first: np.ndarray, second: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each pair of different rows once, with the number of times it is given."""
-    pairs = np.stack([np.minimum(first, second), np.maximum(first, second)], 1)[first != second]
-    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-    starts = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]).any(1))) if len(pairs) else np.zeros(0, np.int64)
-    counts = np.diff(np.append(starts, len(pairs)))
-    for at in range(0, len(starts), 100_000):
-        some = pairs[starts[at: at + 100_000]]
-        yield pa.RecordBatch.from_arrays([pa.array(some[:, 0]), pa.array(some[:, 1]), pa.array(counts[at: at + 100_000])],
-                                         ["a", "b", "shared"])
-
-
-def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for packed, counts, lengths in zip(batch.column("rows"), batch.column("counts"), batch.column("sizes")):
-            if len(packed.as_py()):
-                yield (np.frombuffer(packed.as_buffer(), np.int64), np.frombuffer(counts.as_buffer(), COUNTS),
-                       np.frombuffer(lengths.as_buffer(), np.int64))
-
-
-def _may_link(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Whether sets with these COUNTS can be similar: only repeated columns can be in both, and 0.8 / 1.8 of all must be."""
-    small, large = np.minimum(one["size"], other["size"]).astype(np.int64), np.maximum(one["size"], other["size"]).astype(np.int64)
-    both = np.minimum(one["repeated"], other["repeated"]).astype(np.int64)
-    return (100 * small >= PERCENT * large) & ((100 + PERCENT) * both >= PERCENT * (small + large))
-
-
-def _summed(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-
-
-def _places(sizes: np.ndarray, turn: int) -> np.ndarray:
-    """For every row of every list the place of the list's row number ``turn``, or its last."""
-    return np.repeat(np.cumsum(sizes) - sizes + np.minimum(turn, sizes - 1), sizes)
-
-
-def _alone(bits: np.ndarray, rows: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Rows not known to be connected to the first row of their list, itself or through one of the next few rows.
-
-    The filter holds the pairs that were tried and aren't connected.
-    """
-    settled = rows == rows[_places(sizes, 0)]
-    for turn in range(FIRST_ROWS):
-        other = _places(sizes, turn)
-        settled = settled | (settled[other] & _may_link(counts, counts[other]) & ~in_filter(bits, pair_keys(rows, rows[other])))
-    return ~settled
-
-
-def pair_keys(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    low, high = np.minimum(one, other).view(np.uint64), np.maximum(one, other).view(np.uint64)
-    return mix(mix(low) + high).view(np.int64)
-
-
-def _pair_filter(pairs: DataFrame) -> SetFilter:
-    return SetFilter(pairs.select("a", "b"), lambda batch: pair_keys(batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+    def gather(table: pa.Table) -> pa.Table:
+        return pa.table(dict(zip(("first", "row"), _distinct(*(
+            np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table[name]]) for name in ("columns", "rows"))))))
 
+    # a row meets the same first row in many blocks; dealt by row, it is written with it once
+    return (documents.mapInArrow(tidy(split), "block long, columns binary, rows binary, counts binary").groupBy("block")
+            .applyInArrow(meet, "block long, columns binary, rows binary").groupBy("block").applyInArrow(gather, "first long, row long"))
 
-def _nearest(pairs: DataFrame) -> DataFrame:
-    """Of each row's pairs the one that shares most columns; a row needs one connection to be in its group."""
-    both = pairs.select(F.col("a").alias("row"), F.struct("shared", F.col("b").alias("other")).alias("near")).unionByName(
-        pairs.select(F.col("b").alias("row"), F.struct("shared", F.col("a").alias("other")).alias("near")))
-    best = both.groupBy("row").agg(F.max("near").alias("near"))
-    return best.select(F.least("row", "near.other").alias("a"), F.greatest("row", "near.other").alias("b"), "near.shared").distinct()
 
+def _distinct(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((other, one))
+    one, other = one[order], other[order]
+    new = np.ones(len(one), bool)
+    new[1:] = (one[1:] != one[:-1]) | (other[1:] != other[:-1])
+    return one[new], other[new]
 
-def _links_to_one(meetings: DataFrame, tries: range, apart: DataFrame | None = None) -> DataFrame:
-    """Each row of a list with one row of the list for each try. With ``apart``, the pairs tried before that
-    aren't connected, only rows that aren't connected to their list's first row."""
-    bits = _pair_filter(apart).bits if apart is not None else None
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, counts, sizes in _lists(batches):
-            wanted = np.ones(len(rows), bool) if bits is None else _alone(bits.value, rows, counts, sizes)
-            for turn in tries:
-                other = _places(sizes, turn)
-                some = wanted & _may_link(counts, counts[other]) & np.repeat(sizes > turn, sizes)
-                yield from count_pairs(rows[other[some]], rows[some])
-    return _summed(meetings.mapInArrow(tidy(pair), _PAIRS))
+def _sets(documents: DataFrame) -> DataFrame:
+    """row and its packed shingle hashes, once for each distinct set."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, words in text_slices(batch.column("text"), LOWER):
+                docs, hashes = shingle_sets(words, WORDS)
+                sizes, rows = row_keys(words, docs, hashes)
+                ends = np.cumsum(sizes)
+                packed = [hashes[end - size: end].tobytes() for size, end in zip(sizes.tolist(), ends.tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(packed, pa.binary())], ["row", "shingles"])
+    return documents.select("text").mapInArrow(tidy(pack), "row long, shingles binary").dropDuplicates(["row"])
 
 
-def _links_to_all(meetings: DataFrame, apart: DataFrame) -> DataFrame:
-    """Each row that isn't connected to its list's first row with every row of the list.
+def connect(rows: np.ndarray, groups: np.ndarray, wanted: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect each wanted row with all rows similar to it, directly or through others; rows of one group are connected already.
 
-    Rows that are connected to the first one are connected to each other, so no pair of them is missed.
+    ``hashes`` holds the shingles of all rows one after the other. Every link joins two groups, so there are fewer links than rows.
     """
-    bits = _pair_filter(apart).bits
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, counts, sizes in _lists(batches):
-            starts = np.cumsum(sizes) - sizes
-            alone = _alone(bits.value, rows, counts, sizes)
-            at = np.flatnonzero(alone)
-            own = np.repeat(np.arange(len(sizes)), sizes)[at]
-            for some in np.array_split(np.arange(len(at)), 1 + int(sizes[own].sum()) // 500_000):
-                length = sizes[own[some]]
-                shift = starts[own[some]] - (np.cumsum(length) - length)
-                other = np.repeat(shift, length) + np.arange(length.sum())
-                one = np.repeat(at[some], length)
-                # a pair of two such rows is met from both sides; it counts once per list
-                once = (~alone[other] | (one < other)) & _may_link(counts[one], counts[other])
-                yield from count_pairs(rows[one[once]], rows[other[once]])
-    return _summed(meetings.mapInArrow(tidy(pair), _PAIRS))
-
-
-def _text_sets(column: pa.Array) -> Iterator[np.ndarray]:
-    """The shingle set of each text; equal texts are hashed once."""
-    column = column.dictionary_encode()
-    sets = []
-    for _, _, words in text_slices(column.dictionary, LOWER):
-        docs, hashes = shingle_sets(words, WORDS)
-        sets += np.split(hashes, np.searchsorted(docs, np.arange(1, len(words.counts))))
-    return (sets[n] for n in column.indices.to_pylist())
-
-
-def _alike(left: np.ndarray, right: np.ndarray) -> bool:
-    both = len(np.intersect1d(left, right, assume_unique=True))
-    return 100 * both >= PERCENT * (len(left) + len(right) - both)
-
-
-def _compare(pairs: DataFrame, rows: DataFrame, documents: DataFrame, share: float) -> DataFrame:
-    """a, b and linked for the pairs (a, b, shared) that may be similar: whether their whole shingle sets reach the threshold.
-
-    Similar sets need an overlap of 0.8 / 1.8 of their sizes together. The part beyond a prefix holds less than 0.8 of a
-    set, so the number of shared prefix columns has a lower bound, too. Pairs below either bound are left out; where ``shared``
-    counts some of the columns, a ``share`` of the bound is asked for.
-    """
-    one = rows.filter("row is not null").groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
-    sized = (pairs.join(one.select(F.col("row").alias("a"), F.col("doc_id").alias("doc_a"), F.col("n").alias("n_a")), "a")
-             .join(one.select(F.col("row").alias("b"), F.col("doc_id").alias("doc_b"), F.col("n").alias("n_b")), "b")
-             .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT)
-             .filter(F.col("shared") >= share * ((F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT)
-                                                 - F.ceil(F.greatest("n_a", "n_b") * PERCENT / 100) + 1) - 1e-6))
-    folder = new_workspace(pairs.sparkSession, "similar-pairs")
-    sized = saved(sized.select("a", "b", "doc_a", "doc_b"), f"{folder}/pairs")
-    # written apart, so that no task needs a Python worker for the filter and another for the comparison
-    named = SetFilter(sized.select("doc_a").union(sized.select("doc_b")))
-    some = saved(documents.filter(named(F.col("doc_id"))), f"{folder}/texts")
-
-    def texts(side: str) -> DataFrame:
-        return some.select(F.col("doc_id").alias(f"doc_{side}"), F.col("text").alias(f"text_{side}"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, COMPARED_ROWS):
-                some = batch.slice(start, COMPARED_ROWS)
-                linked = [_alike(left, right) for left, right in zip(_text_sets(some.column("text_a")), _text_sets(some.column("text_b")))]
-                yield pa.RecordBatch.from_arrays([some.column("a"), some.column("b"), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
-
-    return (sized.join(texts("a"), "doc_a").join(texts("b"), "doc_b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(tidy(compare), "a long, b long, linked boolean"))
+    _, columns, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    shared = times[columns] > 1
+    repeated = np.bincount(np.repeat(np.arange(len(rows)), sizes)[shared], minlength=len(rows))
+    # a row needs this share of its columns in another one
+    able = 100 * repeated >= PERCENT * sizes
+    columns = columns[shared]
+    starts = np.cumsum(repeated) - repeated
+    groups = np.unique(groups, return_inverse=True)[1]
+    marked, links = np.zeros(len(times), bool), []
+    todo = np.flatnonzero(able & wanted)
+    for at in todo[np.argsort(-repeated[todo] / sizes[todo], kind="stable")].tolist():
+        other = np.flatnonzero(able & (groups != groups[at]) & (100 * np.minimum(sizes, sizes[at]) >= PERCENT * np.maximum(sizes, sizes[at])))
+        if not len(other):
+            continue
+        own = columns[starts[at]: starts[at] + repeated[at]]
+        length = repeated[other]
+        begin = np.cumsum(length) - length
+        marked[own] = True
+        both = np.add.reduceat(marked[columns[np.repeat(starts[other] - begin, length) + np.arange(length.sum())]], begin, dtype=np.int64)
+        marked[own] = False
+        linked = other[100 * both >= PERCENT * (sizes[other] + sizes[at] - both)]
+        joined, one = np.unique(groups[linked], return_index=True)
+        links += [(int(rows[at]), int(rows[n])) for n in linked[one]]
+        groups[np.isin(groups, joined)] = groups[at]
+    return links
+
+
+def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the similar rows of each cell: members have cell, row, group, wanted and n_shingles."""
+    tasks = 1 + (members.agg(F.sum("n_shingles")).first()[0] or 0) // SHARED_TASK_SHINGLES
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by("cell")
+        cells, rows, groups, wanted = (table[name].to_numpy() for name in ("cell", "row", "group", "wanted"))
+        cuts, links = np.flatnonzero(np.append(True, cells[1:] != cells[:-1])).tolist(), []
+        for start, end in zip(cuts, [*cuts[1:], len(cells)]):
+            hashes = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"][start:end]]
+            links += connect(rows[start:end], groups[start:end], wanted[start:end], np.array([len(h) for h in hashes]), np.concatenate(hashes))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return (members.join(sets, "row").select(F.pmod("cell", F.lit(tasks)).alias("task"), "cell", "row", "group", "wanted", "shingles")
+            .groupBy("task").applyInArrow(link, "a long, b long"))
+
+
+def _parts(shingles: str) -> Column:
+    return F.ceil(F.sum(shingles) / CELL_SHINGLES).cast("long")
+
+
+def _part_of(parts: str) -> Column:
+    return F.pmod(F.xxhash64("row"), F.col(parts))
+
+
+def _links_across(members: DataFrame, groups: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
+    """Links between the parts of large cells. Most rows of a cell are in one group by now; the others are compared with all rows."""
+    known = saved(members.join(groups.withColumnRenamed("item", "row"), "row", "left")
+                  .withColumn("group", F.coalesce("component", "row")).drop("component"), f"{folder}/large")
+    main = (known.groupBy("first", "group").count().groupBy("first").agg(F.max(F.struct("count", "group")).alias("most"))
+            .select("first", F.col("most.group").alias("main")))
+    alone = known.join(main, "first").filter("group <> main").drop("main")
+    cells = alone.groupBy("first").agg(_parts("n_shingles").alias("alone_parts"))
+
+    def deal(rows: DataFrame, wanted: bool, own: Column, other: Column) -> DataFrame:
+        return (rows.join(cells, "first").withColumn("alone_part", own).withColumn("part", other)
+                .select(F.xxhash64("first", "alone_part", "part").alias("cell"), "row", "group", F.lit(wanted).alias("wanted"), "n_shingles"))
+
+    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    with_all = F.explode(F.sequence(F.lit(0).cast("long"), F.col("alone_parts") - 1))
+    return _links(saved(deal(alone, True, _part_of("alone_parts"), everywhere)
+                        .unionByName(deal(known, False, with_all, _part_of("parts"))), f"{folder}/across"), sets)
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -341,28 +283,22 @@ def _similar(documents: DataFrame) -> DataFrame:
     rows = saved(_rows(documents), f"{folder}/rows")
     chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
-    meetings = saved(_meetings(documents, blocks, ColumnLevels(documents, blocks, chars)), f"{folder}/meetings")
-    hubs = saved(_links_to_one(meetings, range(FIRST_ROWS)), f"{folder}/hubs")
-    compared = saved(_compare(_nearest(hubs), rows, documents, SOME_LISTS), f"{folder}/compared-0")
-    groups, turn, before = components(compared.filter("linked"), f"{folder}/groups-0"), 0, None
-    while True:
-        turn += 1
-        # rows that meet the first rows of a column but aren't connected to them
-        unsettled = saved(_apart(hubs, groups).select("a", "b"), f"{folder}/unsettled-{turn}")
-        left = unsettled.count()
-        # other rows are tried as long as that settles many; what then remains is compared with all rows of its lists
-        last = before is not None and left > before * SETTLING
-        if last:
-            pairs, share = _apart(_links_to_all(meetings, unsettled), groups), 1.0
-        else:
-            tries = _links_to_one(meetings, range(FIRST_ROWS + (turn - 1) * MORE_TRIES, FIRST_ROWS + turn * MORE_TRIES), unsettled)
-            pairs, share = _nearest(_apart(tries, groups)), SOME_LISTS
-        more = saved(_compare(pairs.join(compared.select("a", "b"), ["a", "b"], "left_anti"), rows, documents, share), f"{folder}/compared-{turn}")
-        if not more.filter("linked").isEmpty():
-            groups = components(compared.unionByName(more).filter("linked"), f"{folder}/groups-{turn}")
-        compared, before = compared.unionByName(more), left
-        if last or not left:
-            break
+    cells = saved(_cells(documents, blocks, ColumnLevels(documents, blocks, chars)), f"{folder}/cells")
+    one = rows.filter("row is not null").groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
+    members = saved(cells.join(one.filter("doc_id is not null"), "row"), f"{folder}/members")
+    named = SetFilter(members.select("doc_id"))
+    sets = saved(_sets(documents.filter("doc_id is not null").filter(named(F.col("doc_id")))), f"{folder}/sets")
+    sized = members.join(members.groupBy("first").agg(_parts("n_shingles").alias("parts")), "first")
+    # the first row is in every part of its cell
+    part = F.when(F.col("row") == F.col("first"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(_part_of("parts")))
+    dealt = sized.withColumn("part", F.explode(part)).select(
+        F.xxhash64("first", "part").alias("cell"), "row", F.col("row").alias("group"), F.lit(True).alias("wanted"), "n_shingles")
+    links = saved(_links(dealt, sets), f"{folder}/links")
+    groups = components(links, f"{folder}/groups")
+    large = sized.filter("parts > 1")
+    if not large.isEmpty():
+        links = links.unionByName(saved(_links_across(large, groups, sets, folder), f"{folder}/more-links"))
+        groups = components(links, f"{folder}/all-groups")
     group = rows.join(groups.withColumnRenamed("item", "row"), "row", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "row").alias("group"))
     smallest = group.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
@@ -370,13 +306,6 @@ def _similar(documents: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose two rows are in different groups."""
-    return (pairs.join(groups.select(F.col("item").alias("a"), F.col("component").alias("group_a")), "a", "left")
-            .join(groups.select(F.col("item").alias("b"), F.col("component").alias("group_b")), "b", "left")
-            .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select(*pairs.columns))
-
-
 def similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of similar documents over the whole corpus."""
     return similar_documents(read_table(spark, data_dir, "documents"))

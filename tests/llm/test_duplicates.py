@@ -41,21 +41,53 @@ def shingles(text):
     return {tuple(words[n: n + 5]) for n in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
-def test_similar_documents(spark, rows, monkeypatch):
-    monkeypatch.setattr(similar, "BLOCK_CHARS", 5000)
-    monkeypatch.setattr(similar, "FREQUENT", 3)
+def groups_of(rows):
+    """Shingle sets and the smallest id that links reach, from all pairs."""
     sets, group = {i: shingles(t) for i, t in rows}, {i: i for i, _ in rows}
     for a in sets:
         for b in sets:
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
+    return sets, group
+
+
+def test_similar_documents(spark, rows, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_CHARS", 5000)
+    monkeypatch.setattr(similar, "FREQUENT", 3)
+    sets, group = groups_of(rows)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.similar_documents(frame(spark, rows)).collect()}
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
     assert len(set(group.values())) < len(group) - 20
     assert similar.similar_documents(frame(spark, rows).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("cell_shingles", [None, 3000])
+def test_many_near_copies_give_few_rows(spark, monkeypatch, cell_shingles):
+    """Copies of one text with two or three changed words each lie on both sides of the threshold."""
+    pick, written, save = random.Random(5), [], similar.saved
+    text, rows = [f"w{n}" for n in range(200)], []
+    for n in range(200):
+        words = list(text)
+        for at in pick.sample(range(5, 195), 2 + (n % 4 > 0)):
+            words[at] = f"x{n}"
+        rows.append((n, " ".join(words)))
+
+    def saved(frame, path):
+        frame = save(frame, path)
+        written.append(frame.count())
+        return frame
+
+    monkeypatch.setattr(similar, "saved", saved)
+    monkeypatch.setattr(similar, "BLOCK_CHARS", 50_000)
+    if cell_shingles:
+        monkeypatch.setattr(similar, "CELL_SHINGLES", cell_shingles)
+    found = {r.doc_id: r.component_id for r in similar.similar_documents(frame(spark, rows)).collect()}
+    assert found == groups_of(rows)[1]
+    assert 1 < len(set(found.values())) < 150
+    assert cell_shingles or max(written) <= 5 * len(rows)
+
+
 @pytest.mark.parametrize("busy", [2, 5000])
 def test_repeated_passages(spark, rows, busy, monkeypatch):
     monkeypatch.setattr(repeats, "SHARD_CHARS", 5000)
